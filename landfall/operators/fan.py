@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions import jsontext as J
 from landfall.functions import timetext
 from landfall.operators.conform import conform
+from landfall.operators.rows import rows_where
 from landfall.schemas.declared import FAN_ENGAGEMENT, Schema
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
@@ -64,10 +65,10 @@ def typed_lines(lines: DataFrame, tz: str = "UTC", schema: Schema = FAN_ENGAGEME
 
 def kept(typed: DataFrame, schema: Schema = FAN_ENGAGEMENT) -> DataFrame:
     """The conformed records of kept lines, declared fields only."""
-    return typed.where(F.col("reason").isNull()).select(*schema.names())
+    return rows_where(typed, F.col("reason").isNull(), schema.names())
 
 
 def rejects(typed: DataFrame) -> DataFrame:
     """The set-aside lines with their raw text and reason."""
     cols = [c for c in LINE_COLUMNS if c in typed.columns]
-    return typed.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    return rows_where(typed, F.col("reason").isNotNull(), [*cols, "reason"])

@@ -19,6 +19,7 @@ from landfall import session
 from landfall.functions import timetext
 from landfall.operators import fan as fan_ops
 from landfall.operators.conform import conform
+from landfall.operators.rows import rows_where
 from landfall.functions import jsontext as J
 from landfall.schemas.declared import FAN_ENGAGEMENT, Schema, schema_from_rows
 from landfall.sinks import files, messages
@@ -157,9 +158,8 @@ def conformed_rows(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFra
     df = fan_ops.with_millis(df, parsed, tz)
     derived = {f.name: F.timestamp_millis(F.col("_millis")) for f in schema.fields if f.logical == "timestamp-millis"}
     df, conformed = conform(df, parsed, schema, derived)
-    return df.where(F.col("_millis").isNotNull() & F.col(conformed.first_bad).isNull()).select(
-        "line_id", *conformed.select_fields()
-    )
+    df = df.select("line_id", "_millis", conformed.first_bad, *conformed.select_fields())
+    return rows_where(df, F.col("_millis").isNotNull() & F.col(conformed.first_bad).isNull(), ["line_id", *schema.names()])
 
 
 def avro_schema_report(spark: SparkSession, tables: str) -> DataFrame:
