@@ -28,6 +28,10 @@ STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _NON_FINITE_TOKEN = r'\G((?:"(?:[^"\\]++|\\.)*+"|-(?!Infinity)|[^"NI-])*+)(-?Infinity|NaN)'
 
 _JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+
+# String literals and runs of characters other than brackets and quotes.
+_NOT_BRACKET = STRING_LITERAL + r'|[^\[\]{}"]++'
+
 NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
 
 
@@ -58,21 +62,37 @@ class Parsed:
         return F.col(self.non_finite)
 
 
+_COLLAPSE_PASSES = 8
+
+
 def _single_container(brackets: Column) -> Column:
-    """True when a bracket sequence closes its first bracket only at its end."""
+    """True when a bracket sequence closes its first bracket only at its end.
+
+    With openers and closers unified, that holds exactly when the sequence
+    between the first and last bracket is balanced.  Deleting adjacent
+    ``{}`` pairs a few times empties any balanced sequence of ordinary depth
+    (and never empties an unbalanced one); deeper sequences fall back to a
+    left-to-right depth count.
+    """
+    unified = F.translate(brackets, "[]", "{}")
+    inner = F.substring(unified, F.lit(2), F.length(unified) - 2)
+    collapsed = inner
+    for _ in range(_COLLAPSE_PASSES):
+        collapsed = F.regexp_replace(collapsed, r"\{\}", "")
 
     def step(i: Column) -> Column:
-        return F.when(F.substring(brackets, i, 1).isin("{", "["), 1).otherwise(-1)
+        return F.when(F.substring(inner, i, 1) == "{", 1).otherwise(-1)
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(brackets) - 1),
+    depth_ok = F.aggregate(
+        F.sequence(F.lit(1), F.length(inner)),
         F.struct(F.lit(0).alias("d"), F.lit(True).alias("ok")),
         lambda acc, i: F.struct(
             (acc["d"] + step(i)).alias("d"),
-            (acc["ok"] & ((acc["d"] + step(i)) > 0)).alias("ok"),
+            (acc["ok"] & ((acc["d"] + step(i)) >= 0)).alias("ok"),
         ),
-        lambda acc: acc["ok"],
+        lambda acc: acc["ok"] & (acc["d"] == 0),
     )
+    return F.when(collapsed == "", F.lit(True)).otherwise(depth_ok)
 
 
 def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tuple[DataFrame, Parsed]:
@@ -98,13 +118,18 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
             used: F.when(F.col(d).isNotNull(), t).otherwise(F.col(rw)),
         }
     )
-    out = out.withColumn(
-        masked,
-        F.when(F.col(cand).isNotNull(), F.regexp_replace(F.regexp_replace(F.col(used), STRING_LITERAL, "@"), _JSON_WS_EDGES, "")),
+    # Containers: the brackets outside string literals (unterminated quotes
+    # kept), and the last non-blank character must close.  Scalars: with
+    # string literals masked, exactly one token.
+    out = out.withColumn(brk, F.when(F.col(cand).isNotNull(), F.regexp_replace(F.col(used), _NOT_BRACKET, "")))
+    container_ok = (
+        (F.length(F.col(brk)) >= 2)
+        & F.col(used).rlike(r"[\]}][ \t\n\r]*$")
+        & ~F.col(brk).contains('"')
+        & _single_container(F.col(brk))
     )
-    out = out.withColumn(brk, F.regexp_replace(F.col(masked), r"[^\[\]{}]", ""))
-    container_ok = (F.length(F.col(brk)) >= 2) & F.col(masked).rlike(r"[\]}]$") & _single_container(F.col(brk))
-    scalar_ok = F.col(masked).rlike(r"^(@|[^ \t\n\r\[\]{}:,@]+)$")
+    masked_scalar = F.regexp_replace(F.regexp_replace(F.col(used), STRING_LITERAL, "@"), _JSON_WS_EDGES, "")
+    scalar_ok = masked_scalar.rlike(r"^(@|[^ \t\n\r\[\]{}:,@]+)$")
     whole = F.when(F.col(first).isin("{", "["), container_ok).otherwise(scalar_ok)
     out = out.withColumn(valid, F.col(cand).isNotNull() & F.coalesce(whole, F.lit(False)))
     fc = F.col(first)
@@ -123,7 +148,7 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
             ),
             names.non_finite: F.when(F.col(valid), F.col(d).isNull()),
         }
-    ).drop(d, rw, used, cand, masked, brk, first, valid)
+    ).drop(d, rw, used, cand, brk, first, valid)
     return out, names
 
 
@@ -135,135 +160,214 @@ def path(*keys: str) -> str:
     return out
 
 
-def member(v: Column, *keys: str) -> Column:
-    """The sub-value at nested object keys, as a variant; null when absent."""
-    return F.try_variant_get(v, path(*keys), "variant")
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A quoted Spark SQL column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# Typed access is written as Spark SQL expression text: the expressions are
+# large and many, and text is handed to the JVM in one call per column, where
+# building the same tree from Column objects would take one call per node.
+# Leaves are read straight from the parsed root by path; the only values kept
+# between projections are short JSON texts, never sub-variants (each of which
+# would carry a copy of the whole object's key dictionary).
+
+
+@dataclass(frozen=True)
+class Loc:
+    """Where a JSON value sits: a variant SQL expression and a path under it."""
+
+    root: str
+    path: str = "$"
+
+    def get(self, sql_type: str) -> str:
+        return f"try_variant_get({self.root}, {sql_string(self.path)}, '{sql_type}')"
+
+    def text(self) -> str:
+        """SQL for the value's JSON text; null when absent."""
+        return f"to_json({self.get('variant')})"
+
+
+def at(v: str, *keys: str) -> Loc:
+    """The location of nested object keys under variant column ``v``."""
+    return Loc(ident(v), path(*keys))
 
 
-def kind_of(sub: Column, non_finite: Column | None = None) -> Column:
-    """Kind of a sub-value: absent, null, string, number, boolean, object or array."""
-    text = F.to_json(sub)
-    first = F.substring(text, 1, 1)
-    string_kind = F.lit("string")
+def member(v: str, *keys: str) -> str:
+    """SQL for the sub-value of variant column ``v`` at nested object keys; null when absent."""
+    return at(v, *keys).get("variant")
+
+
+_NON_FINITE_TEXTS = ", ".join(sql_string(f'"{n}"') for n in NON_FINITE_NAMES)
+
+
+def kind_of_text(t: str, non_finite: str | None = None) -> str:
+    """SQL for the kind of a value from its JSON text ``t`` (SQL): absent (null
+    text), null, string, number, boolean, object or array.  With
+    ``non_finite`` (a flag column), strings that stand for rewritten NaN or
+    Infinity tokens count as numbers."""
+    string_kind = "'string'"
     if non_finite is not None:
-        string_kind = F.when(
-            F.coalesce(non_finite, F.lit(False)) & text.isin(*[f'"{n}"' for n in NON_FINITE_NAMES]),
-            "number",
-        ).otherwise("string")
+        string_kind = (
+            f"CASE WHEN coalesce({ident(non_finite)}, false) AND {t} IN ({_NON_FINITE_TEXTS}) "
+            "THEN 'number' ELSE 'string' END"
+        )
     return (
-        F.when(sub.isNull(), "absent")
-        .when(F.is_variant_null(sub), "null")
-        .when(first == '"', string_kind)
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
+        f"CASE WHEN {t} IS NULL THEN 'absent' WHEN {t} = 'null' THEN 'null' "
+        f"WHEN startswith({t}, '\"') THEN {string_kind} "
+        f"WHEN startswith({t}, '{{') THEN 'object' WHEN startswith({t}, '[') THEN 'array' "
+        f"WHEN {t} IN ('true', 'false') THEN 'boolean' ELSE 'number' END"
     )
 
 
+def kind_of(sub: str, non_finite: str | None = None) -> str:
+    """SQL for the kind of the variant column or expression ``sub``."""
+    return kind_of_text(f"to_json({ident(sub) if sub.isidentifier() else sub})", non_finite)
+
+
 @dataclass(frozen=True)
 class Typed:
-    """A typed value and whether the source value could not be typed."""
+    """SQL for a typed value; ``kind`` is the SQL of the source's kind.
 
-    value: Column
-    bad: Column
+    A value is bad when the source is present and not null but no typed
+    value results.
+    """
+
+    value_sql: str
+    kind: str
+
+    @property
+    def bad_sql(self) -> str:
+        return f"(NOT ({self.kind} IN ('absent', 'null')) AND ({self.value_sql}) IS NULL)"
+
+    @property
+    def value(self) -> Column:
+        return F.expr(self.value_sql)
+
+    @property
+    def bad(self) -> Column:
+        return F.expr(self.bad_sql)
 
 
 INT32 = (-(2**31), 2**31 - 1)
 INT64 = (-(2**63), 2**63 - 1)
+_INT_TEXT = sql_string(r"^-?[0-9]+$")
+_INT_STRING = sql_string(r"^\s*[+-]?[0-9]+\s*$")
+_FLOAT_STRING = sql_string(r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$")
+
+
+def _loc(sub: str | Loc) -> Loc:
+    return sub if isinstance(sub, Loc) else Loc(ident(sub) if sub.isidentifier() else sub)
+
 
+def _text(loc: Loc, text: str | None) -> str:
+    return text if text else loc.text()
 
-def _in_range(dec: Column, bounds: tuple[int, int]) -> Column:
-    return dec.between(F.lit(bounds[0]).cast("decimal(38,0)"), F.lit(bounds[1]).cast("decimal(38,0)"))
 
+def bounded(dec: str, bounds: tuple[int, int]) -> str:
+    """SQL casting a decimal to INT or BIGINT when within ``bounds``, else null."""
+    target = "INT" if bounds == INT32 else "BIGINT"
+    return f"CASE WHEN ({dec}) BETWEEN {bounds[0]}BD AND {bounds[1]}BD THEN CAST(({dec}) AS {target}) END"
 
-def as_string(sub: Column, kind: Column) -> Typed:
-    """A JSON string, unchanged.  Absent or null gives null; other kinds are bad."""
-    ok = kind == "string"
-    return Typed(F.when(ok, F.try_variant_get(sub, "$", "string")), ~ok & ~kind.isin("absent", "null"))
 
+def as_string(sub: str | Loc, kind: str) -> Typed:
+    """A JSON string, unchanged; absent or null gives null."""
+    return Typed(f"CASE WHEN {kind} = 'string' THEN {_loc(sub).get('string')} END", kind)
 
-def as_boolean(sub: Column, kind: Column) -> Typed:
-    """A JSON boolean.  Absent or null gives null; other kinds are bad."""
-    ok = kind == "boolean"
-    return Typed(F.when(ok, F.try_variant_get(sub, "$", "boolean")), ~ok & ~kind.isin("absent", "null"))
 
+def as_boolean(sub: str | Loc, kind: str) -> Typed:
+    """A JSON boolean; absent or null gives null."""
+    return Typed(f"CASE WHEN {kind} = 'boolean' THEN {_loc(sub).get('boolean')} END", kind)
 
-def as_double(sub: Column, kind: Column) -> Typed:
+
+def as_double(sub: str | Loc, kind: str) -> Typed:
     """A JSON number as a double (non-finite numbers included)."""
-    ok = kind == "number"
-    return Typed(F.when(ok, F.try_variant_get(sub, "$", "double")), ~ok & ~kind.isin("absent", "null"))
+    return Typed(f"CASE WHEN {kind} = 'number' THEN {_loc(sub).get('double')} END", kind)
 
 
-def as_integer_literal(sub: Column, kind: Column, bounds: tuple[int, int] = INT32) -> Typed:
+def as_integer_literal(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32, text: str | None = None) -> Typed:
     """A JSON integer literal (no fraction or exponent) within bounds; nothing else."""
-    text = F.to_json(sub)
-    dec = text.try_cast("decimal(38,0)")
-    ok = (kind == "number") & text.rlike(r"^-?[0-9]+$") & F.coalesce(_in_range(dec, bounds), F.lit(False))
-    target = "int" if bounds == INT32 else "bigint"
-    return Typed(F.when(ok, dec.cast(target)), ~ok & ~kind.isin("absent", "null"))
-
-
-_INT_STRING = r"^\s*[+-]?[0-9]+\s*$"
-_FLOAT_STRING = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
-
-
-def _string_to_double(s: Column) -> Column:
-    t = F.lower(F.trim(s))
-    t = F.regexp_replace(t, r"^([+-]?)(inf|infinity)$", "$1Infinity")
-    t = F.regexp_replace(t, r"^[+-]?nan$", "NaN")
-    return t.try_cast("double")
-
-
-def as_integral(sub: Column, kind: Column, bounds: tuple[int, int] = INT32) -> Typed:
-    """An integer from a JSON integer, an integral number or an integer-valued string."""
-    text = F.to_json(sub)
-    num_dec = text.try_cast("decimal(38,0)")
-    dbl = F.try_variant_get(sub, "$", "double")
-    integral_number = F.when(
-        text.rlike(r"^-?[0-9]+$"), num_dec
-    ).otherwise(F.when((dbl == F.floor(dbl)) & ~F.isnan(dbl) & (F.abs(dbl) < 1e30), dbl.cast("decimal(38,0)")))
-    str_val = F.try_variant_get(sub, "$", "string")
-    str_dec = F.when(str_val.rlike(_INT_STRING), (F.trim(str_val)).try_cast("decimal(38,0)"))
-    dec = F.when(kind == "number", integral_number).when(kind == "string", str_dec)
-    ok = F.coalesce(_in_range(dec, bounds), F.lit(False))
-    target = "int" if bounds == INT32 else "bigint"
-    return Typed(F.when(ok, dec.cast(target)), ~ok & ~kind.isin("absent", "null"))
-
-
-def as_truncated_int(sub: Column, kind: Column, bounds: tuple[int, int] = INT32) -> Typed:
-    """An integer the way ``int(x)`` reads a JSON value: numbers truncate toward
-    zero, booleans give 1 or 0, integer strings convert; fractional strings are bad."""
-    text = F.to_json(sub)
-    dbl = F.try_variant_get(sub, "$", "double")
-    from_number = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("decimal(38,0)")).otherwise(
-        F.when(~F.isnan(dbl) & (F.abs(dbl) < 1e30), F.when(dbl >= 0, F.floor(dbl)).otherwise(F.ceil(dbl)).cast("decimal(38,0)"))
+    t = _text(_loc(sub), text)
+    dec = f"CASE WHEN {kind} = 'number' AND {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) END"
+    return Typed(bounded(dec, bounds), kind)
+
+
+def integral_decimal(sub: str | Loc, kind: str, allow_string: bool = True, text: str | None = None) -> str:
+    """SQL for the DECIMAL(38,0) of a JSON integer, an integral number or (when
+    allowed) an integer-valued string; null otherwise."""
+    loc = _loc(sub)
+    t = _text(loc, text)
+    d = loc.get("double")
+    sv = loc.get("string")
+    number = (
+        f"CASE WHEN {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) "
+        f"WHEN NOT isnan({d}) AND abs({d}) < 9.0E18 AND {d} = floor({d}) THEN CAST({d} AS DECIMAL(38,0)) END"
+    )
+    from_string = f"WHEN {kind} = 'string' AND {sv} RLIKE {_INT_STRING} THEN try_cast(trim({sv}) AS DECIMAL(38,0)) " if allow_string else ""
+    return f"CASE WHEN {kind} = 'number' THEN {number} {from_string}END"
+
+
+def as_integral(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32, allow_string: bool = True) -> Typed:
+    """An integer from a JSON integer, an integral number or (when allowed) an
+    integer-valued string; fractions and other kinds are bad."""
+    return Typed(bounded(integral_decimal(sub, kind, allow_string), bounds), kind)
+
+
+def truncated_decimal(sub: str | Loc, kind: str, text: str | None = None) -> str:
+    """SQL for the DECIMAL(38,0) that ``int(x)`` gives for a JSON value: numbers
+    truncate toward zero, booleans give 1 or 0, integer strings convert."""
+    loc = _loc(sub)
+    t = _text(loc, text)
+    d = loc.get("double")
+    sv = loc.get("string")
+    from_number = (
+        f"CASE WHEN {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) "
+        f"WHEN NOT isnan({d}) AND abs({d}) < 9.0E18 THEN CAST(CASE WHEN {d} >= 0 THEN floor({d}) ELSE ceil({d}) END AS DECIMAL(38,0)) END"
+    )
+    return (
+        f"CASE WHEN {kind} = 'number' THEN {from_number} "
+        f"WHEN {kind} = 'string' AND {sv} RLIKE {_INT_STRING} THEN try_cast(trim({sv}) AS DECIMAL(38,0)) "
+        f"WHEN {kind} = 'boolean' THEN CASE WHEN {t} = 'true' THEN 1BD ELSE 0BD END END"
     )
-    str_val = F.try_variant_get(sub, "$", "string")
-    from_string = F.when(str_val.rlike(_INT_STRING), (F.trim(str_val)).try_cast("decimal(38,0)"))
-    from_bool = F.when(text == "true", F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,0)")
-    dec = F.when(kind == "number", from_number).when(kind == "string", from_string).when(kind == "boolean", from_bool)
-    ok = F.coalesce(_in_range(dec, bounds), F.lit(False))
-    return Typed(F.when(ok, dec.cast("int")), ~ok & ~kind.isin("absent", "null"))
 
 
-def as_float_like(sub: Column, kind: Column, allow_bool: bool = False) -> Typed:
+def as_truncated_int(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32) -> Typed:
+    """An integer the way ``int(x)`` reads a JSON value; fractional strings are bad."""
+    return Typed(bounded(truncated_decimal(sub, kind), bounds), kind)
+
+
+def _string_to_double(sv: str) -> str:
+    t = f"lower(trim({sv}))"
+    t = f"regexp_replace({t}, '^([+-]?)(inf|infinity)$', '$1Infinity')"
+    t = f"regexp_replace({t}, '^[+-]?nan$', 'NaN')"
+    return f"try_cast({t} AS DOUBLE)"
+
+
+def as_float_like(sub: str | Loc, kind: str, allow_bool: bool = False, text: str | None = None) -> Typed:
     """A double the way ``float(x)`` reads a JSON value: numbers as is, numeric
     strings parsed (including nan and inf), booleans only when allowed."""
-    dbl = F.try_variant_get(sub, "$", "double")
-    str_val = F.try_variant_get(sub, "$", "string")
-    from_string = F.when(str_val.rlike(_FLOAT_STRING), _string_to_double(str_val))
-    value = F.when(kind == "number", dbl).when(kind == "string", from_string)
-    if allow_bool:
-        value = value.when(kind == "boolean", F.when(F.to_json(sub) == "true", 1.0).otherwise(0.0))
-    ok = value.isNotNull()
-    return Typed(value, ~ok & ~kind.isin("absent", "null"))
+    loc = _loc(sub)
+    sv = loc.get("string")
+    t = _text(loc, text)
+    from_bool = f"WHEN {kind} = 'boolean' THEN CASE WHEN {t} = 'true' THEN 1.0D ELSE 0.0D END " if allow_bool else ""
+    value = (
+        f"CASE WHEN {kind} = 'number' THEN {loc.get('double')} "
+        f"WHEN {kind} = 'string' AND {sv} RLIKE {_FLOAT_STRING} THEN {_string_to_double(sv)} {from_bool}END"
+    )
+    return Typed(value, kind)
+
+
+def narrow_float(x: str) -> str:
+    """SQL narrowing a double to a 32-bit float; null when a finite value overflows."""
+    overflow = f"(NOT isnan({x}) AND abs({x}) != double('Infinity') AND abs(CAST({x} AS FLOAT)) = float('Infinity'))"
+    return f"CASE WHEN NOT coalesce({overflow}, false) THEN CAST({x} AS FLOAT) END"
 
 
 def to_float32(t: Typed) -> Typed:
     """Narrow a double to a 32-bit float; a finite value that overflows is bad."""
-    f = t.value.cast("float")
-    overflow = t.value.isNotNull() & F.isnan(t.value).eqNullSafe(False) & (F.abs(t.value) != F.lit(float("inf"))) & (
-        F.abs(f) == F.lit(float("inf"))
-    )
-    return Typed(F.when(~overflow, f), t.bad | F.coalesce(overflow, F.lit(False)))
+    return Typed(narrow_float(f"({t.value_sql})"), t.kind)

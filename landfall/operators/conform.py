@@ -31,32 +31,28 @@ class Conformed:
         return [F.col(c).alias(name) for name, c in self.columns]
 
 
-def _typed_scalar(f: Field, sub: Column, kind: Column) -> J.Typed:
+def _typed_scalar(f: Field, sub: J.Loc, kind: str, text: str) -> J.Typed:
     if f.type == "map<float>":
-        m = F.try_variant_get(sub, "$", "map<string,double>")
-        ok_kind = kind == "object"
-        value = F.when(ok_kind, F.transform_values(m, lambda _k, x: x.cast("float")))
-        return J.Typed(value, (~ok_kind & ~kind.isin("absent", "null")) | (ok_kind & m.isNull()))
+        m = sub.get("map<string,double>")
+        return J.Typed(f"CASE WHEN {kind} = 'object' THEN transform_values({m}, (k, x) -> CAST(x AS FLOAT)) END", kind)
     if f.logical == "timestamp-millis":
-        t = J.as_integer_literal(sub, kind, J.INT64)
-        return J.Typed(F.timestamp_millis(t.value), t.bad)
+        t = J.as_integer_literal(sub, kind, J.INT64, text)
+        return J.Typed(f"timestamp_millis({t.value_sql})", kind)
     if f.logical == "date":
-        t = J.as_integer_literal(sub, kind, J.INT32)
-        return J.Typed(F.date_from_unix_date(t.value), t.bad)
+        t = J.as_integer_literal(sub, kind, J.INT32, text)
+        return J.Typed(f"date_from_unix_date({t.value_sql})", kind)
     if f.logical and f.logical.startswith("decimal"):
-        p, s = decimal_parts(f.logical)
-        text = F.to_json(sub)
-        dec = text.try_cast(f"decimal({p},{s})")
-        ok = (kind == "number") & dec.isNotNull() & (text.try_cast("decimal(38,18)") == dec)
-        return J.Typed(F.when(ok, dec), ~ok & ~kind.isin("absent", "null"))
+        p, sc = decimal_parts(f.logical)
+        dec = f"try_cast({text} AS DECIMAL({p},{sc}))"
+        return J.Typed(f"CASE WHEN {kind} = 'number' AND {dec} = try_cast({text} AS DECIMAL(38,18)) THEN {dec} END", kind)
     if f.type == "string":
         return J.as_string(sub, kind)
     if f.type == "boolean":
         return J.as_boolean(sub, kind)
     if f.type == "int":
-        return J.as_integer_literal(sub, kind, J.INT32)
+        return J.as_integer_literal(sub, kind, J.INT32, text)
     if f.type == "long":
-        return J.as_integer_literal(sub, kind, J.INT64)
+        return J.as_integer_literal(sub, kind, J.INT64, text)
     if f.type == "double":
         return J.as_double(sub, kind)
     if f.type == "float":
@@ -81,14 +77,14 @@ def conform_fields(
     sub-value is extracted once per row.
     """
     derived = derived or {}
-    nf = F.col(non_finite)
-    sub = {f.name: f"{prefix}_s{i}" for i, f in enumerate(fields)}
+    sub = {f.name: f"{prefix}_t{i}" for i, f in enumerate(fields)}
     kind = {f.name: f"{prefix}_k{i}" for i, f in enumerate(fields)}
     val = {f.name: f"{prefix}_v{i}" for i, f in enumerate(fields)}
     bad = {f.name: f"{prefix}_b{i}" for i, f in enumerate(fields)}
     read = [f for f in fields if f.name not in derived]
-    df = df.withColumns({sub[f.name]: J.member(F.col(v), f.name) for f in read})
-    df = df.withColumns({kind[f.name]: J.kind_of(F.col(sub[f.name]), nf) for f in read})
+    locs = {f.name: J.Loc(v, J.path(f.name)) if not v.isidentifier() else J.at(v, f.name) for f in read}
+    df = df.withColumns({sub[f.name]: F.expr(locs[f.name].text()) for f in read})
+    df = df.withColumns({kind[f.name]: F.expr(J.kind_of_text(J.ident(sub[f.name]), non_finite)) for f in read})
     values: dict[str, Column] = {}
     for f in fields:
         if f.name in derived:
@@ -96,14 +92,15 @@ def conform_fields(
             values[val[f.name]] = value.cast(f.spark_type())
             values[bad[f.name]] = value.isNull() if f.required else F.lit(False)
             continue
-        k = F.col(kind[f.name])
+        k = J.ident(kind[f.name])
         if f.type == "record":
-            df, inner = conform_fields(df, sub[f.name], non_finite, f.fields, prefix=f"{prefix}_{len(values)}")
-            ok_kind = k == "object"
+            inner_root = locs[f.name].get("variant")
+            df, inner = conform_fields(df, inner_root, non_finite, f.fields, prefix=f"{prefix}_{len(values)}")
+            ok_kind = F.expr(f"{k} = 'object'")
             value = F.when(ok_kind, F.struct(*inner.select_fields()))
-            is_bad = (~ok_kind & ~k.isin("absent", "null")) | (ok_kind & F.col(inner.first_bad).isNotNull())
+            is_bad = F.expr(f"NOT ({k} IN ('absent', 'null', 'object'))") | (ok_kind & F.col(inner.first_bad).isNotNull())
         else:
-            typed = _typed_scalar(f, F.col(sub[f.name]), k)
+            typed = _typed_scalar(f, locs[f.name], k, J.ident(sub[f.name]))
             value, is_bad = typed.value, typed.bad
         values[val[f.name]] = value.cast(f.spark_type())
         values[bad[f.name]] = is_bad
@@ -114,7 +111,6 @@ def conform_fields(
         first_bad = F.when(F.col(bad[f.name]) | missing, F.lit(f.name)).otherwise(first_bad)
     fb = f"{prefix}_first_bad"
     df = df.withColumn(fb, first_bad)
-    df = df.drop(*[sub[f.name] for f in read], *[kind[f.name] for f in read], *bad.values())
     return df, Conformed([(f.name, val[f.name]) for f in fields], fb)
 
 

@@ -25,10 +25,9 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 def with_millis(df: DataFrame, parsed: J.Parsed, tz: str = "UTC", name: str = "_millis") -> DataFrame:
     """Add the epoch milliseconds of each object's ``Timestamp`` in ``tz``; null
     when the line is not a JSON object or the time is absent, not a string or invalid."""
-    sub = "_ts_sub"
-    df = df.withColumn(sub, J.member(parsed.v, "Timestamp"))
-    text = F.when(J.kind_of(F.col(sub), parsed.nf) == "string", F.try_variant_get(F.col(sub), "$", "string"))
-    df = df.withColumn("_ts_text", F.when(parsed.k == "object", text)).drop(sub)
+    loc = J.at(parsed.value, "Timestamp")
+    text = J.as_string(loc, J.kind_of_text(loc.text(), parsed.non_finite)).value
+    df = df.withColumn("_ts_text", F.when(parsed.k == "object", text))
     return df.withColumn(name, timetext.epoch_millis(F.col("_ts_text"), tz)).drop("_ts_text")
 
 

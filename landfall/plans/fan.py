@@ -23,7 +23,7 @@ from landfall.operators.rows import rows_where
 from landfall.functions import jsontext as J
 from landfall.schemas.declared import FAN_ENGAGEMENT, Schema, schema_from_rows
 from landfall.sinks import files, messages
-from landfall.sources import datasets
+from landfall.sources import datasets, text
 
 SOURCE_SYSTEM = "fan_engagement_etl"
 DEFAULT_TOPIC = "data_notifications"
@@ -38,7 +38,7 @@ class FanRun:
 
 
 def fan_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/fan_lines.parquet")
+    return text.line_table(spark, f"{tables}/fan_lines.parquet")
 
 
 def run_etl(

@@ -22,7 +22,7 @@ from landfall.operators import quake as quake_ops
 from landfall.operators.rows import rows_where
 from landfall.schemas.declared import EARTHQUAKE_AVRO, EARTHQUAKE_PARQUET
 from landfall.sinks import files
-from landfall.sources import csv, datasets
+from landfall.sources import csv, datasets, text
 
 QUAKE_COLUMNS = quake_ops.QUAKE_COLUMNS
 SAMPLE_PERCENTS = (1, 10, 25, 50)
@@ -165,7 +165,7 @@ def codec_matrix(spark: SparkSession, inputs: dict[int, str], folder: str, tz: s
 
 
 def quake_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/quake_rows.parquet")
+    return text.spread(spark.read.parquet(f"{tables}/quake_rows.parquet"))
 
 
 def head_rows(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:

@@ -20,15 +20,23 @@ def json_value(*cols: Column) -> Column:
     return F.encode(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def publish(messages: DataFrame, outbox: str | None = None, kafka_options: dict[str, str] | None = None) -> None:
-    """Deliver ``messages`` (topic, key, value) to Kafka or append them to ``outbox``."""
-    out = messages.select(*MESSAGE_COLUMNS)
+def publish(
+    messages: DataFrame,
+    outbox: str | None = None,
+    kafka_options: dict[str, str] | None = None,
+    correlate: tuple[str, ...] = (),
+) -> None:
+    """Deliver ``messages`` (topic, key, value) to Kafka or append them to ``outbox``.
+
+    ``correlate`` names extra columns kept beside each message in the outbox
+    (for example the source line id), so a delivery can be traced back.
+    """
     if kafka_options:
-        out.write.format("kafka").options(**kafka_options).save()
+        messages.select(*MESSAGE_COLUMNS).write.format("kafka").options(**kafka_options).save()
         return
     if not outbox:
         raise ValueError("give kafka_options or an outbox path")
-    out.write.mode("append").parquet(outbox)
+    messages.select(*correlate, *MESSAGE_COLUMNS).write.mode("append").parquet(outbox)
 
 
 def read_outbox(spark, outbox: str) -> DataFrame:

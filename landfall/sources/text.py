@@ -10,9 +10,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster
+    can run at once (a small file with one row group reads as one task).
+
+    A scan that already has enough partitions is returned unchanged, so large
+    inputs are never shuffled.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def line_table(spark: SparkSession, path: str) -> DataFrame:
     """Lines held in a Parquet table (``line_id, file_name, line_no, landed_at, value``)."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
