@@ -225,3 +225,14 @@ def export_rows(spark: SparkSession, tables: str, target: str | None = None) ->
     target = target or session.fresh_dir(spark, "quake_jsonl")
     files.write_jsonl(quake_rows(spark, tables).select("row_no", *QUAKE_COLUMNS), target)
     return spark.read.schema(QUAKE_ROW_SCHEMA).json(target)
+
+
+def object_store_rows(spark: SparkSession, tables: str, uri: str | None = None) -> DataFrame:
+    """Export ``quake_rows`` as JSON lines under an object-store URI (a ``file://``
+    folder under the work root when none is given), twice: the second export
+    replaces the first.  Returns the objects under the URI read back."""
+    uri = uri or session.fresh_dir(spark, "quake_objects")
+    if "://" not in uri:
+        uri = "file://" + ("" if uri.startswith("/") else "/") + uri.replace("file:", "")
+    export_rows(spark, tables, uri)
+    return export_rows(spark, tables, uri)
