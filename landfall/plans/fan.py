@@ -163,9 +163,10 @@ def conformed_rows(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFra
 
 
 def avro_schema_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored schema of the fan ETL's Avro output, one row per top-level field."""
-    df = etl_output(spark, tables)
-    return datasets.schema_rows(spark, df)
+    """The schema stored in the fan ETL's Avro files, one row per top-level field."""
+    out = session.fresh_dir(spark, "fan_engagement")
+    run = run_etl(spark, fan_lines(spark, tables), f"{out}/fan_engagement.avro")
+    return datasets.avro_stored_fields(spark, run.output)
 
 
 AVRO_CODEC_NAMES = ("null", "deflate", "snappy")

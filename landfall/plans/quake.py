@@ -236,3 +236,58 @@ def object_store_rows(spark: SparkSession, tables: str, uri: str | None = None)
         uri = "file://" + ("" if uri.startswith("/") else "/") + uri.replace("file:", "")
     export_rows(spark, tables, uri)
     return export_rows(spark, tables, uri)
+
+
+# Reference SQL (DuckDB, over the tables registered as views) stating the rows
+# each query above returns; the tests compare the queries with them.
+
+HEAD_ROWS_SQL = "SELECT * FROM quake_rows ORDER BY row_no LIMIT 10"
+
+EPOCH_DAYS_SQL = r"""
+SELECT text,
+       CASE WHEN regexp_full_match(text, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})')
+            THEN CAST(date_diff('day', DATE '1970-01-01',
+                 CAST(try_strptime(regexp_extract(text, '^([0-9]{4})', 1) || '-'
+                      || lpad(regexp_extract(text, '^[0-9]{4}-([0-9]{1,2})', 1), 2, '0') || '-'
+                      || lpad(regexp_extract(text, '-([0-9]{1,2})$', 1), 2, '0'), '%Y-%m-%d') AS DATE)) AS INTEGER)
+       END AS days
+FROM (SELECT DISTINCT "Date" AS text FROM quake_rows WHERE "Date" IS NOT NULL)
+"""
+
+TIME_MILLIS_SQL = r"""
+SELECT text,
+       CASE WHEN regexp_full_match(text, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') AND h <= 23 AND m <= 59 AND s <= 59
+            THEN CAST((h * 3600 + m * 60 + s) * 1000 AS INTEGER) END AS millis
+FROM (SELECT text,
+             TRY_CAST(split_part(text, ':', 1) AS INTEGER) AS h,
+             TRY_CAST(split_part(text, ':', 2) AS INTEGER) AS m,
+             TRY_CAST(split_part(text, ':', 3) AS INTEGER) AS s
+      FROM (SELECT DISTINCT "Hour" AS text FROM quake_rows WHERE "Hour" IS NOT NULL))
+"""
+
+HALF_EVEN_SQL = r"""
+WITH cells AS (
+    SELECT DISTINCT 'Latitude' AS "column", "Latitude" AS text, 100 AS lim FROM quake_rows WHERE "Latitude" IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT 'Longitude', "Longitude", 1000 FROM quake_rows WHERE "Longitude" IS NOT NULL
+), parsed AS (
+    SELECT "column", text, lim,
+           CASE WHEN regexp_full_match(text, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(text) AS DECIMAL(38,30)) END AS d
+    FROM cells
+), rounded AS (
+    SELECT "column", text, d, CASE WHEN abs(round_even(d, 3)) < lim THEN round_even(d, 3) END AS r FROM parsed
+)
+SELECT "column", text, CAST(r AS DECIMAL(6,3)) AS value, CASE WHEN r IS NOT NULL THEN r = d END AS exact
+FROM rounded
+"""
+
+PERCENT_SAMPLES_SQL = r"""
+WITH b AS (SELECT row_no, CAST(('0x' || substr(md5(CAST(row_no AS VARCHAR)), 1, 8))::BIGINT % 100 AS INTEGER) AS bucket FROM quake_rows)
+SELECT 1 AS pct, row_no FROM b WHERE bucket < 1
+UNION ALL SELECT 10, row_no FROM b WHERE bucket < 10
+UNION ALL SELECT 25, row_no FROM b WHERE bucket < 25
+UNION ALL SELECT 50, row_no FROM b WHERE bucket < 50
+"""
+
+EXPORTED_ROWS_SQL = "SELECT * FROM quake_rows"

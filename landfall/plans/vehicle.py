@@ -318,3 +318,16 @@ def preview_rows(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     first = vehicle_lines(spark, tables).orderBy("line_id").limit(n)
     files.show(first, n)
     return first
+
+
+# Reference SQL (DuckDB, over the tables registered as views) stating the rows
+# of the landing-time formats; the tests compare the query with it.
+LANDING_TIMES_SQL = r"""
+SELECT file_name,
+       strftime(u, '%Y%m%dT%H%M%S') AS run_stamp,
+       strftime(u, '%Y-%m-%d %H:%M:%S') AS plain,
+       strftime(u, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(u) % 1000000 = 0 THEN '' ELSE '.' || lpad(CAST(epoch_us(u) % 1000000 AS VARCHAR), 6, '0') END
+         || '+00:00' AS iso
+FROM (SELECT DISTINCT file_name, timezone('UTC', landed_at) AS u FROM vehicle_lines)
+"""

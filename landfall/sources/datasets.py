@@ -142,3 +142,56 @@ def parquet_codecs(spark: SparkSession, path: str) -> DataFrame:
     one row per file and distinct codec."""
     files = data_files(spark, path, "parquet").select("file_path")
     return files.mapInPandas(_parquet_codecs, "file_path string, codec string")
+
+
+def _avro_spark_type(t) -> tuple[str, bool]:
+    """The Spark type name of an Avro type, and whether it admits null."""
+    if isinstance(t, list):
+        rest = [x for x in t if x != "null"]
+        inner, _ = _avro_spark_type(rest[0] if len(rest) == 1 else rest)
+        return inner, "null" in t
+    if isinstance(t, dict):
+        logical = t.get("logicalType")
+        base = t.get("type")
+        if logical == "timestamp-millis" or logical == "timestamp-micros":
+            return "timestamp", False
+        if logical == "date":
+            return "date", False
+        if logical == "decimal":
+            return f"decimal({t['precision']},{t.get('scale', 0)})", False
+        if base == "record":
+            fields = ",".join(f"{f['name']}:{_avro_spark_type(f['type'])[0]}" for f in t["fields"])
+            return f"struct<{fields}>", False
+        if base == "map":
+            return f"map<string,{_avro_spark_type(t['values'])[0]}>", False
+        if base == "array":
+            return f"array<{_avro_spark_type(t['items'])[0]}>", False
+        return _avro_spark_type(base)
+    names = {"string": "string", "int": "int", "long": "bigint", "float": "float", "double": "double",
+             "boolean": "boolean", "bytes": "binary", "null": "void"}
+    return names[t], t == "null"
+
+
+def _avro_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import json
+
+    for batch in batches:
+        out = {"file_path": [], "position": [], "name": [], "spark_type": [], "nullable": []}
+        for uri in batch["file_path"]:
+            filesystem, p = _arrow_fs(uri)
+            with filesystem.open_input_stream(p) as f:
+                head = f.read(1 << 16)
+            schema = json.loads(avro_header_meta(head)["avro.schema"])
+            for i, field in enumerate(schema["fields"]):
+                spark_type, nullable = _avro_spark_type(field["type"])
+                for k, v in (("file_path", uri), ("position", i), ("name", field["name"]), ("spark_type", spark_type), ("nullable", nullable)):
+                    out[k].append(v)
+        yield pd.DataFrame(out)
+
+
+def avro_stored_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The schema stored in the headers of an Avro dataset's data files, one row per
+    top-level field (``position, name, spark_type, nullable``); every file must agree."""
+    files = data_files(spark, path, "avro").select("file_path")
+    fields = files.mapInPandas(_avro_fields, "file_path string, position int, name string, spark_type string, nullable boolean")
+    return fields.select("position", "name", "spark_type", "nullable").distinct()
