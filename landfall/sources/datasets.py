@@ -118,6 +118,11 @@ def avro_codecs(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInPandas(_avro_codecs, "file_path string, codec string")
 
 
+# pyarrow's names for Parquet codecs that differ from the names in the Parquet
+# format: raw LZ4 blocks (LZ4_RAW) and the framed Hadoop variant (LZ4).
+_ARROW_TO_PARQUET_CODEC = {"LZ4": "LZ4_RAW", "LZ4_HADOOP": "LZ4"}
+
+
 def _parquet_codecs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
 
@@ -130,7 +135,8 @@ def _parquet_codecs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rg in range(meta.num_row_groups):
                 group = meta.row_group(rg)
                 for c in range(group.num_columns):
-                    seen.add(group.column(c).compression)
+                    name = group.column(c).compression
+                    seen.add(_ARROW_TO_PARQUET_CODEC.get(name, name))
             for codec in sorted(seen) or ["NONE"]:
                 out_path.append(uri)
                 out_codec.append(codec)
