@@ -96,3 +96,56 @@ def test_rejects_partition_the_lines(spark, tables):
     assert counts.get("parse", 0) == len(lines) - len(objects)
     assert counts.get("telemetry", 0) == sum(1 for o in objects if brute.telemetry(o) is brute.BAD)
     assert counts.get("implement", 0) == sum(1 for o in objects if brute.implement(o) is brute.BAD)
+
+
+def test_keyed_messages(spark, tables):
+    import json
+    import uuid
+
+    rows = vehicle.keyed_message_rows(spark, tables, topic="vehicles").collect()
+    lines = dict(_lines(tables))
+    objects = {i for i, v in lines.items() if isinstance(brute.parse(v), dict)}
+    assert {r.line_id for r in rows} == objects and len(rows) == len(objects)
+    keys = [bytes(r.key).decode("utf-8") for r in rows]
+    assert len(set(keys)) == len(keys)
+    assert all(str(uuid.UUID(k)) == k and uuid.UUID(k).version == 4 for k in keys)
+    assert all(json.loads(bytes(r.value).decode("utf-8")) == json.loads(lines[r.line_id]) for r in rows)
+    assert {r.topic for r in rows} == {"vehicles"}
+
+
+def test_split_events_and_audit(spark, tables):
+    import datetime as dt
+
+    from landfall import session
+    from landfall.operators import audit as audit_ops
+    from landfall.sources import datasets
+
+    root = session.fresh_dir(spark, "split_test")
+    when = dt.datetime(2024, 5, 2, 10, 11, 12, 123456, tzinfo=dt.timezone.utc)
+    run = vehicle.run_split(spark, vehicle.vehicle_lines(spark, tables), root, run_time=when, outbox=f"{root}/outbox")
+    assert run.telemetry.endswith("streaming/vehicletelemetry_20240502T101112")
+    assert run.implements.endswith("batch/sensors_20240502T101112")
+    audited = audit_ops.audit(spark, datasets.read_avro(spark, run.telemetry), run.telemetry, "avro").collect()
+    lines = [brute.parse(v) for _, v in _lines(tables)]
+    telemetry = sum(1 for o in lines if isinstance(o, dict) and brute.telemetry(o) is not brute.BAD)
+    assert sum(r.records for r in audited) == telemetry
+    assert all(r.records > 0 and r.file_bytes > 0 and r.file_path.endswith(".avro") for r in audited)
+    events = audit_ops.decoded_file_events(spark.read.parquet(run.outbox)).collect()
+    implement_files = datasets.records_per_file(spark.read.parquet(run.implements)).collect()
+    assert {(e.topic, e.file_path) for e in events} == (
+        {("TerramEarthStreaming", r.file_path) for r in audited} | {("TerramEarthBatch", r.file_path) for r in implement_files}
+    )
+    assert {(e.event, e.generated_at) for e in events} == {("file_generated", "2024-05-02T10:11:12.123456+00:00")}
+    report = {r.branch: (r.records, r.files, r.events) for r in vehicle.split_report(spark, run).collect()}
+    assert report["telemetry"] == (telemetry, len(audited), len(audited))
+
+
+def test_record_json_writes_nulls(spark, tables):
+    import json
+
+    rows = vehicle.record_json_rows(spark, tables).collect()
+    assert rows
+    for r in rows[:200]:
+        obj = json.loads(r.json)
+        assert set(obj) == set(vehicle.vops.TELEMETRY_COLUMNS)
+        assert "Diagnostic_Data" in obj
