@@ -28,11 +28,13 @@ def audit(spark: SparkSession, scanned: DataFrame, path: str, extension: str) ->
     )
 
 
-def file_event_messages(audited: DataFrame, topic: str, run_time: dt.datetime) -> DataFrame:
-    """One ``file_generated`` message per audited file, keyed by a random UUID:
+def file_event_messages(files: DataFrame, topic: str, run_time: dt.datetime) -> DataFrame:
+    """One ``file_generated`` message per non-empty data file, keyed by a random UUID:
     ``file_path`` and ``generated_at`` (the run time in ISO-8601 UTC)."""
     when = F.lit(run_time.astimezone(dt.timezone.utc) if run_time.tzinfo else run_time.replace(tzinfo=dt.timezone.utc))
-    return audited.where(F.col("records") > 0).select(
+    if "records" in files.columns:
+        files = files.where(F.col("records") > 0)
+    return files.select(
         "file_path",
         F.lit(topic).alias("topic"),
         random_key().alias("key"),

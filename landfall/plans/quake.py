@@ -8,6 +8,7 @@ row that does not type fails the job instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -111,54 +112,56 @@ AVRO_CODECS = ("null", "deflate", "snappy")
 PARQUET_CODECS = ("NONE", "SNAPPY", "GZIP", "LZ4")
 
 
-def codec_matrix(spark: SparkSession, inputs: dict[int, str], folder: str, tz: str = "UTC") -> DataFrame:
+def codec_matrix(
+    spark: SparkSession, inputs: dict[int, str], folder: str, tz: str = "UTC", concurrent_writes: int = 4
+) -> DataFrame:
     """Convert each input CSV to Avro under three codecs and Parquet under four.
 
-    Each input is typed once per format (persisted), then written once per
-    codec; Parquet coordinates are rounded half to even here rather than
-    rejected.  Returns one row per input, format and codec: ``sample_pct,
-    format, codec, rows, bytes, input_file, path``.
+    Each input is typed once per format (persisted) and counted once; its
+    codec outputs are then written from the cached rows, several at a time
+    (independent Spark jobs).  Parquet coordinates are rounded half to even
+    here rather than rejected.  Sizes come from one listing of all outputs.
+    Returns one row per input, format and codec: ``sample_pct, format, codec,
+    rows, bytes, input_file, path``.
     """
     session.prepare(spark)
-    reports: list[DataFrame] = []
-    for pct, path in inputs.items():
-        scanned = scan_csv(spark, path)
-        plans = (
-            ("avro", quake_ops.typed_for_avro(scanned, tz), AVRO_CODECS),
-            ("parquet", quake_ops.typed_for_parquet(scanned, "half_even"), PARQUET_CODECS),
-        )
-        for fmt, typed, codecs in plans:
-            kept = rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                for codec in codecs:
-                    out = files.output_name(path, folder, codec, fmt)
-                    if fmt == "avro":
-                        files.write_avro(kept, out, EARTHQUAKE_AVRO, codec)
-                        written = datasets.read_avro(spark, out)
-                    else:
-                        files.write_parquet(kept, out, codec)
-                        written = spark.read.parquet(out)
-                    rows = written.groupBy(F.lit(codec).alias("codec")).agg(F.count(F.lit(1)).alias("rows"))
-                    size = datasets.data_files(spark, out, fmt).groupBy(F.lit(codec).alias("codec")).agg(
-                        F.sum("file_bytes").alias("bytes")
-                    )
-                    reports.append(
-                        rows.join(size, "codec", "left").select(
-                            F.lit(pct).alias("sample_pct"),
-                            F.lit(fmt).alias("format"),
-                            "codec",
-                            "rows",
-                            F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
-                            F.lit(path).alias("input_file"),
-                            F.lit(out).alias("path"),
-                        )
-                    )
-            finally:
-                kept.unpersist()
-    out_df = reports[0]
-    for r in reports[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
+    planned: list[tuple[int, str, str, int, str, str]] = []
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        for pct, path in inputs.items():
+            scanned = scan_csv(spark, path)
+            plans = (
+                ("avro", quake_ops.typed_for_avro(scanned, tz), AVRO_CODECS),
+                ("parquet", quake_ops.typed_for_parquet(scanned, "half_even"), PARQUET_CODECS),
+            )
+            for fmt, typed, codecs in plans:
+                kept = rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    rows = kept.count()
+                    jobs = []
+                    for codec in codecs:
+                        out = files.output_name(path, folder, codec, fmt)
+                        if fmt == "avro":
+                            jobs.append(pool.submit(files.write_avro, kept, out, EARTHQUAKE_AVRO, codec))
+                        else:
+                            jobs.append(pool.submit(files.write_parquet, kept, out, codec))
+                        planned.append((pct, fmt, codec, rows, path, out))
+                    for job in jobs:
+                        job.result()
+                finally:
+                    kept.unpersist()
+    outputs = spark.createDataFrame(
+        planned, "sample_pct int, format string, codec string, rows bigint, input_file string, path string"
+    )
+    listed = (
+        datasets.data_files(spark, folder, "{avro,parquet}")
+        .select(F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1).alias("output"), "file_bytes")
+        .groupBy("output")
+        .agg(F.sum("file_bytes").alias("bytes"))
+    )
+    with_name = outputs.withColumn("output", F.regexp_extract("path", r"([^/]+)$", 1))
+    return with_name.join(listed, "output", "left").select(
+        "sample_pct", "format", "codec", "rows", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"), "input_file", "path"
+    )
 
 
 # Query entry points over a folder of tables.

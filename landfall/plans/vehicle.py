@@ -86,11 +86,14 @@ def announce(
     kafka_options: dict[str, str] | None = None,
     topics: tuple[str, str] = (TELEMETRY_TOPIC, IMPLEMENT_TOPIC),
 ) -> None:
-    """Publish one file event per non-empty data file of both committed outputs."""
-    audited_t = audit_ops.audit(spark, datasets.read_avro(spark, telemetry), telemetry, "avro")
-    audited_i = audit_ops.audit(spark, spark.read.parquet(implements), implements, "parquet")
-    msgs = audit_ops.file_event_messages(audited_t, topics[0], run_time).unionByName(
-        audit_ops.file_event_messages(audited_i, topics[1], run_time)
+    """Publish one file event per non-empty data file of both committed outputs.
+
+    Non-empty files are found from headers and footers; no record is read.
+    """
+    files_t = datasets.nonempty_files(spark, telemetry, "avro")
+    files_i = datasets.nonempty_files(spark, implements, "parquet")
+    msgs = audit_ops.file_event_messages(files_t, topics[0], run_time).unionByName(
+        audit_ops.file_event_messages(files_i, topics[1], run_time)
     )
     messages.publish(msgs, outbox, kafka_options, correlate=("file_path",))
 

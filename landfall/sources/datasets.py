@@ -201,3 +201,57 @@ def avro_stored_fields(spark: SparkSession, path: str) -> DataFrame:
     files = data_files(spark, path, "avro").select("file_path")
     fields = files.mapInPandas(_avro_fields, "file_path string, position int, name string, spark_type string, nullable boolean")
     return fields.select("position", "name", "spark_type", "nullable").distinct()
+
+
+def _avro_header_length(filesystem, p: str) -> int:
+    """Bytes of an Avro container file's header: magic, metadata map and sync marker."""
+    size = 1 << 16
+    while True:
+        with filesystem.open_input_stream(p) as f:
+            head = f.read(size)
+        try:
+            pos = 4
+            while True:
+                count, pos = _read_varint(head, pos)
+                if count == 0:
+                    break
+                if count < 0:
+                    _, pos = _read_varint(head, pos)
+                    count = -count
+                for _ in range(count):
+                    klen, pos = _read_varint(head, pos)
+                    pos += klen
+                    vlen, pos = _read_varint(head, pos)
+                    pos += vlen
+            end = pos + 16
+            if end <= len(head):
+                return end
+        except IndexError:
+            pass
+        if len(head) < size:
+            raise ValueError(f"truncated Avro header in {p}")
+        size *= 4
+
+
+def _records_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pyarrow.parquet as pq
+
+    for batch in batches:
+        nonempty = []
+        for uri, size in zip(batch["file_path"], batch["file_bytes"]):
+            filesystem, p = _arrow_fs(uri)
+            if uri.endswith(".parquet"):
+                nonempty.append(pq.read_metadata(p, filesystem=filesystem).num_rows > 0)
+            else:
+                nonempty.append(int(size) > _avro_header_length(filesystem, p))
+        yield pd.DataFrame({"file_path": batch["file_path"], "file_bytes": batch["file_bytes"], "nonempty": nonempty})
+
+
+def nonempty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """The data files of a dataset that hold at least one record (``file_path,
+    file_bytes``), found from file headers and footers without reading records:
+    an Avro file holds records exactly when it is longer than its header, and a
+    Parquet footer states its row count."""
+    files = data_files(spark, path, extension)
+    checked = files.mapInPandas(_records_known, "file_path string, file_bytes bigint, nonempty boolean")
+    return checked.where(F.col("nonempty")).select("file_path", "file_bytes")
