@@ -106,11 +106,13 @@ def test_load_and_announce_is_idempotent_and_announces_once(spark, tables):
 
 
 def test_failed_load_sends_no_event(spark, tables):
+    import os
+
     out = session.fresh_dir(spark, "fan_fail")
-    bad_lines = fan.fan_lines(spark, tables).withColumn("value", F.lit('{"FanID": 1}'))
+    # A made-up failure injected into the load, to check that nothing is announced.
+    failing = fan.fan_lines(spark, tables).withColumn("value", F.raise_error(F.lit("injected load failure")))
     with pytest.raises(Exception):
-        fan.load_and_announce(spark, bad_lines.withColumn("line_id", F.col("line_id").cast("string").cast("int") / 0), f"{out}/x.avro", f"{out}/outbox")
-    import os
+        fan.load_and_announce(spark, failing, f"{out}/x.avro", f"{out}/outbox")
     assert not os.path.exists(f"{out}/outbox".replace("file:", ""))
 
 
