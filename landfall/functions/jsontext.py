@@ -275,19 +275,36 @@ def bounded(dec: str, bounds: tuple[int, int]) -> str:
     return f"CASE WHEN ({dec}) BETWEEN {bounds[0]}BD AND {bounds[1]}BD THEN CAST(({dec}) AS {target}) END"
 
 
-def as_string(sub: str | Loc, kind: str) -> Typed:
+def _string_value(loc: Loc, text: str | None) -> str:
+    """SQL for a JSON string's value: its text without quotes when it holds no
+    escapes (the common case), else read from the variant."""
+    if not text:
+        return loc.get("string")
+    return f"CASE WHEN NOT contains({text}, '\\\\') THEN substring({text}, 2, length({text}) - 2) ELSE {loc.get('string')} END"
+
+
+def _double_value(loc: Loc, text: str | None) -> str:
+    """SQL for a JSON number's double, from its canonical text when known (a
+    rewritten non-finite number is a quoted name)."""
+    if not text:
+        return loc.get("double")
+    return f"CASE WHEN startswith({text}, '\"') THEN try_cast(substring({text}, 2, length({text}) - 2) AS DOUBLE) ELSE try_cast({text} AS DOUBLE) END"
+
+
+def as_string(sub: str | Loc, kind: str, text: str | None = None) -> Typed:
     """A JSON string, unchanged; absent or null gives null."""
-    return Typed(f"CASE WHEN {kind} = 'string' THEN {_loc(sub).get('string')} END", kind)
+    return Typed(f"CASE WHEN {kind} = 'string' THEN {_string_value(_loc(sub), text)} END", kind)
 
 
-def as_boolean(sub: str | Loc, kind: str) -> Typed:
+def as_boolean(sub: str | Loc, kind: str, text: str | None = None) -> Typed:
     """A JSON boolean; absent or null gives null."""
-    return Typed(f"CASE WHEN {kind} = 'boolean' THEN {_loc(sub).get('boolean')} END", kind)
+    value = f"{text} = 'true'" if text else _loc(sub).get("boolean")
+    return Typed(f"CASE WHEN {kind} = 'boolean' THEN {value} END", kind)
 
 
-def as_double(sub: str | Loc, kind: str) -> Typed:
+def as_double(sub: str | Loc, kind: str, text: str | None = None) -> Typed:
     """A JSON number as a double (non-finite numbers included)."""
-    return Typed(f"CASE WHEN {kind} = 'number' THEN {_loc(sub).get('double')} END", kind)
+    return Typed(f"CASE WHEN {kind} = 'number' THEN {_double_value(_loc(sub), text)} END", kind)
 
 
 def as_integer_literal(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32, text: str | None = None) -> Typed:
@@ -302,8 +319,8 @@ def integral_decimal(sub: str | Loc, kind: str, allow_string: bool = True, text:
     allowed) an integer-valued string; null otherwise."""
     loc = _loc(sub)
     t = _text(loc, text)
-    d = loc.get("double")
-    sv = loc.get("string")
+    d = _double_value(loc, text)
+    sv = _string_value(loc, text)
     number = (
         f"CASE WHEN {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) "
         f"WHEN NOT isnan({d}) AND abs({d}) < 9.0E18 AND {d} = floor({d}) THEN CAST({d} AS DECIMAL(38,0)) END"
@@ -323,8 +340,8 @@ def truncated_decimal(sub: str | Loc, kind: str, text: str | None = None) -> str
     truncate toward zero, booleans give 1 or 0, integer strings convert."""
     loc = _loc(sub)
     t = _text(loc, text)
-    d = loc.get("double")
-    sv = loc.get("string")
+    d = _double_value(loc, text)
+    sv = _string_value(loc, text)
     from_number = (
         f"CASE WHEN {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) "
         f"WHEN NOT isnan({d}) AND abs({d}) < 9.0E18 THEN CAST(CASE WHEN {d} >= 0 THEN floor({d}) ELSE ceil({d}) END AS DECIMAL(38,0)) END"
@@ -352,11 +369,11 @@ def as_float_like(sub: str | Loc, kind: str, allow_bool: bool = False, text: str
     """A double the way ``float(x)`` reads a JSON value: numbers as is, numeric
     strings parsed (including nan and inf), booleans only when allowed."""
     loc = _loc(sub)
-    sv = loc.get("string")
+    sv = _string_value(loc, text)
     t = _text(loc, text)
     from_bool = f"WHEN {kind} = 'boolean' THEN CASE WHEN {t} = 'true' THEN 1.0D ELSE 0.0D END " if allow_bool else ""
     value = (
-        f"CASE WHEN {kind} = 'number' THEN {loc.get('double')} "
+        f"CASE WHEN {kind} = 'number' THEN {_double_value(loc, text)} "
         f"WHEN {kind} = 'string' AND {sv} RLIKE {_FLOAT_STRING} THEN {_string_to_double(sv)} {from_bool}END"
     )
     return Typed(value, kind)

@@ -151,9 +151,9 @@ def _raw(path: str, how: str) -> str:
     """SQL of a leaf's first typing step (string, double or wide decimal)."""
     s, k, t = _loc(path), _k(path), _t(path)
     if how == "string":
-        return J.as_string(s, k).value_sql
+        return J.as_string(s, k, text=t).value_sql
     if how == "double":
-        return J.as_double(s, k).value_sql
+        return J.as_double(s, k, text=t).value_sql
     if how == "int":
         return J.integral_decimal(s, k, allow_string=True, text=t)
     if how == "long_number":
@@ -190,11 +190,29 @@ def _wear_map() -> tuple[str, str]:
     return value, bad
 
 
+def _descendants(group: str) -> list[str]:
+    """The leaf paths under a group path."""
+    prefix = _PATHS[group]
+    return [n for n, p in _PATHS.items() if n not in GROUPS and len(p) > len(prefix) and p[: len(prefix)] == prefix]
+
+
+def _group_kind(group: str, non_finite: str) -> str:
+    """The kind of a group: an object whenever one of its known leaves is present;
+    otherwise (rare) found from the group's own JSON text."""
+    own = J.kind_of_text(_loc(group).text(), non_finite)
+    children = _descendants(group)
+    if not children:
+        return own
+    known = " OR ".join(f"{_t(n)} IS NOT NULL" for n in children)
+    return f"CASE WHEN {known} THEN 'object' ELSE {own} END"
+
+
 def _falsy_diagnostics() -> str:
     """``Diagnostic_Data`` that normalises to null: absent, null or empty/zero/false."""
+    known = " OR ".join(f"{_t(n)} IS NOT NULL" for n in _descendants("dd"))
     return _or(
         _absent("dd"),
-        f"{_t('dd')} IN ('{{}}', '[]', '\"\"', 'false')",
+        f"(NOT ({known}) AND {_loc('dd').text()} IN ('{{}}', '[]', '\"\"', 'false'))",
         f"({_k('dd')} = 'number' AND {_loc('dd').get('double')} = 0)",
     )
 
@@ -209,9 +227,12 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     ``implement_present`` and ``implement_fail``.
     """
     df, parsed = J.with_parsed(lines, prefix=ROOT)
-    # 1. the JSON text of every sub-value by path; 2. its kind.
-    df = df.withColumns({f"_t_{n}": F.expr(_loc(n).text()) for n in _PATHS})
-    df = df.withColumns({f"_k_{n}": F.expr(J.kind_of_text(_t(n), parsed.non_finite)) for n in _PATHS})
+    # 1. the JSON text of every leaf by path; 2. the kinds of leaves and groups.
+    leaves = [n for n in _PATHS if n not in GROUPS]
+    df = df.withColumns({f"_t_{n}": F.expr(_loc(n).text()) for n in leaves})
+    kinds = {f"_k_{n}": J.kind_of_text(_t(n), parsed.non_finite) for n in leaves}
+    kinds.update({f"_k_{g}": _group_kind(g, parsed.non_finite) for g in GROUPS})
+    df = df.withColumns({n: F.expr(e) for n, e in kinds.items()})
     # 4. first typing step of each leaf, and the wear map.
     wear_value, wear_bad = _wear_map()
     raw = {f"_r_{name}": _raw(path, how) for name, (path, how) in _LEAVES.items()}
