@@ -220,7 +220,8 @@ def _falsy_diagnostics() -> str:
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line with both branches typed.
 
-    Adds ``valid_json``, ``top_kind``, ``is_object`` (the line is a JSON
+    The raw ``value`` is kept only on lines that some branch rejects.  Adds
+    ``valid_json``, ``top_kind``, ``is_object`` (the line is a JSON
     object), the telemetry fields (``VEHICLE_TELEMETRY`` layout) with
     ``telemetry_fail`` (first failing field), ``has_diagnostics`` and
     ``diagnostics_bad``, and the ``Implement`` struct with
@@ -317,8 +318,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
     kind = J.ident(parsed.kind)
     is_object = f"coalesce({kind} = 'object', false)"
+    rejected = f"(NOT {is_object} OR {telemetry_fail} IS NOT NULL OR _imp_bad)"
     outputs = [
-        *[J.ident(c) for c in lines.columns],
+        *[f"CASE WHEN {rejected} THEN {J.ident(c)} END AS {J.ident(c)}" if c == "value" else J.ident(c) for c in lines.columns],
         f"{kind} IS NOT NULL AS valid_json",
         f"{kind} AS top_kind",
         f"{is_object} AS is_object",

@@ -49,12 +49,24 @@ def run_etl(
     tz: str = "UTC",
     codec: str = "deflate",
     mode: str = "errorifexists",
+    on_invalid: str = "reject",
 ) -> FanRun:
     """Type fan lines, write kept records as Avro with the declared schema and the
-    set-aside lines (with their reason) as a Parquet side table."""
+    set-aside lines (with their reason) as a Parquet side table.
+
+    ``on_invalid="fail"`` fails the job on the first line that would be set
+    aside instead.
+    """
+    if on_invalid not in ("reject", "fail"):
+        raise ValueError("on_invalid must be 'reject' or 'fail'")
     session.prepare(spark)
     rejects = rejects or output.rstrip("/") + "_rejects"
-    typed = fan_ops.typed_lines(lines, tz).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = fan_ops.typed_lines(lines, tz)
+    if on_invalid == "fail":
+        typed = typed.withColumn(
+            "reason", F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("fan line set aside: "), F.col("reason"))))
+        )
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files.write_avro(fan_ops.kept(typed), output, FAN_ENGAGEMENT, codec, mode)
         fan_ops.rejects(typed).write.mode(mode).parquet(rejects)

@@ -106,14 +106,26 @@ def run_split(
     outbox: str | None = None,
     kafka_options: dict[str, str] | None = None,
     topics: tuple[str, str] = (TELEMETRY_TOPIC, IMPLEMENT_TOPIC),
+    on_invalid: str = "reject",
 ) -> SplitRun:
     """Parse vehicle lines once and write telemetry (snappy Avro), implements
-    (uncompressed Parquet) and rejects; then announce each written file."""
+    (uncompressed Parquet) and rejects; then announce each written file.
+
+    ``on_invalid="fail"`` fails the job on the first line that is not a JSON
+    object instead of setting it aside.
+    """
+    if on_invalid not in ("reject", "fail"):
+        raise ValueError("on_invalid must be 'reject' or 'fail'")
     session.prepare(spark)
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     telemetry, implements = split_folders(root, run_time)
     rejects = f"{root.rstrip('/')}/rejects/vehicle_{run_time.strftime('%Y%m%dT%H%M%S')}"
-    typed = vops.typed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = vops.typed_lines(lines)
+    if on_invalid == "fail":
+        typed = typed.withColumn(
+            "is_object", F.col("is_object") | F.raise_error(F.lit("vehicle line is not a JSON object")).cast("boolean")
+        )
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files.write_avro(telemetry_records(typed), telemetry, VEHICLE_TELEMETRY, "snappy")
         files.write_parquet(implement_records(typed), implements, "NONE")

@@ -125,3 +125,9 @@ def test_epoch_millis_texts(spark, tables):
             texts.add(o["Timestamp"])
     texts |= {r[0] for r in duckdb.connect().execute(f"select distinct UTC_Date from '{tables}/quake_rows.parquet' where UTC_Date is not null").fetchall()}
     assert got == {t: brute.epoch_millis(t) for t in texts}
+
+
+def test_fail_mode_stops_on_first_bad_line(spark, tables):
+    out = session.fresh_dir(spark, "fan_strict")
+    with pytest.raises(Exception):
+        fan.run_etl(spark, fan.fan_lines(spark, tables), f"{out}/fan.avro", on_invalid="fail")

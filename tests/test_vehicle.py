@@ -149,3 +149,11 @@ def test_record_json_writes_nulls(spark, tables):
         obj = json.loads(r.json)
         assert set(obj) == set(vehicle.vops.TELEMETRY_COLUMNS)
         assert "Diagnostic_Data" in obj
+
+
+def test_split_fail_mode(spark, tables):
+    from landfall import session
+
+    root = session.fresh_dir(spark, "split_strict")
+    with pytest.raises(Exception):
+        vehicle.run_split(spark, vehicle.vehicle_lines(spark, tables), root, on_invalid="fail")
