@@ -37,7 +37,7 @@ def test_typing_runs_without_python_or_shuffle(spark, tables, name):
 
 def test_scans_read_only_needed_columns(spark, tables):
     plans = _typed_plans(spark, tables)
-    assert "ReadSchema: struct<line_id:bigint,value:string>" in _plan(plans["fan"])
+    assert "ReadSchema: struct<value:string>" in _plan(plans["fan"])
     head = _plan(quake.half_even_texts(spark, tables))
     assert "ReadSchema: struct<Latitude:string,Longitude:string>" in head
 
