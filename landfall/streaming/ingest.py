@@ -47,9 +47,14 @@ class StreamOutputs:
         return f"{self.root}/checkpoints/{self.name}/{branch}"
 
 
-def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """A stream of the lines of files landing under ``landing`` (a folder or glob),
-    oldest file first: ``file_name, value``."""
+    oldest file first: ``file_name, value``.  Micro-batches take at most
+    ``max_files_per_trigger`` files, so a large backlog is consumed in bounded
+    steps, each committed before the next."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -98,7 +103,7 @@ def vehicle_split_stream(
     run_time: dt.datetime | None = None,
     outbox: str | None = None,
     kafka_options: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
     """Run the telemetry split over the files landed so far, then announce the
     committed files.  One streaming query per output, each with its own
@@ -123,7 +128,7 @@ def fan_incremental(
     rejects: str,
     checkpoints: str,
     tz: str = "UTC",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
     """Append the valid rows of newly landed fan files to the deflate Avro output and
     their set-aside lines to the reject side table; restartable from ``checkpoints``."""
