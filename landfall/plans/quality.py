@@ -132,3 +132,6 @@ def epoch_millis_texts(spark: SparkSession, tables: str, tz: str = "UTC") -> Dat
     quake_texts = quake_plans.quake_rows(spark, tables).select(F.col("UTC_Date").alias("text"))
     texts = fan_texts.unionByName(quake_texts).where(F.col("text").isNotNull()).distinct()
     return texts.select("text", timetext.epoch_millis(F.col("text"), tz).alias("millis"))
+
+
+session.send_with_tasks(__name__)

@@ -13,6 +13,8 @@ from typing import Iterable
 
 from pyspark.sql import types as T
 
+from landfall import session
+
 _DECIMAL = re.compile(r"^decimal\((\d+),\s*(\d+)\)$")
 
 
@@ -323,3 +325,6 @@ IMPLEMENT_SENSORS = Schema(
         ),
     ),
 )
+
+
+session.send_with_tasks(__name__)

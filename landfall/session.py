@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Provider class of Spark's built-in Avro data source.  The short name "avro"
@@ -47,3 +49,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/landfall/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Ship a module's functions to Python workers by value.
+
+    Functions that run inside tasks (``mapInPandas``, ``applyInPandas``) are
+    normally sent as references to their module, which every executor would
+    then have to have installed; by value, the code travels with the task.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

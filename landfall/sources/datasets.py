@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall import session
 from landfall.session import AVRO_FORMAT
 
 
@@ -255,3 +256,6 @@ def nonempty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     files = data_files(spark, path, extension)
     checked = files.mapInPandas(_records_known, "file_path string, file_bytes bigint, nonempty boolean")
     return checked.where(F.col("nonempty")).select("file_path", "file_bytes")
+
+
+session.send_with_tasks(__name__)
