@@ -228,3 +228,50 @@ def load_and_announce_rows(spark: SparkSession, tables: str) -> DataFrame:
     load_and_announce(spark, lines, output, f"{out}/outbox_first")
     load_and_announce(spark, lines, output, f"{out}/outbox")
     return decoded_events(messages.read_outbox(spark, f"{out}/outbox"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views): each fan line
+# with the epoch millis of its Timestamp and the reason it is set aside.
+_FAN_TYPED_SQL = r"""
+WITH l AS (
+    SELECT line_id, file_name, line_no, value, json_valid(value) AS ok FROM fan_lines
+), o AS (
+    SELECT *, CASE WHEN ok THEN json_type(value) = 'OBJECT' ELSE false END AS obj FROM l
+), t AS (
+    SELECT *, CASE WHEN obj THEN CASE WHEN json_type(value, '$.Timestamp') = 'VARCHAR' THEN value ->> '$.Timestamp' END END AS ts FROM o
+), p AS (
+    SELECT *,
+           regexp_extract(ts, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ \t\n\r\f\v]+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$',
+                          ['y', 'mo', 'd', 'h', 'mi', 's']) AS f
+    FROM t
+), m AS (
+    SELECT *,
+           CASE WHEN f.y <> '' AND TRY_CAST(f.h AS INT) <= 23 AND TRY_CAST(f.mi AS INT) <= 59 AND TRY_CAST(f.s AS INT) <= 59
+                THEN epoch_ms(try_strptime(f.y || '-' || lpad(f.mo, 2, '0') || '-' || lpad(f.d, 2, '0') || ' '
+                                           || lpad(f.h, 2, '0') || ':' || lpad(f.mi, 2, '0') || ':' || lpad(f.s, 2, '0'),
+                                           '%Y-%m-%d %H:%M:%S')) END AS millis
+    FROM p
+), c AS (
+    SELECT *,
+           CASE WHEN obj THEN coalesce(json_type(value, '$.FanID') = 'VARCHAR' AND json_type(value, '$.RaceID') = 'VARCHAR'
+           AND json_type(value, '$.ViewerLocationCountry') = 'VARCHAR' AND json_type(value, '$.DeviceType') = 'VARCHAR'
+           AND json_type(value, '$.EngagementMetric_secondswatched') IN ('BIGINT', 'UBIGINT')
+           AND TRY_CAST(value ->> '$.EngagementMetric_secondswatched' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+           AND json_type(value, '$.PredictionClicked') = 'BOOLEAN' AND json_type(value, '$.MerchandisingClicked') = 'BOOLEAN', false) ELSE false END
+           AS conforms
+    FROM m
+)
+SELECT *, CASE WHEN NOT obj THEN 'json' WHEN millis IS NULL THEN 'timestamp' WHEN NOT conforms THEN 'schema' END AS reason FROM c
+"""
+
+_FAN_RECORD_COLUMNS = r"""
+    value ->> '$.FanID' AS FanID, value ->> '$.RaceID' AS RaceID, value ->> '$.Timestamp' AS "Timestamp",
+    make_timestamp(millis * 1000) AS Timestamp_unix, value ->> '$.ViewerLocationCountry' AS ViewerLocationCountry,
+    value ->> '$.DeviceType' AS DeviceType, CAST(value ->> '$.EngagementMetric_secondswatched' AS INTEGER) AS EngagementMetric_secondswatched,
+    CAST(value ->> '$.PredictionClicked' AS BOOLEAN) AS PredictionClicked, CAST(value ->> '$.MerchandisingClicked' AS BOOLEAN) AS MerchandisingClicked
+"""
+
+ETL_ROWS_SQL = f"SELECT {_FAN_RECORD_COLUMNS} FROM ({_FAN_TYPED_SQL}) WHERE reason IS NULL"
+CONFORMED_ROWS_SQL = f"SELECT line_id, {_FAN_RECORD_COLUMNS} FROM ({_FAN_TYPED_SQL}) WHERE reason IS NULL"
+REJECT_ROWS_SQL = f"SELECT line_id, file_name, line_no, value, reason FROM ({_FAN_TYPED_SQL}) WHERE reason IS NOT NULL"
+PARSE_ENRICH_SQL = f"SELECT line_id, CASE WHEN obj THEN millis END AS Timestamp_unix FROM ({_FAN_TYPED_SQL})"

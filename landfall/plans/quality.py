@@ -135,3 +135,39 @@ def epoch_millis_texts(spark: SparkSession, tables: str, tz: str = "UTC") -> Dat
 
 
 session.send_with_tasks(__name__)
+
+
+# Reference SQL (DuckDB): undeclared top-level keys per source, and every distinct
+# date-time text with its epoch millis in UTC.
+UNKNOWN_KEYS_SQL = r"""
+WITH declared AS (
+    SELECT CASE WHEN schema_name = 'fan_engagement' THEN 'fan' ELSE 'vehicle' END AS source, field_path AS key_name
+    FROM schema_fields WHERE NOT contains(field_path, '.')
+), objects AS (
+    SELECT 'fan' AS source, value FROM fan_lines WHERE json_valid(value)
+    UNION ALL SELECT 'vehicle', value FROM vehicle_lines WHERE json_valid(value)
+), keyed AS (
+    SELECT source, unnest(json_keys(value)) AS key_name FROM objects WHERE json_type(value) = 'OBJECT'
+)
+SELECT k.source, k.key_name, count(*) AS lines
+FROM keyed k ANTI JOIN declared d ON k.source = d.source AND k.key_name = d.key_name
+GROUP BY k.source, k.key_name
+"""
+
+EPOCH_MILLIS_TEXTS_SQL = r"""
+WITH texts AS (
+    SELECT DISTINCT text FROM (
+        SELECT value ->> '$.Timestamp' AS text FROM fan_lines
+        WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.Timestamp') = 'VARCHAR'
+        UNION ALL SELECT UTC_Date FROM quake_rows WHERE UTC_Date IS NOT NULL)
+), p AS (
+    SELECT text, regexp_extract(text, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ \t\n\r\f\v]+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$',
+                                ['y', 'mo', 'd', 'h', 'mi', 's']) AS f FROM texts
+)
+SELECT text,
+       CASE WHEN f.y <> '' AND TRY_CAST(f.h AS INT) <= 23 AND TRY_CAST(f.mi AS INT) <= 59 AND TRY_CAST(f.s AS INT) <= 59
+            THEN epoch_ms(try_strptime(f.y || '-' || lpad(f.mo, 2, '0') || '-' || lpad(f.d, 2, '0') || ' '
+                                       || lpad(f.h, 2, '0') || ':' || lpad(f.mi, 2, '0') || ':' || lpad(f.s, 2, '0'),
+                                       '%Y-%m-%d %H:%M:%S')) END AS millis
+FROM p
+"""

@@ -346,3 +346,12 @@ SELECT file_name,
          || '+00:00' AS iso
 FROM (SELECT DISTINCT file_name, timezone('UTC', landed_at) AS u FROM vehicle_lines)
 """
+
+# Reference SQL (DuckDB): each vehicle line that parses, its top kind and sorted keys.
+STRICT_PARSE_SQL = r"""
+SELECT line_id,
+       CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind,
+       CASE WHEN json_type(value) = 'OBJECT' THEN list_sort(json_keys(value)) END AS top_keys
+FROM (SELECT line_id, value FROM vehicle_lines WHERE json_valid(value))
+"""

@@ -1,6 +1,6 @@
 import pytest
 
-from landfall.plans import quake, vehicle
+from landfall.plans import fan, quake, quality, vehicle
 from oracle import assert_same_rows
 
 CASES = [
@@ -12,6 +12,13 @@ CASES = [
     (quake.export_rows, quake.EXPORTED_ROWS_SQL),
     (quake.object_store_rows, quake.EXPORTED_ROWS_SQL),
     (vehicle.landing_time_rows, vehicle.LANDING_TIMES_SQL),
+    (vehicle.strict_parse_rows, vehicle.STRICT_PARSE_SQL),
+    (fan.etl_output, fan.ETL_ROWS_SQL),
+    (fan.conformed_rows, fan.CONFORMED_ROWS_SQL),
+    (fan.etl_rejects, fan.REJECT_ROWS_SQL),
+    (fan.parse_enrich_rows, fan.PARSE_ENRICH_SQL),
+    (quality.unknown_key_rows, quality.UNKNOWN_KEYS_SQL),
+    (quality.epoch_millis_texts, quality.EPOCH_MILLIS_TEXTS_SQL),
 ]
 
 
