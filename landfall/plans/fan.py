@@ -230,7 +230,7 @@ def load_and_announce_rows(spark: SparkSession, tables: str) -> DataFrame:
     return decoded_events(messages.read_outbox(spark, f"{out}/outbox"))
 
 
-# Reference SQL (DuckDB, over the tables registered as views): each fan line
+# Expected-rows SQL (DuckDB, over the tables registered as views): each fan line
 # with the epoch millis of its Timestamp and the reason it is set aside.
 _FAN_TYPED_SQL = r"""
 WITH l AS (

@@ -241,7 +241,7 @@ def object_store_rows(spark: SparkSession, tables: str, uri: str | None = None)
     return export_rows(spark, tables, uri)
 
 
-# Reference SQL (DuckDB, over the tables registered as views) stating the rows
+# Expected-rows SQL (DuckDB, over the tables registered as views) stating the rows
 # each query above returns; the tests compare the queries with them.
 
 HEAD_ROWS_SQL = "SELECT * FROM quake_rows ORDER BY row_no LIMIT 10"

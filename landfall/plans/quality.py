@@ -137,7 +137,7 @@ def epoch_millis_texts(spark: SparkSession, tables: str, tz: str = "UTC") -> Dat
 session.send_with_tasks(__name__)
 
 
-# Reference SQL (DuckDB): undeclared top-level keys per source, and every distinct
+# Expected-rows SQL (DuckDB): undeclared top-level keys per source, and every distinct
 # date-time text with its epoch millis in UTC.
 UNKNOWN_KEYS_SQL = r"""
 WITH declared AS (

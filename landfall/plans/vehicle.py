@@ -335,7 +335,7 @@ def preview_rows(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     return first
 
 
-# Reference SQL (DuckDB, over the tables registered as views) stating the rows
+# Expected-rows SQL (DuckDB, over the tables registered as views) stating the rows
 # of the landing-time formats; the tests compare the query with it.
 LANDING_TIMES_SQL = r"""
 SELECT file_name,
@@ -347,7 +347,7 @@ SELECT file_name,
 FROM (SELECT DISTINCT file_name, timezone('UTC', landed_at) AS u FROM vehicle_lines)
 """
 
-# Reference SQL (DuckDB): each vehicle line that parses, its top kind and sorted keys.
+# Expected-rows SQL (DuckDB): each vehicle line that parses, its top kind and sorted keys.
 STRICT_PARSE_SQL = r"""
 SELECT line_id,
        CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'

@@ -37,7 +37,7 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     table turns the counts into offsets, and each line adds its position
     within its split.  A file of any size keeps its parallelism.  The offsets
     table has one row per input split (its size is bounded by the scan's task
-    count, like the driver's own split list), so it is broadcast and the lines
+    count, like Spark's driver's own split list), so it is broadcast and the lines
     are never shuffled.
     """
     raw = (

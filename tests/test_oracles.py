@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
-def test_query_matches_reference_sql(spark, request, which, query, sql):
+def test_query_matches_expected_rows_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(query(spark, folder), folder, sql)
