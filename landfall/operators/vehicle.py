@@ -238,14 +238,18 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     wear_value, wear_bad = _wear_map()
     raw = {f"_r_{name}": _raw(path, how) for name, (path, how) in _LEAVES.items()}
     raw["_r_wear"] = wear_value
+    raw["_diag_null"] = _falsy_diagnostics()
     df = df.withColumns({n: F.expr(e) for n, e in raw.items()})
+    # The parsed root and the leaf texts are not needed past this point; leaving
+    # them out keeps the rows of the later projections small.
+    df = df.drop(ROOT, *[f"_t_{n}" for n in leaves])
     # 5. final typed values.
     df = df.withColumns({f"_v_{name}": F.expr(_final(name, how)) for name, (path, how) in _LEAVES.items()})
     # 6. failures, from the typed values and kinds only.
     leaf_bad = {name: _bad(path, _v(name)) for name, (path, _how) in _LEAVES.items()}
     diag_is_object = f"{_k('dd')} = 'object'"
     diag_bad = _or(
-        f"(NOT {_falsy_diagnostics()} AND NOT ({diag_is_object}))",
+        f"(NOT _diag_null AND NOT ({diag_is_object}))",
         f"({diag_is_object} AND "
         + _or(_group_bad("dd_wl"), _group_bad("dd_ct"), _group_bad("dd_vib"), wear_bad, *[leaf_bad[n] for n in _DIAG_LEAVES])
         + ")",
@@ -267,7 +271,6 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     df = df.withColumns(
         {
             "_diag_bad": F.expr(diag_bad),
-            "_diag_null": F.expr(_falsy_diagnostics()),
             "_imp_bad": F.expr(imp_bad),
             "_scalar_fail": F.expr(first),
         }
