@@ -102,8 +102,8 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
     expression (a parse, a regular-expression pass) is evaluated once per row.
     """
     t = F.col(text)
-    d, rw, used, cand, masked, brk, first, valid = (
-        f"{prefix}_{n}" for n in ("direct", "rw", "used", "cand", "masked", "brk", "first", "valid")
+    d, rw, cand, nf, brk, first, valid = (
+        f"{prefix}_{n}" for n in ("direct", "rw", "cand", "nfraw", "brk", "first", "valid")
     )
     out = df.withColumn(d, F.try_parse_json(t))
     out = out.withColumns(
@@ -115,23 +115,25 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
     out = out.withColumns(
         {
             cand: F.when(F.col(d).isNotNull(), F.col(d)).otherwise(F.try_parse_json(F.col(rw))),
-            used: F.when(F.col(d).isNotNull(), t).otherwise(F.col(rw)),
+            nf: F.col(d).isNull(),
         }
-    )
+    ).drop(d)
+    # The text that was parsed: the line, or its rewrite when it held NaN or Infinity.
+    used = F.when(F.col(nf), F.col(rw)).otherwise(t)
     # Containers: the brackets outside string literals (unterminated quotes
     # kept), and the last non-blank character must close.  Scalars: with
     # string literals masked, exactly one token.
-    out = out.withColumn(brk, F.when(F.col(cand).isNotNull(), F.regexp_replace(F.col(used), _NOT_BRACKET, "")))
+    out = out.withColumn(brk, F.when(F.col(cand).isNotNull(), F.regexp_replace(used, _NOT_BRACKET, "")))
     container_ok = (
         (F.length(F.col(brk)) >= 2)
-        & F.col(used).rlike(r"[\]}][ \t\n\r]*$")
+        & used.rlike(r"[\]}][ \t\n\r]*$")
         & ~F.col(brk).contains('"')
         & _single_container(F.col(brk))
     )
-    masked_scalar = F.regexp_replace(F.regexp_replace(F.col(used), STRING_LITERAL, "@"), _JSON_WS_EDGES, "")
+    masked_scalar = F.regexp_replace(F.regexp_replace(used, STRING_LITERAL, "@"), _JSON_WS_EDGES, "")
     scalar_ok = masked_scalar.rlike(r"^(@|[^ \t\n\r\[\]{}:,@]+)$")
     whole = F.when(F.col(first).isin("{", "["), container_ok).otherwise(scalar_ok)
-    out = out.withColumn(valid, F.col(cand).isNotNull() & F.coalesce(whole, F.lit(False)))
+    out = out.withColumn(valid, F.col(cand).isNotNull() & F.coalesce(whole, F.lit(False))).drop(brk, rw)
     fc = F.col(first)
     names = Parsed(prefix, f"{prefix}_kind", f"{prefix}_nf")
     out = out.withColumns(
@@ -146,9 +148,9 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
                 .when(fc == "n", "null")
                 .otherwise("number"),
             ),
-            names.non_finite: F.when(F.col(valid), F.col(d).isNull()),
+            names.non_finite: F.when(F.col(valid), F.col(nf)),
         }
-    ).drop(d, rw, used, cand, brk, first, valid)
+    ).drop(cand, nf, first, valid)
     return out, names
 
 

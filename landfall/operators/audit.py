@@ -55,3 +55,13 @@ def decoded_file_events(msgs: DataFrame) -> DataFrame:
         F.get_json_object(text, "$.event").alias("event"),
         F.get_json_object(text, "$.generated_at").alias("generated_at"),
     )
+
+
+def head(df: DataFrame, order_by: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a dataset by a stated order, all columns unchanged.
+
+    A directory of part files has no order of its own, so the order is always
+    given.  Spark plans this as a bounded top-n per task and a merge of those,
+    never a full sort.
+    """
+    return df.orderBy(*order_by).limit(n)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from landfall import session
 from landfall.functions import decimals, timetext
 from landfall.functions.cells import sample_bucket
+from landfall.operators import audit as audit_ops
 from landfall.operators import quake as quake_ops
 from landfall.operators.rows import rows_where
 from landfall.schemas.declared import EARTHQUAKE_AVRO, EARTHQUAKE_PARQUET
@@ -173,7 +174,7 @@ def quake_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` earthquake rows with the smallest ``row_no``, unchanged, in order."""
-    return quake_rows(spark, tables).orderBy("row_no").limit(n)
+    return audit_ops.head(quake_rows(spark, tables), ["row_no"], n)
 
 
 def epoch_day_texts(spark: SparkSession, tables: str) -> DataFrame:

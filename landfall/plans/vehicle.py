@@ -330,7 +330,7 @@ def landing_time_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     """Print the first ``n`` vehicle lines (by line id) to the console and return them."""
-    first = vehicle_lines(spark, tables).orderBy("line_id").limit(n)
+    first = audit_ops.head(vehicle_lines(spark, tables), ["line_id"], n)
     files.show(first, n)
     return first
 
