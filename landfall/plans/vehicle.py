@@ -355,3 +355,58 @@ SELECT line_id,
        CASE WHEN json_type(value) = 'OBJECT' THEN list_sort(json_keys(value)) END AS top_keys
 FROM (SELECT line_id, value FROM vehicle_lines WHERE json_valid(value))
 """
+
+# Expected-rows SQL (DuckDB): the implement record of each JSON-object line that
+# has one and whose leaves type, flattened.
+IMPLEMENT_ROWS_SQL = r"""
+WITH obj AS (
+    SELECT line_id, value FROM vehicle_lines WHERE json_valid(value)
+), imp AS (
+    SELECT line_id, value -> '$.Implement' AS im
+    FROM obj
+    WHERE CASE WHEN json_type(value) = 'OBJECT' THEN coalesce(json_type(value, '$.Implement'), 'NULL') <> 'NULL' ELSE false END
+), typed AS (
+    SELECT line_id, im,
+           json_type(im) = 'OBJECT' AS is_object,
+           CASE WHEN json_type(im) = 'OBJECT' THEN
+               coalesce(json_type(im, '$.Implement_ID'), 'NULL') IN ('NULL', 'VARCHAR')
+               AND coalesce(json_type(im, '$.Section_Control_Status'), 'NULL') IN ('NULL', 'OBJECT')
+               AND coalesce(json_type(im, '$.Section_Control_Status.Section1'), 'NULL') IN ('NULL', 'VARCHAR')
+               AND coalesce(json_type(im, '$.Section_Control_Status.Section2'), 'NULL') IN ('NULL', 'VARCHAR')
+               AND coalesce(json_type(im, '$.Section_Control_Status.Section3'), 'NULL') IN ('NULL', 'VARCHAR')
+               AND coalesce(json_type(im, '$.Flow_Rate_L_min'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Seed_Rate_seeds_per_sq_m'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Yield_Monitor_Data'), 'NULL') IN ('NULL', 'OBJECT')
+               AND coalesce(json_type(im, '$.Yield_Monitor_Data.Yield_Moisture_Content_Percentage'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Yield_Monitor_Data.Yield_Mass_Flow_Rate_kg_s'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Yield_Monitor_Data.Yield_Rate_Per_Hectare_kg_ha'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data'), 'NULL') IN ('NULL', 'OBJECT')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data.Soil_Moisture_Percentage'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data.Soil_Temperature_C'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data.Soil_Nutrient_Levels'), 'NULL') IN ('NULL', 'OBJECT')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data.Soil_Nutrient_Levels.Nitrogen_ppm'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data.Soil_Nutrient_Levels.Phosphorus_ppm'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+               AND coalesce(json_type(im, '$.Soil_Sensor_Data.Soil_Nutrient_Levels.Potassium_ppm'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+           ELSE false END AS leaves_type
+    FROM imp
+)
+SELECT line_id,
+       im ->> '$.Implement_ID' AS Implement_ID,
+       im ->> '$.Section_Control_Status.Section1' AS Section1,
+       im ->> '$.Section_Control_Status.Section2' AS Section2,
+       im ->> '$.Section_Control_Status.Section3' AS Section3,
+       CAST(im ->> '$.Flow_Rate_L_min' AS DOUBLE) AS Flow_Rate_L_min,
+       CAST(im ->> '$.Seed_Rate_seeds_per_sq_m' AS DOUBLE) AS Seed_Rate_seeds_per_sq_m,
+       CAST(im ->> '$.Yield_Monitor_Data.Yield_Moisture_Content_Percentage' AS DOUBLE) AS Yield_Moisture_Content_Percentage,
+       CAST(im ->> '$.Yield_Monitor_Data.Yield_Mass_Flow_Rate_kg_s' AS DOUBLE) AS Yield_Mass_Flow_Rate_kg_s,
+       CAST(im ->> '$.Yield_Monitor_Data.Yield_Rate_Per_Hectare_kg_ha' AS DOUBLE) AS Yield_Rate_Per_Hectare_kg_ha,
+       CAST(im ->> '$.Soil_Sensor_Data.Soil_Moisture_Percentage' AS DOUBLE) AS Soil_Moisture_Percentage,
+       CAST(im ->> '$.Soil_Sensor_Data.Soil_Temperature_C' AS DOUBLE) AS Soil_Temperature_C,
+       CAST(im ->> '$.Soil_Sensor_Data.Soil_Nutrient_Levels.Nitrogen_ppm' AS BIGINT) AS Nitrogen_ppm,
+       CAST(im ->> '$.Soil_Sensor_Data.Soil_Nutrient_Levels.Phosphorus_ppm' AS BIGINT) AS Phosphorus_ppm,
+       CAST(im ->> '$.Soil_Sensor_Data.Soil_Nutrient_Levels.Potassium_ppm' AS BIGINT) AS Potassium_ppm,
+       true AS yield_present,
+       true AS soil_present
+FROM typed
+WHERE is_object AND leaves_type
+"""

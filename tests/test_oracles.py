@@ -13,6 +13,7 @@ CASES = [
     (quake.object_store_rows, quake.EXPORTED_ROWS_SQL),
     (vehicle.landing_time_rows, vehicle.LANDING_TIMES_SQL),
     (vehicle.strict_parse_rows, vehicle.STRICT_PARSE_SQL),
+    (vehicle.implement_rows, vehicle.IMPLEMENT_ROWS_SQL),
     (fan.etl_output, fan.ETL_ROWS_SQL),
     (fan.conformed_rows, fan.CONFORMED_ROWS_SQL),
     (fan.etl_rejects, fan.REJECT_ROWS_SQL),
