@@ -410,3 +410,11 @@ SELECT line_id,
 FROM typed
 WHERE is_object AND leaves_type
 """
+
+# Expected-rows SQL (DuckDB): the implement records read back from Parquet.
+NESTED_PARQUET_ROWS_SQL = (
+    "SELECT Implement_ID, Section1, Section2, Section3, Flow_Rate_L_min, Seed_Rate_seeds_per_sq_m, "
+    "Yield_Moisture_Content_Percentage, Yield_Mass_Flow_Rate_kg_s, Yield_Rate_Per_Hectare_kg_ha, "
+    "Soil_Moisture_Percentage, Soil_Temperature_C, Nitrogen_ppm, Phosphorus_ppm, Potassium_ppm "
+    f"FROM ({IMPLEMENT_ROWS_SQL})"
+)
