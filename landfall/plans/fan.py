@@ -275,3 +275,18 @@ ETL_ROWS_SQL = f"SELECT {_FAN_RECORD_COLUMNS} FROM ({_FAN_TYPED_SQL}) WHERE reas
 CONFORMED_ROWS_SQL = f"SELECT line_id, {_FAN_RECORD_COLUMNS} FROM ({_FAN_TYPED_SQL}) WHERE reason IS NULL"
 REJECT_ROWS_SQL = f"SELECT line_id, file_name, line_no, value, reason FROM ({_FAN_TYPED_SQL}) WHERE reason IS NOT NULL"
 PARSE_ENRICH_SQL = f"SELECT line_id, CASE WHEN obj THEN millis END AS Timestamp_unix FROM ({_FAN_TYPED_SQL})"
+
+# Expected-rows SQL (DuckDB): the stored Avro schema, and the rows and header
+# codec of each codec's output.
+AVRO_READBACK_SQL = r"""
+SELECT * FROM (VALUES
+    (0, 'FanID', 'string', false), (1, 'RaceID', 'string', false), (2, 'Timestamp', 'string', false),
+    (3, 'Timestamp_unix', 'timestamp', false), (4, 'ViewerLocationCountry', 'string', false),
+    (5, 'DeviceType', 'string', false), (6, 'EngagementMetric_secondswatched', 'int', false),
+    (7, 'PredictionClicked', 'boolean', false), (8, 'MerchandisingClicked', 'boolean', false)
+) AS t(position, name, spark_type, nullable)
+"""
+AVRO_CODECS_SQL = (
+    "SELECT codec, (SELECT count(*) FROM (" + ETL_ROWS_SQL + ")) AS rows, codec AS header_codec "
+    "FROM (VALUES ('null'), ('deflate'), ('snappy')) AS t(codec)"
+)
