@@ -331,12 +331,6 @@ def integral_decimal(sub: str | Loc, kind: str, allow_string: bool = True, text:
     return f"CASE WHEN {kind} = 'number' THEN {number} {from_string}END"
 
 
-def as_integral(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32, allow_string: bool = True) -> Typed:
-    """An integer from a JSON integer, an integral number or (when allowed) an
-    integer-valued string; fractions and other kinds are bad."""
-    return Typed(bounded(integral_decimal(sub, kind, allow_string), bounds), kind)
-
-
 def truncated_decimal(sub: str | Loc, kind: str, text: str | None = None) -> str:
     """SQL for the DECIMAL(38,0) that ``int(x)`` gives for a JSON value: numbers
     truncate toward zero, booleans give 1 or 0, integer strings convert."""
@@ -355,11 +349,6 @@ def truncated_decimal(sub: str | Loc, kind: str, text: str | None = None) -> str
     )
 
 
-def as_truncated_int(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32) -> Typed:
-    """An integer the way ``int(x)`` reads a JSON value; fractional strings are bad."""
-    return Typed(bounded(truncated_decimal(sub, kind), bounds), kind)
-
-
 def _string_to_double(sv: str) -> str:
     t = f"lower(trim({sv}))"
     t = f"regexp_replace({t}, '^([+-]?)(inf|infinity)$', '$1Infinity')"

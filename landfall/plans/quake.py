@@ -65,7 +65,7 @@ def _split_write(typed: DataFrame, write_kept, rejects_path: str, target: str, o
         carried = [c for c in typed.columns if c not in QUAKE_COLUMNS and c != "failed_column"]
         rows_where(typed, F.col("failed_column").isNotNull(), [*carried, "failed_column"]).select(
             *carried, F.lit(target).alias("target"), F.col("failed_column").alias("column")
-        ).write.mode("overwrite").parquet(rejects_path)
+        ).write.mode("errorifexists").parquet(rejects_path)
     finally:
         typed.unpersist()
 

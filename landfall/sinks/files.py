@@ -20,10 +20,6 @@ AVRO_CODECS = {"null": "uncompressed", "deflate": "deflate", "snappy": "snappy"}
 # LZ4 means raw LZ4 blocks (Parquet's LZ4_RAW), not the framed Hadoop codec.
 PARQUET_CODECS = {"NONE": "none", "SNAPPY": "snappy", "GZIP": "gzip", "LZ4": "lz4_raw"}
 
-# The codec each name is recorded as, in the Avro header and in Parquet column chunks.
-AVRO_HEADER_CODEC = {"null": "null", "deflate": "deflate", "snappy": "snappy"}
-PARQUET_CHUNK_CODEC = {"NONE": "UNCOMPRESSED", "SNAPPY": "SNAPPY", "GZIP": "GZIP", "LZ4": "LZ4_RAW"}
-
 
 def output_name(input_path: str, folder: str, codec: str, extension: str) -> str:
     """``folder/<input base name>.<codec>.<extension>``, keeping the input's own
