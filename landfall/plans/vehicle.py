@@ -418,3 +418,170 @@ NESTED_PARQUET_ROWS_SQL = (
     "Soil_Moisture_Percentage, Soil_Temperature_C, Nitrogen_ppm, Phosphorus_ppm, Potassium_ppm "
     f"FROM ({IMPLEMENT_ROWS_SQL})"
 )
+
+
+# Expected-rows SQL (DuckDB) for the telemetry, diagnostics and wear queries,
+# built from small SQL fragments, one per typing rule.
+
+def _jt(path: str) -> str:
+    return f"coalesce(json_type(value, '{path}'), 'ABSENT')"
+
+
+def _jv(path: str) -> str:
+    return f"(value ->> '{path}')"
+
+
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_INT_STR = r"'^\s*[+-]?[0-9]+\s*$'"
+_FLOAT_STR = r"'^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*$'"
+
+
+def _sql_integral(path: str) -> str:
+    """INTEGER from a JSON integer, integral number or integer-valued string; else null."""
+    t, v = _jt(path), _jv(path)
+    return (
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST({v} AS INTEGER) "
+        f"WHEN {t} = 'DOUBLE' AND TRY_CAST({v} AS DOUBLE) = floor(TRY_CAST({v} AS DOUBLE)) AND abs(TRY_CAST({v} AS DOUBLE)) < 9e18 "
+        f"THEN TRY_CAST(TRY_CAST({v} AS DOUBLE) AS INTEGER) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_matches({v}, {_INT_STR}) THEN TRY_CAST(trim({v}) AS INTEGER) END"
+    )
+
+
+def _sql_truncated(path: str) -> str:
+    """INTEGER the way int() reads a JSON value (numbers truncate, booleans 1/0)."""
+    t, v = _jt(path), _jv(path)
+    return (
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST({v} AS INTEGER) "
+        f"WHEN {t} = 'DOUBLE' AND NOT isnan(TRY_CAST({v} AS DOUBLE)) AND abs(TRY_CAST({v} AS DOUBLE)) < 9e18 "
+        f"THEN TRY_CAST(trunc(TRY_CAST({v} AS DOUBLE)) AS INTEGER) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_matches({v}, {_INT_STR}) THEN TRY_CAST(trim({v}) AS INTEGER) "
+        f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN {v} = 'true' THEN 1 ELSE 0 END END"
+    )
+
+
+def _sql_float(path: str, allow_bool: bool) -> str:
+    """FLOAT from a number or numeric string (and a boolean when allowed)."""
+    t, v = _jt(path), _jv(path)
+    boolean = f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN {v} = 'true' THEN 1.0 ELSE 0.0 END " if allow_bool else ""
+    return (
+        f"TRY_CAST(CASE WHEN {t} IN {_NUM} THEN TRY_CAST({v} AS DOUBLE) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_matches({v}, {_FLOAT_STR}) THEN TRY_CAST(trim({v}) AS DOUBLE) {boolean}END AS FLOAT)"
+    )
+
+
+def _present(path: str) -> str:
+    return f"{_jt(path)} NOT IN ('ABSENT', 'NULL')"
+
+
+def _bad(path: str, value: str) -> str:
+    return f"({_present(path)} AND ({value}) IS NULL)"
+
+
+def _not_object(path: str) -> str:
+    return f"({_present(path)} AND {_jt(path)} <> 'OBJECT')"
+
+
+_DD = "$.Diagnostic_Data"
+_CT = '$.Diagnostic_Data."Component Temperatures_C"'
+_DIAG_VALUES = {
+    "Error_Code": f"CASE WHEN {_jt(_DD + '.Error_Code')} = 'VARCHAR' THEN {_jv(_DD + '.Error_Code')} END",
+    **{n: f"CASE WHEN {_jt(_DD + '.Warning_Lights.' + n)} = 'VARCHAR' THEN {_jv(_DD + '.Warning_Lights.' + n)} END" for n in vops.LIGHTS},
+    **{n: _sql_truncated(f"{_CT}.{n}") for n in vops.TEMPERATURES},
+    **{n: _sql_float(f"{_DD}.Vibration.{n}", True) for n in vops.VIBRATION},
+}
+_DIAG_PATHS = {
+    "Error_Code": _DD + ".Error_Code",
+    **{n: f"{_DD}.Warning_Lights.{n}" for n in vops.LIGHTS},
+    **{n: f"{_CT}.{n}" for n in vops.TEMPERATURES},
+    **{n: f"{_DD}.Vibration.{n}" for n in vops.VIBRATION},
+}
+_WEAR = _DD + ".Component_Wear_Indicators"
+
+
+def _wear_value(x: str) -> str:
+    """FLOAT the way float() reads one wear value (JSON expression ``x``)."""
+    return (
+        f"TRY_CAST(CASE WHEN json_type({x}) IN {_NUM} THEN TRY_CAST({x} ->> '$' AS DOUBLE) "
+        f"WHEN json_type({x}) = 'VARCHAR' AND regexp_matches({x} ->> '$', {_FLOAT_STR}) THEN TRY_CAST(trim({x} ->> '$') AS DOUBLE) "
+        f"WHEN json_type({x}) = 'BOOLEAN' THEN CASE WHEN ({x} ->> '$') = 'true' THEN 1.0 ELSE 0.0 END END AS FLOAT)"
+    )
+
+
+_WEAR_ENTRY = f"json_extract(value, '{_WEAR}.\"' || k || '\"')"
+_DIAG_FALSY = (
+    f"({_jt(_DD)} IN ('ABSENT', 'NULL') OR CAST(json_extract(value, '{_DD}') AS VARCHAR) IN ('{{}}', '[]', '\"\"', 'false') "
+    f"OR ({_jt(_DD)} IN {_NUM} AND TRY_CAST({_jv(_DD)} AS DOUBLE) = 0))"
+)
+_DIAG_BAD = (
+    f"((NOT {_DIAG_FALSY} AND {_jt(_DD)} <> 'OBJECT') OR ({_jt(_DD)} = 'OBJECT' AND ("
+    + " OR ".join(
+        [_not_object(_DD + ".Warning_Lights"), _not_object(_CT), _not_object(_DD + ".Vibration"), _not_object(_WEAR)]
+        + [_bad(_DIAG_PATHS[n], v) for n, v in _DIAG_VALUES.items()]
+        + [
+            f"({_jt(_WEAR)} = 'OBJECT' AND NOT coalesce(list_bool_and(list_transform(json_keys(value, '{_WEAR}'), "
+            f"lambda k: ({_wear_value(_WEAR_ENTRY)}) IS NOT NULL)), true))"
+        ]
+    )
+    + ")))"
+)
+
+_OBJECT_LINES = (
+    "SELECT line_id, file_name, line_no, value FROM vehicle_lines "
+    "WHERE json_valid(value) AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
+)
+
+_DEFAULTS = {**{n: "''" for n in vops.LIGHTS}, **{n: "0" for n in vops.TEMPERATURES}, **{n: "CAST(0.0 AS FLOAT)" for n in vops.VIBRATION}}
+
+DIAGNOSTICS_ROWS_SQL = (
+    "SELECT line_id, "
+    + ", ".join(
+        f"coalesce({v}, {_DEFAULTS[n]}) AS {n}" if n in _DEFAULTS else f"{v} AS {n}" for n, v in _DIAG_VALUES.items()
+    )
+    + f", CAST(CASE WHEN {_jt(_WEAR)} = 'OBJECT' THEN len(json_keys(value, '{_WEAR}')) ELSE 0 END AS INTEGER) AS wear_entries"
+    + f" FROM ({_OBJECT_LINES}) WHERE NOT {_DIAG_FALSY} AND NOT {_DIAG_BAD}"
+)
+
+WEAR_ROWS_SQL = (
+    f"SELECT line_id, k AS indicator, {_wear_value(_WEAR_ENTRY)} AS wear "
+    f"FROM (SELECT line_id, value, unnest(json_keys(value, '{_WEAR}')) AS k FROM ({_OBJECT_LINES}) "
+    f"WHERE NOT {_DIAG_FALSY} AND NOT {_DIAG_BAD} AND {_jt(_WEAR)} = 'OBJECT')"
+)
+
+
+def _telemetry_value(name: str, ftype: str) -> str:
+    path = f"$.{name}"
+    if ftype == "string":
+        return f"CASE WHEN {_jt(path)} = 'VARCHAR' THEN {_jv(path)} END"
+    if ftype == "int":
+        return _sql_integral(path)
+    return _sql_float(path, False)
+
+
+_GPS = {n: f"CASE WHEN {_jt('$.GPS_Coordinates.' + n)} IN {_NUM} THEN TRY_CAST({_jv('$.GPS_Coordinates.' + n)} AS DOUBLE) END" for n in ("Latitude", "Longitude")}
+_TELEMETRY_VALUES = {
+    **{f.name: _telemetry_value(f.name, f.type) for f in vops.TELEMETRY_SCALARS[:2]},
+    **_GPS,
+    **{f.name: _telemetry_value(f.name, f.type) for f in vops.TELEMETRY_SCALARS[2:]},
+}
+_TELEMETRY_OK = (
+    f"({_jt('$.GPS_Coordinates')} = 'OBJECT' AND "
+    + " AND ".join(f"({v}) IS NOT NULL" for v in _TELEMETRY_VALUES.values())
+    + f" AND NOT {_DIAG_BAD})"
+)
+
+TELEMETRY_ROWS_SQL = (
+    "SELECT line_id, "
+    + ", ".join(f"{v} AS {n}" for n, v in _TELEMETRY_VALUES.items())
+    + f", NOT {_DIAG_FALSY} AS has_diagnostics FROM ({_OBJECT_LINES}) WHERE {_TELEMETRY_OK}"
+)
+
+VEHICLE_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, value, 'parse' AS branch FROM vehicle_lines
+WHERE NOT (json_valid(value) AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)
+UNION ALL
+SELECT line_id, file_name, line_no, value, 'telemetry' FROM ({_OBJECT_LINES}) WHERE NOT {_TELEMETRY_OK}
+UNION ALL
+SELECT line_id, file_name, line_no, value, 'implement' FROM ({_OBJECT_LINES})
+WHERE coalesce(json_type(value, '$.Implement'), 'NULL') <> 'NULL'
+  AND line_id NOT IN (SELECT line_id FROM ({IMPLEMENT_ROWS_SQL}))
+"""

@@ -14,6 +14,11 @@ CASES = [
     (vehicle.landing_time_rows, vehicle.LANDING_TIMES_SQL),
     (vehicle.strict_parse_rows, vehicle.STRICT_PARSE_SQL),
     (vehicle.implement_rows, vehicle.IMPLEMENT_ROWS_SQL),
+    (vehicle.nested_parquet_rows, vehicle.NESTED_PARQUET_ROWS_SQL),
+    (vehicle.diagnostics_rows, vehicle.DIAGNOSTICS_ROWS_SQL),
+    (vehicle.wear_rows, vehicle.WEAR_ROWS_SQL),
+    (vehicle.telemetry_rows, vehicle.TELEMETRY_ROWS_SQL),
+    (vehicle.split_reject_rows, vehicle.VEHICLE_REJECTS_SQL),
     (fan.etl_output, fan.ETL_ROWS_SQL),
     (fan.conformed_rows, fan.CONFORMED_ROWS_SQL),
     (fan.etl_rejects, fan.REJECT_ROWS_SQL),
