@@ -27,8 +27,8 @@ from landfall.sinks import files, messages
 from landfall.sources import datasets, text
 
 # Default topics of the two branches' file events.
-TELEMETRY_TOPIC = "TerramEarthStreaming"
-IMPLEMENT_TOPIC = "TerramEarthBatch"
+TELEMETRY_TOPIC = "vehicle_telemetry_files"
+IMPLEMENT_TOPIC = "implement_sensor_files"
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 

@@ -133,7 +133,7 @@ def test_split_events_and_audit(spark, tables):
     events = audit_ops.decoded_file_events(spark.read.parquet(run.outbox)).collect()
     implement_files = datasets.records_per_file(spark.read.parquet(run.implements)).collect()
     assert {(e.topic, e.file_path) for e in events} == (
-        {("TerramEarthStreaming", r.file_path) for r in audited} | {("TerramEarthBatch", r.file_path) for r in implement_files}
+        {("vehicle_telemetry_files", r.file_path) for r in audited} | {("implement_sensor_files", r.file_path) for r in implement_files}
     )
     assert {(e.event, e.generated_at) for e in events} == {("file_generated", "2024-05-02T10:11:12.123456+00:00")}
     report = {r.branch: (r.records, r.files, r.events) for r in vehicle.split_report(spark, run).collect()}
