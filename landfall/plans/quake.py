@@ -113,43 +113,44 @@ AVRO_CODECS = ("null", "deflate", "snappy")
 PARQUET_CODECS = ("NONE", "SNAPPY", "GZIP", "LZ4")
 
 
+def _convert_all_codecs(spark: SparkSession, pct: int, path: str, fmt: str, folder: str, tz: str) -> list[tuple]:
+    """Type one input for one format once, then write it under each codec."""
+    scanned = scan_csv(spark, path)
+    typed = quake_ops.typed_for_avro(scanned, tz) if fmt == "avro" else quake_ops.typed_for_parquet(scanned, "half_even")
+    kept = rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    out_rows = []
+    try:
+        rows = kept.count()
+        for codec in AVRO_CODECS if fmt == "avro" else PARQUET_CODECS:
+            out = files.output_name(path, folder, codec, fmt)
+            if fmt == "avro":
+                files.write_avro(kept, out, EARTHQUAKE_AVRO, codec)
+            else:
+                files.write_parquet(kept, out, codec)
+            out_rows.append((pct, fmt, codec, rows, path, out))
+    finally:
+        kept.unpersist()
+    return out_rows
+
+
 def codec_matrix(
-    spark: SparkSession, inputs: dict[int, str], folder: str, tz: str = "UTC", concurrent_writes: int = 4
+    spark: SparkSession, inputs: dict[int, str], folder: str, tz: str = "UTC", concurrent_jobs: int = 4
 ) -> DataFrame:
     """Convert each input CSV to Avro under three codecs and Parquet under four.
 
     Each input is typed once per format (persisted) and counted once; its
-    codec outputs are then written from the cached rows, several at a time
-    (independent Spark jobs).  Parquet coordinates are rounded half to even
-    here rather than rejected.  Sizes come from one listing of all outputs.
-    Returns one row per input, format and codec: ``sample_pct, format, codec,
-    rows, bytes, input_file, path``.
+    codec outputs are then written from the cached rows.  The input and
+    format pairs are independent Spark jobs and run several at a time.
+    Parquet coordinates are rounded half to even here rather than rejected.
+    Sizes come from one listing of all outputs.  Returns one row per input,
+    format and codec: ``sample_pct, format, codec, rows, bytes, input_file,
+    path``.
     """
     session.prepare(spark)
-    planned: list[tuple[int, str, str, int, str, str]] = []
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
-        for pct, path in inputs.items():
-            scanned = scan_csv(spark, path)
-            plans = (
-                ("avro", quake_ops.typed_for_avro(scanned, tz), AVRO_CODECS),
-                ("parquet", quake_ops.typed_for_parquet(scanned, "half_even"), PARQUET_CODECS),
-            )
-            for fmt, typed, codecs in plans:
-                kept = rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    rows = kept.count()
-                    jobs = []
-                    for codec in codecs:
-                        out = files.output_name(path, folder, codec, fmt)
-                        if fmt == "avro":
-                            jobs.append(pool.submit(files.write_avro, kept, out, EARTHQUAKE_AVRO, codec))
-                        else:
-                            jobs.append(pool.submit(files.write_parquet, kept, out, codec))
-                        planned.append((pct, fmt, codec, rows, path, out))
-                    for job in jobs:
-                        job.result()
-                finally:
-                    kept.unpersist()
+    units = [(pct, path, fmt) for pct, path in inputs.items() for fmt in ("avro", "parquet")]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        done = [pool.submit(_convert_all_codecs, spark, pct, path, fmt, folder, tz) for pct, path, fmt in units]
+        planned = [row for job in done for row in job.result()]
     outputs = spark.createDataFrame(
         planned, "sample_pct int, format string, codec string, rows bigint, input_file string, path string"
     )
