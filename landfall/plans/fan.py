@@ -9,6 +9,7 @@ line twice.  Kept plus rejected lines equal the input lines.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -68,8 +69,14 @@ def run_etl(
         )
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files.write_avro(fan_ops.kept(typed), output, FAN_ENGAGEMENT, codec, mode)
-        fan_ops.rejects(typed).write.mode(mode).parquet(rejects)
+        # Both outputs read the same cached rows and are independent jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [
+                pool.submit(files.write_avro, fan_ops.kept(typed), output, FAN_ENGAGEMENT, codec, mode),
+                pool.submit(fan_ops.rejects(typed).write.mode(mode).parquet, rejects),
+            ]
+            for job in jobs:
+                job.result()
     finally:
         typed.unpersist()
     return FanRun(output, rejects)

@@ -61,11 +61,18 @@ def _split_write(typed: DataFrame, write_kept, rejects_path: str, target: str, o
         )
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_kept(rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS))
         carried = [c for c in typed.columns if c not in QUAKE_COLUMNS and c != "failed_column"]
-        rows_where(typed, F.col("failed_column").isNotNull(), [*carried, "failed_column"]).select(
+        rejected = rows_where(typed, F.col("failed_column").isNotNull(), [*carried, "failed_column"]).select(
             *carried, F.lit(target).alias("target"), F.col("failed_column").alias("column")
-        ).write.mode("errorifexists").parquet(rejects_path)
+        )
+        # Both outputs read the same cached rows and are independent jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [
+                pool.submit(write_kept, rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS)),
+                pool.submit(rejected.write.mode("errorifexists").parquet, rejects_path),
+            ]
+            for job in jobs:
+                job.result()
     finally:
         typed.unpersist()
 

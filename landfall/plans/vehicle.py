@@ -9,6 +9,7 @@ published only after both writes commit, one per non-empty data file.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -127,9 +128,15 @@ def run_split(
         )
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files.write_avro(telemetry_records(typed), telemetry, VEHICLE_TELEMETRY, "snappy")
-        files.write_parquet(implement_records(typed), implements, "NONE")
-        reject_rows(typed).write.parquet(rejects)
+        # The three outputs read the same cached rows and are independent jobs.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [
+                pool.submit(files.write_avro, telemetry_records(typed), telemetry, VEHICLE_TELEMETRY, "snappy"),
+                pool.submit(files.write_parquet, implement_records(typed), implements, "NONE"),
+                pool.submit(reject_rows(typed).write.parquet, rejects),
+            ]
+            for job in jobs:
+                job.result()
     finally:
         typed.unpersist()
     announce(spark, telemetry, implements, run_time, outbox, kafka_options, topics)
