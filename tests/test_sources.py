@@ -39,3 +39,16 @@ def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark):
     assert verbatim["2"] == ("2", "plain", "NA", "", "", "-33.4565")
     tokens = {r.row_no: tuple(r) for r in csv.missing_as_null(csv.read_strings(spark, path, cols), cols[1:]).collect()}
     assert tokens["2"] == ("2", "plain", None, None, None, "-33.4565")
+
+
+def test_stream_console_preview_drains_and_stops(spark):
+    from landfall.streaming import ingest
+
+    folder = tempfile.mkdtemp(prefix="run-preview-")
+    with open(os.path.join(folder, "batch-0.jsonl"), "w", encoding="utf-8") as out:
+        # Made-up lines for the test.
+        out.write('{"Vehicle_ID": "AGR-1"}\n\n{bad\n')
+    # The console sink prints from the JVM; the check is that the stream
+    # consumes the landed file and stops on its own.
+    ingest.console_preview(ingest.landed_lines(spark, f"{folder}/*.jsonl"), rows=5)
+    assert not spark.streams.active
