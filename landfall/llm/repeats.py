@@ -2,8 +2,9 @@
 
 Strings of a fixed length are dealt out by their minimiser, the smallest hash
 among their parts, so equal strings meet wherever they stand.  Neighbouring
-strings mostly share their minimiser and travel as one segment.  Segments with
-one minimiser are joined and their suffixes sorted; equal strings then lie next
+strings mostly share their minimiser and travel as one segment.  A first pass
+counts minimisers alone, and segments whose minimiser only one document has stay
+where they are.  Segments with one minimiser are joined and their suffixes sorted; equal strings then lie next
 to each other, and each keeps the smallest document that holds it.
 
 Suffixes are sorted by linear grouping.  Suffixes with the same Lyndon prefix
@@ -29,6 +30,13 @@ send_with_tasks(__name__)
 LENGTH = 50
 # Bytes of the parts whose hashes are compared; three machine words.
 PART = 24
+# Minimisers of several documents are marked in this many bits.  The size is
+# fixed, so the bits can go to every task; if minimisers fall on the same bit,
+# more segments travel than need to, and the result stays the same.
+MARK_BITS = 27
+# Each of these parts of the bits is made on its own.
+BUCKET_BITS = 12
+
 _SEGMENT = "minimiser long, doc_id long, start long, segment binary"
 
 
@@ -113,14 +121,65 @@ def _share(found: dict[bytes, np.ndarray], run: list[tuple[bytes, int]]) -> None
             found[segment][i] = first
 
 
-def _cut(length: int):
+def _minimisers(length: int):
+    """All minimisers of a task's documents, by bucket; one that two or more documents have comes twice."""
+
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [np.unique(segments(text.encode(), length)[0].view(np.uint64)) for batch in batches for text in batch["text"]]
+        values, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+        values = np.repeat(values, np.minimum(counts, 2))
+        bucket = values >> np.uint64(64 - BUCKET_BITS)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(values) else []
+        yield pd.DataFrame({"bucket": bucket[starts].astype(np.int32) if len(values) else [], "found": [v.tobytes() for v in np.split(values, starts[1:])][: len(starts)]})
+
+    return collect
+
+
+def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bits of each bucket, from rows sorted by bucket."""
+
+    def bits(found: list[bytes]) -> bytes:
+        values, counts = np.unique(np.frombuffer(b"".join(found), np.uint64), return_counts=True)
+        marks = np.zeros(1 << MARK_BITS - BUCKET_BITS, bool)
+        marks[(values[counts > 1] >> np.uint64(64 - MARK_BITS)) % np.uint64(len(marks))] = True
+        return np.packbits(marks).tobytes()
+
+    current, found = None, []
+    for batch in batches:
+        for bucket, values in zip(batch["bucket"], batch["found"], strict=True):
+            if bucket != current:
+                if found:
+                    yield pd.DataFrame({"bucket": [current], "bits": [bits(found)]})
+                current, found = bucket, []
+            found.append(values)
+    if found:
+        yield pd.DataFrame({"bucket": [current], "bits": [bits(found)]})
+
+
+def shared_minimisers(texts: DataFrame, length: int) -> np.ndarray:
+    """Packed bits, set where a minimiser falls that more than one document has."""
+    found = texts.mapInPandas(_minimisers(length), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
+    marked = found.mapInPandas(_mark, "bucket int, bits binary").toPandas()
+    bits = np.zeros((1 << BUCKET_BITS, 1 << MARK_BITS - BUCKET_BITS - 3), np.uint8)
+    for bucket, part in zip(marked["bucket"], marked["bits"], strict=True):
+        bits[bucket] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
+
+
+def _cut(length: int, shared):
+    def travelling(data: bytes) -> Iterator[tuple[int, int, int]]:
+        minimiser, start, end = segments(data, length)
+        place = minimiser.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+        marked = (shared.value[place >> np.uint64(3)] >> (7 - place % np.uint64(8)).astype(np.uint8) & 1).astype(bool)
+        return zip(minimiser[marked].tolist(), start[marked].tolist(), end[marked].tolist(), strict=True)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 100):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].iloc[at : at + 100], batch["text"].iloc[at : at + 100], strict=True):
                     data = text.encode()
-                    rows += [(m, doc_id, s, data[s : e + length - 1]) for m, s, e in zip(*(x.tolist() for x in segments(data, length)), strict=True)]
+                    rows += [(m, doc_id, s, data[s : e + length - 1]) for m, s, e in travelling(data)]
                 yield pd.DataFrame(rows, columns=["minimiser", "doc_id", "start", "segment"])
 
     return cut
@@ -166,7 +225,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    cut = texts.mapInPandas(_cut(length), _SEGMENT).repartition("minimiser").sortWithinPartitions("minimiser")
+    shared = docs.sparkSession.sparkContext.broadcast(shared_minimisers(texts, length))
+    cut = texts.mapInPandas(_cut(length, shared), _SEGMENT).repartition("minimiser").sortWithinPartitions("minimiser")
     spans = stored(cut.mapInPandas(_repeated(length), "doc_id long, start long, stop long"), "repeats")
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
