@@ -20,18 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A JSON string literal; possessive quantifiers keep the scan linear.
-STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-
 # Bare NaN / Infinity / -Infinity tokens outside string literals: each match
 # consumes a run of string literals and other characters, then one token.
 _NON_FINITE_TOKEN = r'\G((?:"(?:[^"\\]++|\\.)*+"|-(?!Infinity)|[^"NI-])*+)(-?Infinity|NaN)'
 
-_JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
-
-# String literals and runs of characters other than brackets and quotes.
-_NOT_BRACKET = STRING_LITERAL + r'|[^\[\]{}"]++'
-
 NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
 
 
@@ -62,37 +54,16 @@ class Parsed:
         return F.col(self.non_finite)
 
 
-_COLLAPSE_PASSES = 8
-
+def _is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, in time linear in its length.
 
-def _single_container(brackets: Column) -> Column:
-    """True when a bracket sequence closes its first bracket only at its end.
-
-    With openers and closers unified, that holds exactly when the sequence
-    between the first and last bracket is balanced.  Deleting adjacent
-    ``{}`` pairs a few times empties any balanced sequence of ordinary depth
-    (and never empties an unbalanced one); deeper sequences fall back to a
-    left-to-right depth count.
+    The parser ignores what follows a value.  So the text is parsed once as the
+    only element of an array and once as an object's value: whatever closes one
+    wrapper early breaks the other.
     """
-    unified = F.translate(brackets, "[]", "{}")
-    inner = F.substring(unified, F.lit(2), F.length(unified) - 2)
-    collapsed = inner
-    for _ in range(_COLLAPSE_PASSES):
-        collapsed = F.regexp_replace(collapsed, r"\{\}", "")
-
-    def step(i: Column) -> Column:
-        return F.when(F.substring(inner, i, 1) == "{", 1).otherwise(-1)
-
-    depth_ok = F.aggregate(
-        F.sequence(F.lit(1), F.length(inner)),
-        F.struct(F.lit(0).alias("d"), F.lit(True).alias("ok")),
-        lambda acc, i: F.struct(
-            (acc["d"] + step(i)).alias("d"),
-            (acc["ok"] & ((acc["d"] + step(i)) >= 0)).alias("ok"),
-        ),
-        lambda acc: acc["ok"] & (acc["d"] == 0),
-    )
-    return F.when(collapsed == "", F.lit(True)).otherwise(depth_ok)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    return (F.size(F.try_variant_get(element, "$", "array<variant>")) == 1) & member.isNotNull()
 
 
 def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tuple[DataFrame, Parsed]:
@@ -102,9 +73,7 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
     expression (a parse, a regular-expression pass) is evaluated once per row.
     """
     t = F.col(text)
-    d, rw, cand, nf, brk, first, valid = (
-        f"{prefix}_{n}" for n in ("direct", "rw", "cand", "nfraw", "brk", "first", "valid")
-    )
+    d, rw, cand, nf, first, valid = (f"{prefix}_{n}" for n in ("direct", "rw", "cand", "nfraw", "first", "valid"))
     out = df.withColumn(d, F.try_parse_json(t))
     out = out.withColumns(
         {
@@ -120,20 +89,8 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
     ).drop(d)
     # The text that was parsed: the line, or its rewrite when it held NaN or Infinity.
     used = F.when(F.col(nf), F.col(rw)).otherwise(t)
-    # Containers: the brackets outside string literals (unterminated quotes
-    # kept), and the last non-blank character must close.  Scalars: with
-    # string literals masked, exactly one token.
-    out = out.withColumn(brk, F.when(F.col(cand).isNotNull(), F.regexp_replace(used, _NOT_BRACKET, "")))
-    container_ok = (
-        (F.length(F.col(brk)) >= 2)
-        & used.rlike(r"[\]}][ \t\n\r]*$")
-        & ~F.col(brk).contains('"')
-        & _single_container(F.col(brk))
-    )
-    masked_scalar = F.regexp_replace(F.regexp_replace(used, STRING_LITERAL, "@"), _JSON_WS_EDGES, "")
-    scalar_ok = masked_scalar.rlike(r"^(@|[^ \t\n\r\[\]{}:,@]+)$")
-    whole = F.when(F.col(first).isin("{", "["), container_ok).otherwise(scalar_ok)
-    out = out.withColumn(valid, F.col(cand).isNotNull() & F.coalesce(whole, F.lit(False))).drop(brk, rw)
+    whole = F.coalesce(_is_one_value(used), F.lit(False))
+    out = out.withColumn(valid, F.col(cand).isNotNull() & whole).drop(rw)
     fc = F.col(first)
     names = Parsed(prefix, f"{prefix}_kind", f"{prefix}_nf")
     out = out.withColumns(
@@ -325,7 +282,7 @@ def integral_decimal(sub: str | Loc, kind: str, allow_string: bool = True, text:
     sv = _string_value(loc, text)
     number = (
         f"CASE WHEN {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) "
-        f"WHEN NOT isnan({d}) AND abs({d}) < 9.0E18 AND {d} = floor({d}) THEN CAST({d} AS DECIMAL(38,0)) END"
+        f"WHEN NOT isnan({d}) AND abs({d}) < 1.0E37 AND {d} = floor({d}) THEN CAST({d} AS DECIMAL(38,0)) END"
     )
     from_string = f"WHEN {kind} = 'string' AND {sv} RLIKE {_INT_STRING} THEN try_cast(trim({sv}) AS DECIMAL(38,0)) " if allow_string else ""
     return f"CASE WHEN {kind} = 'number' THEN {number} {from_string}END"
@@ -340,7 +297,7 @@ def truncated_decimal(sub: str | Loc, kind: str, text: str | None = None) -> str
     sv = _string_value(loc, text)
     from_number = (
         f"CASE WHEN {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) "
-        f"WHEN NOT isnan({d}) AND abs({d}) < 9.0E18 THEN CAST(CASE WHEN {d} >= 0 THEN floor({d}) ELSE ceil({d}) END AS DECIMAL(38,0)) END"
+        f"WHEN NOT isnan({d}) AND abs({d}) < 1.0E37 THEN CAST(CASE WHEN {d} >= 0 THEN floor({d}) ELSE ceil({d}) END AS DECIMAL(38,0)) END"
     )
     return (
         f"CASE WHEN {kind} = 'number' THEN {from_number} "

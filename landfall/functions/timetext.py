@@ -21,10 +21,10 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 DATETIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + WHITESPACE_CLASS + r"+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + WHITESPACE_CLASS + r"+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 )
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _part(text: Column, pattern: str, group: int) -> Column:

@@ -143,7 +143,7 @@ def run_split(
     return SplitRun(telemetry, implements, rejects, outbox)
 
 
-def split_report(spark: SparkSession, run: SplitRun) -> DataFrame:
+def split_report(spark: SparkSession, run: SplitRun, telemetry_topic: str = TELEMETRY_TOPIC) -> DataFrame:
     """Per branch: format, codec, records written, non-empty files and events published."""
     parts = []
     for branch, fmt, codec, path, scanned in (
@@ -158,7 +158,7 @@ def split_report(spark: SparkSession, run: SplitRun) -> DataFrame:
         )
     report = parts[0].unionByName(parts[1])
     events = messages.read_outbox(spark, run.outbox).select(
-        F.when(F.col("topic") == TELEMETRY_TOPIC, "telemetry").otherwise("implement").alias("branch")
+        F.when(F.col("topic") == telemetry_topic, "telemetry").otherwise("implement").alias("branch")
     ).groupBy("branch").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
     branches = spark.createDataFrame([("telemetry", "avro", "snappy"), ("implement", "parquet", "NONE")], "branch string, format string, codec string")
     return (

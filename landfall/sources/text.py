@@ -36,9 +36,7 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     file's lines into one task: each split counts its own lines, a per-split
     table turns the counts into offsets, and each line adds its position
     within its split.  A file of any size keeps its parallelism.  The offsets
-    table has one row per input split (its size is bounded by the scan's task
-    count, like Spark's driver's own split list), so it is broadcast and the lines
-    are never shuffled.
+    table has one row per input split; Spark broadcasts it while it is small.
     """
     raw = (
         spark.read.text(paths)
@@ -62,7 +60,7 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             )
         ).alias("before"),
     )
-    return raw.join(F.broadcast(offsets), ["file_name", "block_start"]).select(
+    return raw.join(offsets, ["file_name", "block_start"]).select(
         "file_name",
         (F.coalesce(F.col("before"), F.lit(0)) + F.col("row_id") - F.col("first_row") + 1).cast("int").alias("line_no"),
         "value",

@@ -54,8 +54,9 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int |
     """A stream of the lines of files landing under ``landing`` (a folder or glob),
     oldest file first: ``file_name, value``.  Micro-batches take at most
     ``max_files_per_trigger`` files, so a large backlog is consumed in bounded
-    steps, each committed before the next."""
-    reader = spark.readStream.format("text")
+    steps, each committed before the next.  A file counts as new however old its
+    modification time is, so backfilled files are never passed over."""
+    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), "value")

@@ -1,4 +1,5 @@
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,13 @@ def test_member_kinds(spark, text, kind):
     out, parsed = J.with_parsed(df)
     out = out.withColumn("s", F.expr(J.member(parsed.value, "x")))
     assert out.select(F.expr(J.kind_of("s", parsed.non_finite))).first()[0] == kind
+
+
+def test_deep_long_line_is_parsed_in_linear_time(spark):
+    session.prepare(spark)
+    # Made-up line: 14 levels deep and about 300 KB long.
+    line = "[" * 13 + ",".join(["[1]"] * 75_000) + "]" * 13
+    out, parsed = J.with_parsed(spark.createDataFrame([(line,), (line + "]",)], "value string"))
+    started = time.monotonic()
+    assert [r[0] for r in out.select(parsed.k).collect()] == ["array", None]
+    assert time.monotonic() - started < 30

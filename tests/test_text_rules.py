@@ -108,3 +108,8 @@ def test_time_formats_in_utc(spark):
         ("20240502T101112", "2024-05-02 10:11:12", "2024-05-02T10:11:12.123456+00:00"),
         ("20240502T101112", "2024-05-02 10:11:12", "2024-05-02T10:11:12+00:00"),
     ]
+
+
+def test_nothing_may_follow_a_date_or_time(spark):
+    rows = spark.createDataFrame([("2024-03-05 07:04:09\n", "2024-03-05\n", "07:04:09\n")], "a string, b string, c string")
+    assert rows.select(timetext.epoch_millis(F.col("a")), F.col("b").rlike(timetext.DATE_PATTERN), F.col("c").rlike(timetext.TIME_PATTERN)).first() == (None, False, False)
