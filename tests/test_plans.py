@@ -43,11 +43,15 @@ def test_scans_read_only_needed_columns(spark, tables):
 
 
 def test_selected_rows_are_not_filtered_in_the_scan(spark, tables):
-    """Row selection must not push the parse into a filter below the projections."""
+    """Row selection must not push the parse into a filter below the projections.
+
+    The plan parses the line, its rewrite without non-finite numbers, and the
+    two wrappings that show it holds one value; a pushed filter would repeat them.
+    """
     session.prepare(spark)
     lines = spark.read.parquet(f"{tables}/fan_lines.parquet").select("line_id", "value")
     plan = _plan(fan_ops.kept(fan_ops.typed_lines(lines)))
-    assert plan.count("try_parse_json") + plan.count("parseJson") <= 2
+    assert plan.count("try_parse_json") + plan.count("parseJson") <= 4
 
 
 def test_small_scans_are_spread_and_large_ones_left_alone(spark, tables):
