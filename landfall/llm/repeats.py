@@ -2,10 +2,12 @@
 
 Strings of a fixed length are dealt out by their minimiser, the smallest hash
 among their parts, so equal strings meet wherever they stand.  Neighbouring
-strings mostly share their minimiser and travel as one segment.  A first pass
-counts minimisers alone, and segments whose minimiser only one document has stay
-where they are.  Segments with one minimiser are joined and their suffixes sorted; equal strings then lie next
-to each other, and each keeps the smallest document that holds it.
+strings mostly share their minimiser and travel as one segment.  Two passes keep
+most segments from travelling.  Whole copies of a text go by their digest, so only
+the smallest document of each text is looked into; and minimisers are counted
+alone, so segments whose minimiser only one document has stay where they are.
+Segments with one minimiser are joined and their suffixes sorted; equal strings
+then lie next to each other, and each keeps the smallest document that holds it.
 
 Suffixes are sorted by linear grouping.  Suffixes with the same Lyndon prefix
 form a group, and the groups are in the order of these prefixes.  Within a
@@ -37,7 +39,8 @@ MARK_BITS = 27
 # Each of these parts of the bits is made on its own.
 BUCKET_BITS = 12
 
-_SEGMENT = "minimiser long, doc_id long, start long, segment binary"
+_SEGMENT = "minimiser long, doc_id long, digest long, start long, segment binary"
+_SPAN = "doc_id long, digest long, start long, stop long"
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -96,20 +99,18 @@ def first_documents(owners: dict[bytes, int], length: int = LENGTH) -> dict[byte
     ``owners`` has the smallest document of each distinct segment.
     """
     found = {segment: np.full(len(segment) - length + 1, owner) for segment, owner in owners.items()}
-    if len(owners) == 1:
-        return found
     text = b"".join(owners)
-    home = [(segment, i) for segment in owners for i in range(len(segment))]
+    # Where each string stands; None where a segment ends within the length.
+    home = [(segment, i) if i <= len(segment) - length else None for segment in owners for i in range(len(segment))]
     run, previous = [], None
     for at in suffix_array(text):
-        segment, i = home[at]
-        if i > len(segment) - length:
+        if home[at] is None:
             continue
         string = text[at : at + length]
         if string != previous:
             _share(found, run)
             run, previous = [], string
-        run.append((segment, i))
+        run.append(home[at])
     _share(found, run)
     return found
 
@@ -177,10 +178,11 @@ def _cut(length: int, shared):
         for batch in batches:
             for at in range(0, len(batch), 100):
                 rows = []
-                for doc_id, text in zip(batch["doc_id"].iloc[at : at + 100], batch["text"].iloc[at : at + 100], strict=True):
+                part = batch.iloc[at : at + 100]
+                for doc_id, digest, text in zip(part["doc_id"], part["digest"], part["text"], strict=True):
                     data = text.encode()
-                    rows += [(m, doc_id, s, data[s : e + length - 1]) for m, s, e in travelling(data)]
-                yield pd.DataFrame(rows, columns=["minimiser", "doc_id", "start", "segment"])
+                    rows += [(m, doc_id, digest, s, data[s : e + length - 1]) for m, s, e in travelling(data)]
+                yield pd.DataFrame(rows, columns=["minimiser", "doc_id", "digest", "start", "segment"])
 
     return cut
 
@@ -189,31 +191,43 @@ def _repeated(length: int):
     """Spans of strings that a smaller document holds, from segments sorted by minimiser."""
 
     def spans(group: list[tuple]) -> Iterator[tuple]:
-        if len({doc for doc, _, _ in group}) > 1:
-            owners: dict[bytes, int] = {}
-            for doc, _, segment in group:
-                owners[segment] = min(doc, owners.get(segment, doc))
-            first = first_documents(owners, length)
-            for doc, start, segment in group:
+        if len({doc for doc, *_ in group}) < 2:
+            return
+        owners: dict[bytes, int] = {}
+        for doc, _, _, segment in group:
+            owners[segment] = min(doc, owners.get(segment, doc))
+        first = first_documents(owners, length) if len(owners) > 1 else {}
+        for doc, digest, start, segment in group:
+            if owners[segment] < doc:
+                # A smaller document has the whole segment.
+                yield doc, digest, start, start + len(segment)
+            elif first and first[segment].min() < doc:
                 edge = np.diff(np.concatenate([[0], first[segment] < doc, [0]]).astype(np.int8))
                 for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True):
-                    yield doc, start + int(a), start + int(b) + length - 1
+                    yield doc, digest, start + int(a), start + int(b) + length - 1
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, group = None, []
         for batch in batches:
             out = []
-            for minimiser, *row in zip(batch["minimiser"], batch["doc_id"], batch["start"], batch["segment"], strict=True):
+            for minimiser, *row in zip(batch["minimiser"], batch["doc_id"], batch["digest"], batch["start"], batch["segment"], strict=True):
                 if minimiser != current:
                     out += spans(group)
                     current, group = minimiser, []
                 group.append(tuple(row))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "stop"])
-        yield pd.DataFrame(list(spans(group)), columns=["doc_id", "start", "stop"])
+            yield pd.DataFrame(out, columns=["doc_id", "digest", "start", "stop"])
+        yield pd.DataFrame(list(spans(group)), columns=["doc_id", "digest", "start", "stop"])
 
     return find
 
 
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id, digest, stop`` of texts that a smaller document holds as a whole; ``stop`` is their length."""
+    light = stored(texts.select("doc_id", "digest", F.sha2("text", 256).alias("sha256"), F.octet_length("text").cast("long").alias("stop")), "digests")
+    first = light.groupBy("sha256").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return stored(light.join(first, "sha256").where("doc_id > first").select("doc_id", "digest", "stop").distinct(), "whole-copies")
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row; ``kept`` is what is left of the text's UTF-8 bytes.
 
@@ -221,14 +235,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     document with a smaller id.  Strings are looked up in the texts as they
     came.  A null text counts as empty, and texts shorter than ``length`` stay
     whole.  Rows that share an id count as one document where strings are
-    compared, and lose the same places.
+    compared.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(shared_minimisers(texts, length))
-    cut = texts.mapInPandas(_cut(length, shared), _SEGMENT).repartition("minimiser").sortWithinPartitions("minimiser")
-    spans = stored(cut.mapInPandas(_repeated(length), "doc_id long, start long, stop long"), "repeats")
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    # Rows are told apart by id and text, as ids may repeat.
+    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
+    copies = whole_copies(texts)
+    firsts = texts.join(copies, ["doc_id", "digest"], "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(shared_minimisers(firsts, length))
+    cut = firsts.mapInPandas(_cut(length, shared), _SEGMENT).repartition("minimiser").sortWithinPartitions("minimiser")
+    spans = stored(cut.mapInPandas(_repeated(length), _SPAN), "repeats")
+    spans = spans.union(copies.where(F.col("stop") >= length).select("doc_id", "digest", F.lit(0).cast("long"), "stop"))
+    spans = spans.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def remove(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -244,7 +262,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows.append((len(data), len(data) - len(kept), runs, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", remove("text", "spans").alias("left")).select("doc_id", "left.*")
+    return texts.join(spans, ["doc_id", "digest"], "left").select("doc_id", remove("text", "spans").alias("left")).select("doc_id", "left.*")
 
 
 def repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
