@@ -39,10 +39,10 @@ class Conversion:
     rejects: str
 
 
-def scan_csv(spark: SparkSession, path: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, carry: tuple[str, ...] = (), layout: csv.Layout = csv.Layout()) -> DataFrame:
     """The earthquake CSV with every cell a string; ``carry`` names extra columns
     (such as a row number) read along with the declared ones."""
-    df = csv.read_strings(spark, path, [*carry, *QUAKE_COLUMNS])
+    df = csv.read_strings(spark, path, [*carry, *QUAKE_COLUMNS], layout)
     if "row_no" in carry:
         df = df.withColumn("row_no", F.col("row_no").cast("bigint"))
     return df
@@ -65,14 +65,9 @@ def _split_write(typed: DataFrame, write_kept, rejects_path: str, target: str, o
         rejected = rows_where(typed, F.col("failed_column").isNotNull(), [*carried, "failed_column"]).select(
             *carried, F.lit(target).alias("target"), F.col("failed_column").alias("column")
         )
-        # Both outputs read the same cached rows and are independent jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = [
-                pool.submit(write_kept, rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS)),
-                pool.submit(rejected.write.mode("errorifexists").parquet, rejects_path),
-            ]
-            for job in jobs:
-                job.result()
+        # The first write fills the cache, so that no row is typed twice.
+        write_kept(rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS))
+        rejected.write.mode("errorifexists").parquet(rejects_path)
     finally:
         typed.unpersist()
 
@@ -85,10 +80,11 @@ def csv_to_avro(
     tz: str = "UTC",
     on_invalid: str = "reject",
     carry: tuple[str, ...] = (),
+    layout: csv.Layout = csv.Layout(),
 ) -> Conversion:
     """Convert an earthquake CSV to typed Avro named ``<folder>/<input>.<codec>.avro``."""
     output = files.output_name(csv_path, folder, codec, "avro")
-    typed = quake_ops.typed_for_avro(scan_csv(spark, csv_path, carry), tz)
+    typed = quake_ops.typed_for_avro(scan_csv(spark, csv_path, carry, layout), tz)
     rejects = output + ".rejects"
     _split_write(typed, lambda df: files.write_avro(df, output, EARTHQUAKE_AVRO, codec), rejects, "avro", on_invalid)
     return Conversion(output, rejects)
@@ -102,10 +98,11 @@ def csv_to_parquet(
     on_invalid: str = "reject",
     rounding: str = "exact",
     carry: tuple[str, ...] = (),
+    layout: csv.Layout = csv.Layout(),
 ) -> Conversion:
     """Convert an earthquake CSV to nullable typed Parquet named ``<folder>/<input>.<codec>.parquet``."""
     output = files.output_name(csv_path, folder, codec, "parquet")
-    typed = quake_ops.typed_for_parquet(scan_csv(spark, csv_path, carry), rounding)
+    typed = quake_ops.typed_for_parquet(scan_csv(spark, csv_path, carry, layout), rounding)
     rejects = output + ".rejects"
     _split_write(typed, lambda df: files.write_parquet(df, output, codec), rejects, "parquet", on_invalid)
     return Conversion(output, rejects)
@@ -120,9 +117,9 @@ AVRO_CODECS = ("null", "deflate", "snappy")
 PARQUET_CODECS = ("NONE", "SNAPPY", "GZIP", "LZ4")
 
 
-def _convert_all_codecs(spark: SparkSession, pct: int, path: str, fmt: str, folder: str, tz: str) -> list[tuple]:
+def _convert_all_codecs(spark: SparkSession, pct: int, path: str, fmt: str, folder: str, tz: str, layout: csv.Layout) -> list[tuple]:
     """Type one input for one format once, then write it under each codec."""
-    scanned = scan_csv(spark, path)
+    scanned = scan_csv(spark, path, layout=layout)
     typed = quake_ops.typed_for_avro(scanned, tz) if fmt == "avro" else quake_ops.typed_for_parquet(scanned, "half_even")
     kept = rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     out_rows = []
@@ -141,7 +138,7 @@ def _convert_all_codecs(spark: SparkSession, pct: int, path: str, fmt: str, fold
 
 
 def codec_matrix(
-    spark: SparkSession, inputs: dict[int, str], folder: str, tz: str = "UTC", concurrent_jobs: int = 4
+    spark: SparkSession, inputs: dict[int, str], folder: str, tz: str = "UTC", concurrent_jobs: int = 4, layout: csv.Layout = csv.Layout()
 ) -> DataFrame:
     """Convert each input CSV to Avro under three codecs and Parquet under four.
 
@@ -156,7 +153,7 @@ def codec_matrix(
     session.prepare(spark)
     units = [(pct, path, fmt) for pct, path in inputs.items() for fmt in ("avro", "parquet")]
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        done = [pool.submit(_convert_all_codecs, spark, pct, path, fmt, folder, tz) for pct, path, fmt in units]
+        done = [pool.submit(_convert_all_codecs, spark, pct, path, fmt, folder, tz, layout) for pct, path, fmt in units]
         planned = [row for job in done for row in job.result()]
     outputs = spark.createDataFrame(
         planned, "sample_pct int, format string, codec string, rows bigint, input_file string, path string"

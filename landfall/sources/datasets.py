@@ -9,6 +9,7 @@ cluster like any scan and reads a few kilobytes per file.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,8 @@ def _arrow_fs(uri: str):
         uri = "file://" + uri[len("file:"):]
     if uri.startswith("s3a://") or uri.startswith("s3n://"):
         uri = "s3://" + uri.split("://", 1)[1]
-    return fs.FileSystem.from_uri(uri)
+    # Listed paths are plain text; a URI has spaces and the like escaped.
+    return fs.FileSystem.from_uri(quote(uri, safe=":/"))
 
 
 def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
@@ -107,8 +109,7 @@ def _avro_codecs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codecs = []
         for uri in batch["file_path"]:
             filesystem, p = _arrow_fs(uri)
-            with filesystem.open_input_stream(p) as f:
-                head = f.read(1 << 16)
+            head = _avro_header(filesystem, p)
             codecs.append(avro_header_meta(head).get("avro.codec", "null"))
         yield pd.DataFrame({"file_path": batch["file_path"], "codec": codecs})
 
@@ -186,8 +187,7 @@ def _avro_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = {"file_path": [], "position": [], "name": [], "spark_type": [], "nullable": []}
         for uri in batch["file_path"]:
             filesystem, p = _arrow_fs(uri)
-            with filesystem.open_input_stream(p) as f:
-                head = f.read(1 << 16)
+            head = _avro_header(filesystem, p)
             schema = json.loads(avro_header_meta(head)["avro.schema"])
             for i, field in enumerate(schema["fields"]):
                 spark_type, nullable = _avro_spark_type(field["type"])
@@ -204,8 +204,8 @@ def avro_stored_fields(spark: SparkSession, path: str) -> DataFrame:
     return fields.select("position", "name", "spark_type", "nullable").distinct()
 
 
-def _avro_header_length(filesystem, p: str) -> int:
-    """Bytes of an Avro container file's header: magic, metadata map and sync marker."""
+def _avro_header(filesystem, p: str) -> bytes:
+    """An Avro container file's header, of any length: magic, metadata map and sync marker."""
     size = 1 << 16
     while True:
         with filesystem.open_input_stream(p) as f:
@@ -226,7 +226,7 @@ def _avro_header_length(filesystem, p: str) -> int:
                     pos += vlen
             end = pos + 16
             if end <= len(head):
-                return end
+                return head[:end]
         except IndexError:
             pass
         if len(head) < size:
@@ -244,7 +244,7 @@ def _records_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if uri.endswith(".parquet"):
                 nonempty.append(pq.read_metadata(p, filesystem=filesystem).num_rows > 0)
             else:
-                nonempty.append(int(size) > _avro_header_length(filesystem, p))
+                nonempty.append(int(size) > len(_avro_header(filesystem, p)))
         yield pd.DataFrame({"file_path": batch["file_path"], "file_bytes": batch["file_bytes"], "nonempty": nonempty})
 
 

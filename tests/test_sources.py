@@ -32,15 +32,25 @@ def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark):
     rows = [("1", 'x "y", z', "  padded  ", "Ñuble, Región", "", None), ("2", "plain", "NA", "", None, "-33.4565")]
     cols = ["row_no", "UTC_Date", "Profundity", "Location", "Latitude", "Longitude"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    path = csv.write_strings(df, f"{folder}/cells.csv")
-    back = {r.row_no: tuple(r) for r in csv.read_strings(spark, path, cols).collect()}
+    layout = csv.Layout(absent="<absent>")
+    path = csv.write_strings(df, f"{folder}/cells.csv", layout)
+    back = {r.row_no: tuple(r) for r in csv.read_strings(spark, path, cols, layout).collect()}
     assert back == {r[0]: r for r in rows}
-    verbatim = {r.row_no: tuple(r) for r in csv.verbatim(csv.read_strings(spark, path, cols), cols[1:]).collect()}
+    verbatim = {r.row_no: tuple(r) for r in csv.verbatim(csv.read_strings(spark, path, cols, layout), cols[1:]).collect()}
     assert verbatim["2"] == ("2", "plain", "NA", "", "", "-33.4565")
-    tokens = {r.row_no: tuple(r) for r in csv.missing_as_null(csv.read_strings(spark, path, cols), cols[1:]).collect()}
+    tokens = {r.row_no: tuple(r) for r in csv.missing_as_null(csv.read_strings(spark, path, cols, layout), cols[1:]).collect()}
     assert tokens["2"] == ("2", "plain", None, None, None, "-33.4565")
 
 
+def test_csv_cells_are_found_by_header_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "with space.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        # Made-up rows: an extra column, another order, a quoted line break, unquoted empty cells, a short row.
+        out.write('b,extra,a\n1,x,"two\nlines"\n,,\n"",x,3\n4,x\n')
+    rows = csv.read_strings(spark, path, ["a", "b"], csv.Layout(multiline=True)).collect()
+    assert [tuple(r) for r in rows] == [("two\nlines", "1"), ("", ""), ("3", ""), (None, "4")]
+
+
 def test_stream_console_preview_drains_and_stops(spark):
     from landfall.streaming import ingest
 
