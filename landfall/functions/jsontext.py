@@ -267,9 +267,13 @@ def as_double(sub: str | Loc, kind: str, text: str | None = None) -> Typed:
 
 
 def as_integer_literal(sub: str | Loc, kind: str, bounds: tuple[int, int] = INT32, text: str | None = None) -> Typed:
-    """A JSON integer literal (no fraction or exponent) within bounds; nothing else."""
-    t = _text(_loc(sub), text)
-    dec = f"CASE WHEN {kind} = 'number' AND {t} RLIKE {_INT_TEXT} THEN try_cast({t} AS DECIMAL(38,0)) END"
+    """A JSON integer literal (no fraction or exponent) within bounds; nothing else.
+
+    The stored type decides, as the text of 12.0 reads 12.
+    """
+    loc = _loc(sub)
+    t = _text(loc, text)
+    dec = f"CASE WHEN {kind} = 'number' AND {t} RLIKE {_INT_TEXT} AND schema_of_variant({loc.get('variant')}) = 'BIGINT' THEN try_cast({t} AS DECIMAL(38,0)) END"
     return Typed(bounded(dec, bounds), kind)
 
 

@@ -43,7 +43,7 @@ def parse(text):
 
 
 def wall(text):
-    m = DATETIME.match(text) if isinstance(text, str) else None
+    m = DATETIME.fullmatch(text) if isinstance(text, str) else None
     if not m:
         return None
     try:
@@ -58,7 +58,7 @@ def epoch_millis(text, tz=dt.timezone.utc):
 
 
 def calendar_date(text):
-    m = DATE.match(text) if isinstance(text, str) else None
+    m = DATE.fullmatch(text) if isinstance(text, str) else None
     if not m:
         return None
     try:
@@ -68,7 +68,7 @@ def calendar_date(text):
 
 
 def time_millis(text):
-    m = TIME.match(text) if isinstance(text, str) else None
+    m = TIME.fullmatch(text) if isinstance(text, str) else None
     if not m:
         return None
     h, mi, s = map(int, m.groups())
@@ -76,7 +76,7 @@ def time_millis(text):
 
 
 def decimal3(text, precision, exact=False):
-    if not isinstance(text, str) or not DECIMAL.match(text):
+    if not isinstance(text, str) or not DECIMAL.fullmatch(text):
         return None
     d = Decimal(text.strip(WS))
     r = d.quantize(Decimal("0.001"), rounding=ROUND_HALF_EVEN)
@@ -111,7 +111,7 @@ def integral(v, bounds=INT32, allow_string=True):
         if math.isfinite(v) and v.is_integer() and abs(v) < 1e30:
             return in_range(int(v), bounds)
         return BAD
-    if allow_string and isinstance(v, str) and INT_TEXT.match(v):
+    if allow_string and isinstance(v, str) and INT_TEXT.fullmatch(v):
         return in_range(int(v), bounds)
     return BAD
 
@@ -125,7 +125,7 @@ def truncated(v):
         if math.isfinite(v) and abs(v) < 1e30:
             return in_range(int(v), INT32)
         return BAD
-    if isinstance(v, str) and INT_TEXT.match(v):
+    if isinstance(v, str) and INT_TEXT.fullmatch(v):
         return in_range(int(v), INT32)
     return BAD
 
@@ -135,7 +135,7 @@ def floatlike(v, allow_bool=False):
         return float(v) if allow_bool else BAD
     if is_number(v):
         return float(v)
-    if isinstance(v, str) and FLOAT_TEXT.match(v):
+    if isinstance(v, str) and FLOAT_TEXT.fullmatch(v):
         return float(v)
     return BAD
 

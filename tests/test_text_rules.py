@@ -113,3 +113,27 @@ def test_time_formats_in_utc(spark):
 def test_nothing_may_follow_a_date_or_time(spark):
     rows = spark.createDataFrame([("2024-03-05 07:04:09\n", "2024-03-05\n", "07:04:09\n")], "a string, b string, c string")
     assert rows.select(timetext.epoch_millis(F.col("a")), F.col("b").rlike(timetext.DATE_PATTERN), F.col("c").rlike(timetext.TIME_PATTERN)).first() == (None, False, False)
+
+
+def test_decimals_of_any_length(spark):
+    cases = [
+        ("0.0005" + "0" * 32 + "1", "0.001", False),
+        ("0.0005" + "0" * 40, "0.000", False),
+        ("-0.0015" + "0" * 40, "-0.002", False),
+        ("1.25" + "0" * 50, "1.250", True),
+        ("1e-40", "0.000", False),
+        ("5.000000001e-4", "0.001", False),
+        ("-1234.5e-2", "-12.345", True),
+        ("0.00123e4", "12.300", True),
+        ("000012.5E0", "12.500", True),
+        ("+.5e1", "5.000", True),
+        ("0e999999999999", "0.000", True),
+        ("1e999999999999", None, None),
+        ("1e-999999999999", "0.000", False),
+        ("12e2", None, True),
+        ("99.9995", None, False),
+        ("1.5\\n\\x00", None, None),
+    ]
+    texts = spark.createDataFrame([(c[0],) for c in cases], "t string")
+    found = texts.select("t", decimals.round_half_even(F.col("t"), 5, 3), decimals.is_exact(F.col("t"))).collect()
+    assert [tuple(r) for r in found] == [(t, value and Decimal(value), exact) for t, value, exact in cases]
