@@ -9,7 +9,6 @@ line twice.  Kept plus rejected lines equal the input lines.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,14 +68,9 @@ def run_etl(
         )
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Both outputs read the same cached rows and are independent jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = [
-                pool.submit(files.write_avro, fan_ops.kept(typed), output, FAN_ENGAGEMENT, codec, mode),
-                pool.submit(fan_ops.rejects(typed).write.mode(mode).parquet, rejects),
-            ]
-            for job in jobs:
-                job.result()
+        # The first write fills the cache, so that no line is parsed twice.
+        files.write_avro(fan_ops.kept(typed), output, FAN_ENGAGEMENT, codec, mode)
+        fan_ops.rejects(typed).write.mode(mode).parquet(rejects)
     finally:
         typed.unpersist()
     return FanRun(output, rejects)
@@ -168,17 +162,28 @@ def declared_schema(spark: SparkSession, tables: str, name: str) -> Schema:
     return schema_from_rows(name, [(r.field_path, r.field_type, r.logical_type, r.required) for r in rows])
 
 
-def conformed_rows(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
-    """Fan lines that get an epoch time, conformed to the schema declared in
-    ``schema_fields``; violations leave with reason ``schema``."""
-    session.prepare(spark)
-    schema = declared_schema(spark, tables, "fan_engagement")
-    df, parsed = J.with_parsed(fan_lines(spark, tables).select("line_id", "value"))
+def conformed(lines: DataFrame, schema: Schema, rejects: str, tz: str = "UTC") -> DataFrame:
+    """Fan lines that get an epoch time, conformed to ``schema``.
+
+    Lines that violate it are written to the folder ``rejects`` with their text,
+    the first field at fault and the reason ``schema``.
+    """
+    session.prepare(lines.sparkSession)
+    df, parsed = J.with_parsed(lines.select("line_id", "value"))
     df = fan_ops.with_millis(df, parsed, tz)
     derived = {f.name: F.timestamp_millis(F.col("_millis")) for f in schema.fields if f.logical == "timestamp-millis"}
-    df, conformed = conform(df, parsed, schema, derived)
-    df = df.select("line_id", "_millis", conformed.first_bad, *conformed.select_fields())
-    return rows_where(df, F.col("_millis").isNotNull() & F.col(conformed.first_bad).isNull(), ["line_id", *schema.names()])
+    df, typed = conform(df, parsed, schema, derived)
+    timed, bad = F.col("_millis").isNotNull(), F.col(typed.first_bad)
+    violations = rows_where(df, timed & bad.isNotNull(), ["line_id", "value", typed.first_bad])
+    violations.select("line_id", "value", bad.alias("field"), F.lit("schema").alias("reason")).write.parquet(rejects)
+    df = df.select("line_id", "_millis", typed.first_bad, *typed.select_fields())
+    return rows_where(df, timed & bad.isNull(), ["line_id", *schema.names()])
+
+
+def conformed_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Fan lines conformed to the schema declared in ``schema_fields``; violations go to a side table."""
+    schema = declared_schema(spark, tables, "fan_engagement")
+    return conformed(fan_lines(spark, tables), schema, session.fresh_dir(spark, "fan_violations"))
 
 
 def avro_schema_report(spark: SparkSession, tables: str) -> DataFrame:

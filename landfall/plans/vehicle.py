@@ -42,6 +42,7 @@ class SplitRun:
     implements: str
     rejects: str
     outbox: str | None
+    topics: tuple[str, str] = (TELEMETRY_TOPIC, IMPLEMENT_TOPIC)
 
 
 def vehicle_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,7 +114,7 @@ def run_split(
     (uncompressed Parquet) and rejects; then announce each written file.
 
     ``on_invalid="fail"`` fails the job on the first line that is not a JSON
-    object instead of setting it aside.
+    object or doesn't fit a branch's schema, instead of setting it aside.
     """
     if on_invalid not in ("reject", "fail"):
         raise ValueError("on_invalid must be 'reject' or 'fail'")
@@ -123,15 +124,19 @@ def run_split(
     rejects = f"{root.rstrip('/')}/rejects/vehicle_{run_time.strftime('%Y%m%dT%H%M%S')}"
     typed = vops.typed_lines(lines)
     if on_invalid == "fail":
-        typed = typed.withColumn(
-            "is_object", F.col("is_object") | F.raise_error(F.lit("vehicle line is not a JSON object")).cast("boolean")
+        problem = (
+            F.when(~F.col("is_object"), "vehicle line is not a JSON object")
+            .when(F.col("telemetry_fail").isNotNull(), F.concat(F.lit("vehicle telemetry does not fit its schema: "), F.col("telemetry_fail").cast("string")))
+            .when(F.col("implement_fail").isNotNull(), F.concat(F.lit("vehicle implement does not fit its schema: "), F.col("implement_fail").cast("string")))
         )
+        typed = typed.withColumn("is_object", F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.col("is_object")))
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # The three outputs read the same cached rows and are independent jobs.
-        with ThreadPoolExecutor(max_workers=3) as pool:
+        # The first write fills the cache, so that no line is parsed twice; the
+        # other two read the cached rows and are independent jobs.
+        files.write_avro(telemetry_records(typed), telemetry, VEHICLE_TELEMETRY, "snappy")
+        with ThreadPoolExecutor(max_workers=2) as pool:
             jobs = [
-                pool.submit(files.write_avro, telemetry_records(typed), telemetry, VEHICLE_TELEMETRY, "snappy"),
                 pool.submit(files.write_parquet, implement_records(typed), implements, "NONE"),
                 pool.submit(reject_rows(typed).write.parquet, rejects),
             ]
@@ -140,10 +145,10 @@ def run_split(
     finally:
         typed.unpersist()
     announce(spark, telemetry, implements, run_time, outbox, kafka_options, topics)
-    return SplitRun(telemetry, implements, rejects, outbox)
+    return SplitRun(telemetry, implements, rejects, outbox, topics)
 
 
-def split_report(spark: SparkSession, run: SplitRun, telemetry_topic: str = TELEMETRY_TOPIC) -> DataFrame:
+def split_report(spark: SparkSession, run: SplitRun) -> DataFrame:
     """Per branch: format, codec, records written, non-empty files and events published."""
     parts = []
     for branch, fmt, codec, path, scanned in (
@@ -158,7 +163,7 @@ def split_report(spark: SparkSession, run: SplitRun, telemetry_topic: str = TELE
         )
     report = parts[0].unionByName(parts[1])
     events = messages.read_outbox(spark, run.outbox).select(
-        F.when(F.col("topic") == telemetry_topic, "telemetry").otherwise("implement").alias("branch")
+        F.when(F.col("topic") == run.topics[0], "telemetry").when(F.col("topic") == run.topics[1], "implement").alias("branch")
     ).groupBy("branch").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
     branches = spark.createDataFrame([("telemetry", "avro", "snappy"), ("implement", "parquet", "NONE")], "branch string, format string, codec string")
     return (
@@ -183,14 +188,17 @@ def _typed(spark: SparkSession, tables: str) -> DataFrame:
     return vops.typed_lines(vehicle_lines(spark, tables).select(*LINE_COLUMNS))
 
 
-def strict_parse_rows(spark: SparkSession, tables: str, rejects: bool = True) -> DataFrame:
+def strict_parse(lines: DataFrame, rejects: str | None = None) -> DataFrame:
     """Lines that parse as strict JSON: kind of the top value and its sorted keys.
 
-    With ``rejects`` off, the first line that does not parse fails the job.
+    The first line that does not parse fails the job, unless ``rejects`` names a
+    folder: malformed lines are then written there with their ``line_id``.
     """
-    session.prepare(spark)
-    df, parsed = J.with_parsed(vehicle_lines(spark, tables).select("line_id", "value"))
-    if not rejects:
+    session.prepare(lines.sparkSession)
+    df, parsed = J.with_parsed(lines.select("line_id", "value"))
+    if rejects:
+        rows_where(df, parsed.k.isNull(), ["line_id", "value"]).write.parquet(rejects)
+    else:
         df = df.withColumn(
             parsed.kind,
             F.coalesce(parsed.k, F.raise_error(F.concat(F.lit("malformed JSON line "), F.col("line_id").cast("string")))),
@@ -200,6 +208,11 @@ def strict_parse_rows(spark: SparkSession, tables: str, rejects: bool = True) ->
     return rows_where(out.withColumnRenamed(parsed.kind, "kind"), F.col("kind").isNotNull(), ["line_id", "kind", "top_keys"])
 
 
+def strict_parse_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The vehicle lines that parse; malformed ones go to a side table."""
+    return strict_parse(vehicle_lines(spark, tables), session.fresh_dir(spark, "vehicle_malformed"))
+
+
 def telemetry_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Telemetry projection of each JSON-object line that types, flattened."""
     typed = _typed(spark, tables)

@@ -131,3 +131,18 @@ def test_fail_mode_stops_on_first_bad_line(spark, tables):
     out = session.fresh_dir(spark, "fan_strict")
     with pytest.raises(Exception):
         fan.run_etl(spark, fan.fan_lines(spark, tables), f"{out}/fan.avro", on_invalid="fail")
+
+
+def test_schema_violations_are_set_aside(spark):
+    from landfall import session
+    from landfall.schemas.declared import FAN_ENGAGEMENT
+
+    # Made-up lines: seconds as an integer, as 12.0 and as text.
+    fields = {"FanID": "f", "RaceID": "r", "Timestamp": "2024-01-02 03:04:05", "ViewerLocationCountry": "CL", "DeviceType": "tv"}
+    fields |= {"PredictionClicked": True, "MerchandisingClicked": False}
+    lines = [(i, json.dumps(fields)[:-1] + f', "EngagementMetric_secondswatched": {s}}}') for i, s in enumerate(["12", "12.0", '"12"'])]
+    folder = session.fresh_dir(spark, "violations")
+    kept = fan.conformed(spark.createDataFrame(lines, "line_id long, value string"), FAN_ENGAGEMENT, folder).collect()
+    assert [r.line_id for r in kept] == [0]
+    aside = {(r.line_id, r.field, r.reason) for r in spark.read.parquet(folder).collect()}
+    assert aside == {(i, "EngagementMetric_secondswatched", "schema") for i in (1, 2)}

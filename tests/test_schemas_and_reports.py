@@ -72,8 +72,16 @@ def test_output_names_keep_extension_and_codec_case():
 
 
 def test_strict_parse_fails_on_malformed_line_by_default(spark, tables):
-    with pytest.raises(Exception):
-        vehicle.strict_parse_rows(spark, tables, rejects=False).collect()
+    with pytest.raises(Exception, match="malformed JSON line"):
+        vehicle.strict_parse(vehicle.vehicle_lines(spark, tables)).collect()
+
+
+def test_malformed_lines_are_set_aside(spark, tables):
+    lines = vehicle.vehicle_lines(spark, tables)
+    folder = session.fresh_dir(spark, "malformed")
+    kept = {r.line_id for r in vehicle.strict_parse(lines, folder).collect()}
+    aside = {r.line_id for r in spark.read.parquet(folder).collect()}
+    assert aside and not kept & aside and kept | aside == {r.line_id for r in lines.select("line_id").collect()}
 
 
 def test_console_preview_prints(spark, tables, capsys):

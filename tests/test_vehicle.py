@@ -155,5 +155,23 @@ def test_split_fail_mode(spark, tables):
     from landfall import session
 
     root = session.fresh_dir(spark, "split_strict")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="vehicle .* (not a JSON object|not fit its schema)"):
         vehicle.run_split(spark, vehicle.vehicle_lines(spark, tables), root, on_invalid="fail")
+
+
+def test_split_fails_on_a_schema_violation_too(spark):
+    from landfall import session
+
+    # A made-up line: valid JSON whose vehicle id is a number.
+    line = spark.createDataFrame([(1, "a", 1, '{"Vehicle_ID": 7}')], "line_id long, file_name string, line_no int, value string")
+    with pytest.raises(Exception, match="not fit its schema"):
+        vehicle.run_split(spark, line, session.fresh_dir(spark, "split_schema"), on_invalid="fail")
+
+
+def test_split_with_own_topics_in_a_folder_with_a_space(spark, tables):
+    from landfall import session
+
+    root = session.fresh_dir(spark, "split with space")
+    run = vehicle.run_split(spark, vehicle.vehicle_lines(spark, tables), root, outbox=f"{root}/outbox", topics=("t", "i"))
+    report = vehicle.split_report(spark, run).collect()
+    assert len(report) == 2 and all(r.events == r.files > 0 for r in report)
