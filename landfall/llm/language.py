@@ -8,6 +8,7 @@ exactly those two.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -33,8 +34,10 @@ UNDETERMINED = "und"
 DIMENSIONS = 4096
 # Most training documents per language; they are drawn at random.
 TRAINING_DOCUMENTS = 600
-# Most languages that are told apart: the most frequent ones.
-MOST_LANGUAGES = 64
+# Families whose machines one task fits together.
+MACHINES = 16
+# Training documents that are unpacked at once.
+UNPACKED = 8192
 # Texts are turned into trigram counts in groups of at most this many.
 GROUP = 128
 
@@ -59,19 +62,43 @@ def trigram_features(texts: list[str]) -> np.ndarray:
     return out
 
 
-def linear_svm(x: np.ndarray, positive: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> np.ndarray:
-    """Weights (bias last) of a support vector machine with squared hinge loss.
+class Sample:
+    """Training documents, of whose trigram features only those above zero are kept."""
+
+    def __init__(self, languages: list[str], slots: list[bytes], values: list[bytes]):
+        self.language = np.array(languages, object)
+        self.ends = np.cumsum([0, *(len(v) // 4 for v in values)])
+        self.slots = np.frombuffer(b"".join(slots), np.uint16)
+        self.values = np.frombuffer(b"".join(values), np.float32)
+
+    def unpacked(self, rows: np.ndarray) -> np.ndarray:
+        """Features of the rows, with a last column of ones for the bias."""
+        out = np.zeros((len(rows), DIMENSIONS + 1), np.float32)
+        for i, row in enumerate(rows):
+            part = slice(self.ends[row], self.ends[row + 1])
+            out[i, self.slots[part]] = self.values[part]
+        out[:, -1] = 1
+        return out
+
+
+def linear_svms(sample: Sample, rows: np.ndarray, positive: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> np.ndarray:
+    """Weights (bias last) of a support vector machine with squared hinge loss for each column of ``positive``.
 
     Both classes weigh the same.  Accelerated gradient descent with the step
     that the loss's curvature bound allows.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    ones = positive.sum(axis=0)
+    share = np.where(positive, 0.5 / np.maximum(1, ones), 0.5 / np.maximum(1, len(rows) - ones)).astype(np.float32)
+    parts = [slice(i, i + UNPACKED) for i in range(0, len(rows), UNPACKED)]
+    only = sample.unpacked(rows) if len(parts) == 1 else None
+    w = ahead = np.zeros((positive.shape[1], DIMENSIONS + 1), np.float32)
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        gradient = penalty * ahead - x.T @ (2 * share * y * slack)
+        gradient = penalty * ahead
+        for part in parts:
+            x = sample.unpacked(rows[part]) if only is None else only
+            slack = np.maximum(0, 1 - y[part] * (x @ ahead.T))
+            gradient = gradient - (2 * share[part] * y[part] * slack).T @ x
         new = ahead - gradient / 4
         ahead = new + step / (step + 3) * (new - w)
         w = new
@@ -122,41 +149,53 @@ def _confidence(margins: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model | None:
     """Fit the model on labelled rows; None if no row has both a text and a label.
 
-    Every labelled row counts towards the set of languages.  The machines are
-    fitted on at most about ``TRAINING_DOCUMENTS`` whole texts per language.
+    Every label is learned.  The machines are fitted in parallel tasks, on at
+    most about ``TRAINING_DOCUMENTS`` whole texts per language.
     """
-    small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    small_batches(spark)
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(v) for code, n in counts.items() for v in (code, TRAINING_DOCUMENTS / n)])
+    share = labelled.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count("*")).alias("share"))
     # Drawn row by row, so a text with very many copies can't fill the sample.
-    sample = labelled.where(F.rand(seed=1) < share[F.col("lang")]).mapInPandas(_sample_features, "lang string, x binary").toPandas()
-    sample = sample.sort_values(["lang", "x"])
-    for code in set(counts) - set(sample["lang"]):
-        counts.pop(code)
-    if not counts:
+    drawn = labelled.withColumn("draw", F.rand(seed=1)).join(F.broadcast(share), "lang").where("draw < share").select("lang", "text")
+    found = drawn.mapInPandas(_sample_features, "lang string, slots binary, found binary").toPandas().sort_values(["lang", "slots", "found"])
+    if not len(found):
         return None
-    x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(-1, DIMENSIONS)
-    language = sample["lang"].to_numpy(object)
+    sample = spark.sparkContext.broadcast(Sample(list(found["lang"]), list(found["slots"]), list(found["found"])))
     families: dict[str, list[str]] = {}
-    for code in sorted(counts):
+    for code in sorted(set(found["lang"])):
         families.setdefault(family_of(code), []).append(code)
-    family = np.array([family_of(code) for code in language], object)
-    pairs = {}
-    for codes in families.values():
-        for a, b in combinations(codes, 2):
-            rows = (language == a) | (language == b)
-            pairs[a, b] = linear_svm(x[rows], language[rows] == a)
-    return Model(families, np.stack([linear_svm(x, family == name) for name in families]), pairs)
-
-
-def _sample_features(batches):
+    names = list(families)
+    pairs = [pair for codes in families.values() for pair in combinations(codes, 2)]
+    groups = [names[i : i + MACHINES] for i in range(0, len(names), MACHINES)]
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        language = sample.value.language
+        family = np.array([family_of(code) for code in language], object)
+        for job in (int(i) for batch in batches for i in batch["id"]):
+            if job < len(groups):
+                rows = np.arange(len(language))
+                positive = np.stack([family == name for name in groups[job]], axis=1)
+            else:
+                a, b = pairs[job - len(groups)]
+                rows = np.flatnonzero((language == a) | (language == b))
+                positive = (language[rows] == a)[:, None]
+            yield pd.DataFrame({"job": [job], "weights": [linear_svms(sample.value, rows, positive).astype(np.float32).tobytes()]})
+
+    jobs = len(groups) + len(pairs)
+    fitted = spark.range(0, jobs, 1, jobs).mapInPandas(fit, "job int, weights binary").toPandas().sort_values("job")
+    weights = [np.frombuffer(w, np.float32).reshape(-1, DIMENSIONS + 1) for w in fitted["weights"]]
+    return Model(families, np.concatenate(weights[: len(groups)]), {pair: w[0] for pair, w in zip(pairs, weights[len(groups) :], strict=True)})
+
+
+def _sample_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), GROUP):
             part = batch.iloc[start : start + GROUP]
-            yield pd.DataFrame({"lang": part["lang"], "x": [row.tobytes() for row in trigram_features(list(part["text"]))]})
+            features = trigram_features(list(part["text"]))
+            slots = [np.flatnonzero(row).astype(np.uint16) for row in features]
+            found = [row[s].tobytes() for row, s in zip(features, slots, strict=True)]
+            yield pd.DataFrame({"lang": part["lang"], "slots": [s.tobytes() for s in slots], "found": found})
 
 
 def predict_language(model: Model | None, text: Column) -> Column:

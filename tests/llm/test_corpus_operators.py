@@ -123,6 +123,16 @@ def test_language_of_odd_texts(docs, none, texts):
     assert language.train(none) is None
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with words of its own.
+    rng = random.Random(4)
+    words = {f"x{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)] for i in range(70)}
+    rows = [(" ".join(rng.choices(own, k=12)), code) for code, own in words.items() for _ in range(4)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = docs.select("lang", language.predict_language(language.train(docs), F.col("text"))["lang"].alias("found")).collect()
+    assert all(r.lang == r.found for r in found)
+
+
 def test_language_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     known = spark.read.parquet(f"{folder}/documents.parquet").where("lang is not null").select("doc_id", "lang")
