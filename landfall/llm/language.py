@@ -201,15 +201,17 @@ def _sample_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def predict_language(model: Model | None, text: Column) -> Column:
     """A struct of ``lang`` and ``score`` for a text column.
 
-    Null texts and texts without any letter give ``und`` and a score of 0, as
-    does every text if there was nothing to learn from.
+    Null texts and texts without any letter give ``und`` and a score of 0.  If
+    there was nothing to learn from, the other texts give null and a score of 0.
     """
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         lang = np.full(len(texts), UNDETERMINED, object)
         score = np.zeros(len(texts))
-        rows = [i for i, t in enumerate(texts) if t is not None and model is not None and any(map(str.isalpha, t))]
+        rows = [i for i, t in enumerate(texts) if t is not None and any(map(str.isalpha, t))]
+        if model is None:
+            lang[rows], rows = None, []
         for start in range(0, len(rows), GROUP):
             part = rows[start : start + GROUP]
             lang[part], score[part] = model.predict([texts.iloc[i] for i in part])
@@ -228,11 +230,14 @@ def language_rows(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.where(~in_fold("doc_id", 5, 0)))
     return docs.select(
         "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), predict_language(model, F.col("text")).alias("found")
-    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+    ).select("doc_id", "held_out", F.coalesce("found.lang", F.lit(UNDETERMINED)).alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language; null values of ``lang`` are filled with it."""
+    """The rows of ``docs`` whose text has a letter; null values of ``lang`` are filled with the text's language.
+
+    They stay null if no row has a label to learn from.
+    """
     small_batches(docs.sparkSession)
-    found = docs.withColumn("_found", predict_language(train(docs), F.col("text"))).where(F.col("_found.lang") != UNDETERMINED)
+    found = docs.withColumn("_found", predict_language(train(docs), F.col("text"))).where(~F.col("_found.lang").eqNullSafe(UNDETERMINED))
     return found.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)

@@ -123,6 +123,12 @@ def test_language_of_odd_texts(docs, none, texts):
     assert language.train(none) is None
 
 
+def test_unlabelled_documents_stay(docs, texts):
+    found = language.in_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert {r.doc_id for r in found} == {i for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
+    assert all(r.lang is None for r in found)
+
+
 def test_every_labelled_language_is_learned(spark):
     # Made-up languages, each with words of its own.
     rng = random.Random(4)
