@@ -3,8 +3,8 @@
 Every source gets a target number of words.  Its documents are dealt into
 blocks by a hash of their ids; whole passes over a source take all its blocks,
 and the last, partial pass takes blocks in a random order until the target is
-met.  In the one block where the target falls, documents are chosen that fill
-what is left.
+met.  In the block where the target falls, documents are chosen that fill what is
+left; what they can't fill is passed on to the next blocks.
 
 A splitting tree then deals the blocks out to output shards.  At each node the
 blocks of all sources are divided between the two halves of the shards by a
@@ -91,18 +91,50 @@ def _shard_ranges(quotas: list[int], shards: int):
 
 
 def _fill(part: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one block whose sizes add up to about what is left, largest first."""
+    """Documents of one block, largest first, whose sizes add up to at most what is left."""
     part = part.sort_values(["size", "order", "id"], ascending=[False, True, True])
-    left, taken, smallest = int(part["left"].iloc[0]), [], None
+    left, taken = int(part["left"].iloc[0]), []
     for size in part["size"]:
-        taken.append(0 < size <= left)
+        taken.append(size <= left)
         left -= size * taken[-1]
-    passed = np.flatnonzero(~np.array(taken) & (part["size"].to_numpy() > 0))
-    if len(passed):
-        smallest = passed[-1]
-        if part["size"].iloc[smallest] - left < left:
-            taken[smallest] = True
-    return part.loc[taken, ["id"]]
+    return part.loc[taken, ["source_no", "block", "id", "size"]]
+
+
+def _filling(docs: DataFrame, gaps: dict[int, int], typical: dict[int, float]) -> DataFrame:
+    """Documents that fill each source's gap: ``source_no, block, id, size``.
+
+    ``docs`` are those of the blocks that the partial pass doesn't take whole,
+    with the block's ``place`` in the random order.  What one block can't fill
+    goes on to the next ones, until less than a typical document is missing.
+    Then one more document is taken if that comes closer to the target.
+    """
+    spark = docs.sparkSession
+    taken = spark.createDataFrame([], "source_no int, block long, id long, size long")
+    gaps, first = dict(gaps), dict.fromkeys(gaps, 0)
+    going = [s for s in gaps if gaps[s] > 0]
+    by_place = Window.partitionBy("source_no").orderBy("place")
+    while going:
+        state = spark.createDataFrame([(s, gaps[s], first[s]) for s in going], "source_no int, gap long, from_place long")
+        fitting = docs.join(F.broadcast(state), "source_no").where("place >= from_place and size between 1 and gap")
+        blocks = fitting.groupBy("source_no", "block", "place", "gap").agg(F.sum("size").alias("words"))
+        blocks = blocks.withColumn("left", F.col("gap") - F.sum("words").over(by_place) + F.col("words")).where("left > 0")
+        blocks = stored(blocks.select("source_no", "block", "place", "words", "left"), "filling-blocks")
+        chosen = fitting.drop("place").join(blocks, ["source_no", "block"])
+        whole = chosen.where("words <= left").select(*taken.columns)
+        part = chosen.where("words > left").select("source_no", "block", "id", "size", "order", "left")
+        part = part.groupBy("source_no", "block").applyInPandas(_fill, taken.schema)
+        new = stored(whole.unionByName(part), "filling")
+        for r in new.groupBy("source_no").agg(F.sum("size").alias("size")).collect():
+            gaps[r["source_no"]] -= r["size"]
+        # Where no block was too large, every document that fits is taken.
+        first = {r["source_no"]: r["place"] + 1 for r in blocks.where("words > left").collect()}
+        going = [s for s in first if gaps[s] >= typical[s]]
+        taken = taken.unionByName(new)
+    state = spark.createDataFrame([(s, gap) for s, gap in gaps.items() if gap > 0], "source_no int, gap long")
+    others = docs.join(F.broadcast(state), "source_no").where("size > 0 and size < 2 * gap").join(taken.select("source_no", "id"), ["source_no", "id"], "left_anti")
+    closest = F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "order", "id", "block", "size")).alias("best")
+    last = others.groupBy("source_no").agg(closest).select("source_no", "best.block", "best.id", "best.size")
+    return stored(taken.unionByName(last), "filled")
 
 
 def _planned(rows: DataFrame, weights: Callable[[list[str | None]], list[float]]) -> DataFrame:
@@ -136,10 +168,18 @@ def _planned(rows: DataFrame, weights: Callable[[list[str | None]], list[float]]
         blocks.withColumn("passes", passes)
         .withColumn("rest", F.round(F.col("_target") - F.col("passes") * F.col("_source_size")).cast("long"))
         .withColumn("left", F.col("rest") - F.sum("words").over(shuffled) + F.col("words"))
-        .withColumn("partial", (F.col("left") > 0) & (F.col("words") > 0))
-        .select("source_no", "block", "words", "passes", "left", "partial", (F.col("partial") & (F.col("left") < F.col("words"))).alias("split"))
+        .withColumn("place", F.row_number().over(shuffled).cast("long"))
+        .select("source_no", "block", "words", "passes", "left", "place")
     )
     blocks = stored(blocks, "blocks")
+    gaps = {r["source_no"]: r["left"] for r in blocks.where("left > 0 and left < words").collect()}
+    not_whole = blocks.where(F.col("source_no").isin(list(gaps)) & (F.col("left") < F.col("words"))).select("source_no", "block", "place")
+    loose = placed(light).join(not_whole, ["source_no", "block"]).groupBy("source_no", "block", "place", F.col("_id").alias("id")).agg(F.sum("_size").alias("size"))
+    loose = stored(loose.withColumn("order", F.xxhash64(F.lit(SEED + 3), "id")), "loose")
+    filled = _filling(loose, gaps, {i: r["size"] / r["documents"] for i, r in enumerate(totals)})
+    split = filled.select("source_no", "block").distinct().withColumn("split", F.lit(True))
+    blocks = blocks.join(split, ["source_no", "block"], "left").withColumn("split", F.coalesce("split", F.lit(False)))
+    blocks = stored(blocks.withColumn("partial", F.col("split") | ((F.col("words") > 0) & (F.col("left") >= F.col("words")))), "taken-blocks")
 
     units = blocks.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes") + F.col("partial").cast("int") + 1))).where("pass <= passes + int(partial)")
     order = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(SEED + 2), "block", "pass"), "block", "pass")
@@ -150,20 +190,11 @@ def _planned(rows: DataFrame, weights: Callable[[list[str | None]], list[float]]
     ranges = spark.range(shards).mapInPandas(_shard_ranges(quotas, shards), "source_no int, first long, count long, shard int")
     seats = ranges.select("source_no", "shard", F.explode(F.expr("sequence(first, first + count - 1)")).alias("place"))
     dealt = units.join(seats, ["source_no", "place"]).groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard")))["shard"].alias("seats"))
-    decided = stored(blocks.select("source_no", "block", "split", "left").join(dealt, ["source_no", "block"], "left"), "decided")
-
-    in_split = placed(light).join(decided.where("split").select("source_no", "block", "left"), ["source_no", "block"])
-    filled = (
-        in_split.groupBy("source_no", "block", F.col("_id").alias("id"))
-        .agg(F.sum("_size").alias("size"), F.first("left").alias("left"))
-        .withColumn("order", F.xxhash64(F.lit(SEED + 3), "id"))
-        .groupBy("source_no", "block")
-        .applyInPandas(_fill, "id long")
-        .select(F.col("id").alias("_filled"))
-    )
-    filled = stored(filled.distinct(), "filled")
+    decided = stored(blocks.select("source_no", "block", "split").join(dealt, ["source_no", "block"], "left"), "decided")
+
     result = placed(rows).join(decided.select("source_no", "block", "split", "seats"), ["source_no", "block"])
-    result = result.join(filled, F.col("split") & (F.col("_id") == F.col("_filled")), "left")
+    filled = filled.select(F.col("source_no").alias("_filled_no"), F.col("id").alias("_filled"))
+    result = result.join(filled, F.col("split") & (F.col("source_no") == F.col("_filled_no")) & (F.col("_id") == F.col("_filled")), "left")
     whole = F.coalesce("seats", F.array().cast("array<int>"))
     taken = F.when(F.col("split") & F.col("_filled").isNull(), F.slice(whole, F.lit(1), F.size(whole) - 1)).otherwise(whole)
     return result.select(*rows.columns, "_source_size", "_target", taken.alias("_shards"))

@@ -96,6 +96,14 @@ def test_mix_meets_capped_targets(spark, none):
     assert mixing.mix_plan(none).count() == 0
 
 
+def test_a_long_document_leaves_no_gap(spark):
+    # Every block has one document that is far longer than the others together.
+    size = F.when(F.col("id") % 40 == 0, 150_000).otherwise(500)
+    rows = spark.range(1200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), size.cast("int")).alias("text"), F.expr("element_at(array('a','b','c'), int(id % 3) + 1)").alias("source"))
+    plan = mixing.mix_plan(rows).selectExpr("target", "size(shards) * size taken").groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(plan) == 3 and all(abs(r.target - r.taken) <= 500 for r in plan)
+
+
 def test_splitting_tree_deals_out_every_block_once():
     quotas = [17, 0, 5, 40]
     ranges = [mixing.shard_quotas(quotas, 7, s) for s in range(7)]
