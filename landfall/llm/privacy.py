@@ -5,13 +5,14 @@ pattern and checksum.  A term that gives such an identifier away is as sensitive
 as the identifier itself.  How much a term tells about an identifier is their
 pointwise mutual information over the corpus, as a share of the identifier's
 own information; a term whose share exceeds the threshold is hidden wherever it
-stands.  Terms are candidates only if they stand near the identifier in several
-different contexts, so copies of one text prove nothing.
+stands.  Copies of a text count once, and the two must share more texts than
+chance explains, given how many pairs are tested.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,14 +30,12 @@ send_with_tasks(__name__)
 KINDS = ["email", "ip", "card", "phone", "term"]
 # Share of an identifier's information that a term may tell.
 DISCLOSURE = 0.9
-# Different contexts in which a term must stand near an identifier.
-CONTEXTS = 5
-# Characters on either side of an identifier in which terms count as near.
-NEAR = 60
+# Probability that any pair at all passes the test by chance.
+SIGNIFICANCE = 0.01
 SHORTEST_TERM = 3
-# Candidate terms are looked up in the texts by hash slot first.  The slots are
+# Identifiers and terms are looked up in the texts by hash slot first.  The slots are
 # this many at most, so their list can go to every task; false hits are removed
-# by a join with the terms themselves.
+# by a join with the values themselves.
 SLOTS = 1 << 18
 HASH_SEED = 42
 
@@ -90,25 +89,53 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _near_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each term near each identifier of a text, once, with a hash of what stands between and around."""
+def _people(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
+    return sorted({text[start:end].lower() for start, _, end in spans})
+
+
+def _identified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The identifiers of each text that has any."""
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            pairs = {}
-            spans = identifiers(text)
-            for start, _, end in spans:
-                before, after = text[max(0, start - NEAR) : start], text[end : end + NEAR]
-                context = xxhash.xxh64_intdigest((before + "\0" + after).encode()) - 2**63
-                for term in _TERM.findall(f"{before} {after}"):
-                    if len(term) >= SHORTEST_TERM:
-                        pairs.setdefault((text[start:end].lower(), term.lower()), context)
-            rows += [(*pair, context) for pair, context in pairs.items()]
-        yield pd.DataFrame(rows, columns=["identifier", "term", "context"])
+        found = pd.DataFrame({"digest": batch["digest"], "people": [_people(t, identifiers(t)) for t in batch["text"]]})
+        yield found[found["people"].map(len) > 0]
+
+
+def _terms_of_texts(slots: np.ndarray):
+    """How many texts each term stands in, and the terms of texts with an identifier whose hash slot is wanted.
+
+    Terms inside identifiers don't count.
+    """
+    wanted = set(slots.tolist())
+    columns = ["term", "n", "people", "terms"]
+
+    def counted(counts: Counter) -> pd.DataFrame:
+        return pd.DataFrame([(term, n, None, None) for term, n in counts.items()], columns=columns)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                spans, parts, done = identifiers(text), [], 0
+                for start, _, end in spans:
+                    parts.append(text[done:start])
+                    done = max(done, end)
+                terms = {t.lower() for t in set(_TERM.findall(" ".join([*parts, text[done:]]))) if len(t) >= SHORTEST_TERM}
+                counts.update(terms)
+                people = [p for p in _people(text, spans) if xxhash.xxh64_intdigest(p.encode(), HASH_SEED) % SLOTS in wanted]
+                if people:
+                    rows.append((None, None, people, list(terms)))
+            yield pd.DataFrame(rows, columns=columns)
+            if len(counts) > 500_000:
+                yield counted(counts)
+                counts.clear()
+        yield counted(counts)
+
+    return find
 
 
 def _spans_and_hits(slots: np.ndarray):
-    """Identifiers of each text, and the words whose hash slot holds a candidate term."""
+    """Identifiers of each text, and the words whose hash slot holds a disclosing term."""
     wanted = set(slots.tolist())
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,28 +150,65 @@ def _spans_and_hits(slots: np.ndarray):
 
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            base, hits, people = [], [], []
+            base, hits = [], []
             for text in batch["text"]:
                 spans = identifiers(text)
                 base.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
-                people.append(list({text[s:e].lower() for s, _, e in spans}))
                 words = _TERM.finditer(text) if wanted and any(map(hit, set(_TERM.findall(text)))) else ()
                 hits.append([{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in words if hit(m[0])])
             rows = range(row, row := row + len(batch))
-            yield pd.DataFrame({"row": rows, "doc_id": batch["doc_id"].to_numpy(), "base": base, "people": people, "hits": hits})
+            yield pd.DataFrame({"row": rows, "doc_id": batch["doc_id"].to_numpy(), "base": base, "hits": hits})
 
     return find
 
 
-def disclosing_terms(pairs: DataFrame, read: DataFrame) -> DataFrame:
-    """Terms that tell more than the allowed share of some identifier's information."""
-    total = read.count()
-    with_term = read.select(F.explode(F.array_distinct(F.col("hits.term"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    with_identifier = read.select(F.explode("people").alias("identifier")).groupBy("identifier").agg(F.count("*").alias("with_identifier"))
-    rated = pairs.join(with_term, "term").join(with_identifier, "identifier")
-    own = F.log2(F.lit(float(max(total, 1))) / F.col("with_identifier"))
-    shared = F.log2(F.col("together") * F.lit(float(max(total, 1))) / (F.col("with_term") * F.col("with_identifier")))
-    return rated.where((own > 0) & (shared > DISCLOSURE * own)).select("term").distinct()
+def _slots(values: DataFrame, name: str) -> np.ndarray:
+    # Spark's hash is signed; the remainder of the unsigned one is the same for a power of two.
+    return values.select(F.pmod(F.xxhash64(name), F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
+
+
+def chance(together: np.ndarray, with_term: np.ndarray, with_identifier: np.ndarray, total: int) -> np.ndarray:
+    """Upper bound on the natural logarithm of the probability that so many texts share both by chance.
+
+    This is Chernoff's bound for draws without replacement.
+    """
+    share, expected = together / with_identifier, with_term / total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        rest = np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - expected)), 0)
+        bound = -with_identifier * (share * np.log(share / expected) + rest)
+    return np.where(share > expected, bound, 0.0)
+
+
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """Terms that tell more than the allowed share of some identifier's information, and not by chance.
+
+    All counts are of whole, different texts.  An identifier in a single text is
+    left out: whatever stands there with it may do so by chance.
+    """
+    texts = texts.select("text", F.xxhash64("text").alias("digest"))
+    total = texts.select("digest").distinct().count()
+    people = texts.mapInPandas(_identified, "digest long, people array<string>").dropDuplicates(["digest"])
+    people = people.select(F.explode("people").alias("identifier")).groupBy("identifier").agg(F.count("*").alias("with_identifier"))
+    people = stored(people.where("with_identifier > 1"), "identifiers")
+    slots = _slots(people, "identifier")
+    if not len(slots):
+        return people.select(F.col("identifier").alias("term")).limit(0)
+    schema = "term string, n long, people array<string>, terms array<string>"
+    read = stored(texts.dropDuplicates(["digest"]).mapInPandas(_terms_of_texts(slots), schema), "terms")
+    with_term = read.where("term is not null").groupBy("term").agg(F.sum("n").alias("with_term"))
+    pairs = read.where("people is not null").select("terms", F.explode("people").alias("identifier")).select("identifier", F.explode("terms").alias("term"))
+    pairs = stored(pairs.groupBy("identifier", "term").agg(F.count("*").alias("together")).join(people, "identifier"), "pairs")
+    least = float(np.log(SIGNIFICANCE / max(pairs.count(), 1)))
+    own = F.log2(F.lit(float(total)) / F.col("with_identifier"))
+    shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("with_term") * F.col("with_identifier")))
+    rated = pairs.join(with_term, "term").where((own > 0) & (shared > DISCLOSURE * own))
+
+    def significant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = [batch[c].to_numpy(float) for c in ("together", "with_term", "with_identifier")]
+            yield batch.loc[chance(*counts, total) < least, ["term"]]
+
+    return rated.mapInPandas(significant, "term string").distinct()
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -155,17 +219,12 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    near = texts.select("text").mapInPandas(_near_terms, "identifier string, term string, context long")
-    contexts = near.groupBy("identifier", "term", "context").agg(F.count("*").alias("n"))
-    pairs = contexts.groupBy("identifier", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= CONTEXTS)
-    pairs = stored(pairs, "near-terms")
-    # Spark's hash is signed; the remainder of the unsigned one is the same for a power of two.
-    slots = pairs.select(F.pmod(F.xxhash64("term"), F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
-    schema = f"row long, doc_id long, base {_SPAN}, people array<string>, hits array<struct<term string, start int, end int>>"
-    read = stored(texts.mapInPandas(_spans_and_hits(slots), schema), "spans")
+    terms = stored(disclosing_terms(texts), "disclosing-terms")
+    schema = f"row long, doc_id long, base {_SPAN}, hits array<struct<term string, start int, end int>>"
+    read = stored(texts.mapInPandas(_spans_and_hits(_slots(terms, "term")), schema), "spans")
     hits = read.where(F.size("hits") > 0).select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     term = F.struct(F.col("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("end"))
-    revealing = hits.join(disclosing_terms(pairs, read), "term").groupBy("row").agg(F.collect_list(term).alias("terms"))
+    revealing = hits.join(terms, "term").groupBy("row").agg(F.collect_list(term).alias("terms"))
     joined = read.join(revealing, "row", "left")
     spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "terms")))
     return joined.select("doc_id", "base", spans.alias("spans"))

@@ -188,6 +188,15 @@ def test_a_term_that_reveals_an_identifier_is_hidden_everywhere(spark, none):
     assert privacy.private_spans(none).count() == 0
 
 
+def test_a_revealing_term_may_stand_far_from_the_identifier(spark):
+    # Made-up people: the address stands in the footer of four notes; copies of one note prove nothing.
+    rows = [f"Zorbel wrote note {i}. {'and so on ' * 30} zorbel@example.com" for i in range(4)]
+    rows += ["Quimby wrote and so on quimby@example.com"] * 9 + [f"someone wrote and so on, note {i}" for i in range(400)]
+    found = privacy.private_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    terms = {rows[r.doc_id][s.start : s.end] for r in found for s in r.spans if s.kind == privacy.KINDS.index("term")}
+    assert {t.lower() for t in terms} == {"zorbel"}
+
+
 def test_suffix_array():
     rng = random.Random(2)
     for _ in range(500):
