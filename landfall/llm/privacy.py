@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import small_batches, stored, table, text_or_empty
+from landfall.llm.common import marked, marks, small_batches, stored, table, text_or_empty
 from landfall.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -32,16 +31,13 @@ KINDS = ["email", "ip", "card", "phone", "term"]
 DISCLOSURE = 0.9
 # Probability that any pair at all passes the test by chance.
 SIGNIFICANCE = 0.01
-SHORTEST_TERM = 3
-# Identifiers and terms are looked up in the texts by hash slot first.  The slots are
-# this many at most, so their list can go to every task; false hits are removed
-# by a join with the values themselves.
-SLOTS = 1 << 18
-HASH_SEED = 42
+# Identifiers in fewer texts than this show nothing: whatever stands there with
+# them may do so by chance.
+LEAST_TEXTS = 2
 
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]+")
@@ -100,12 +96,11 @@ def _identified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found[found["people"].map(len) > 0]
 
 
-def _terms_of_texts(slots: np.ndarray):
-    """How many texts each term stands in, and the terms of texts with an identifier whose hash slot is wanted.
+def _terms_of_texts(wanted: Broadcast):
+    """How many texts each term stands in, and the terms of texts with an identifier that is wanted.
 
     Terms inside identifiers don't count.
     """
-    wanted = set(slots.tolist())
     columns = ["term", "n", "people", "terms"]
 
     def counted(counts: Counter) -> pd.DataFrame:
@@ -120,9 +115,9 @@ def _terms_of_texts(slots: np.ndarray):
                 for start, _, end in spans:
                     parts.append(text[done:start])
                     done = max(done, end)
-                terms = {t.lower() for t in set(_TERM.findall(" ".join([*parts, text[done:]]))) if len(t) >= SHORTEST_TERM}
+                terms = {t.lower() for t in set(_TERM.findall(" ".join([*parts, text[done:]])))}
                 counts.update(terms)
-                people = [p for p in _people(text, spans) if xxhash.xxh64_intdigest(p.encode(), HASH_SEED) % SLOTS in wanted]
+                people = [p for p in _people(text, spans) if marked(wanted.value, p)]
                 if people:
                     rows.append((None, None, people, list(terms)))
             yield pd.DataFrame(rows, columns=columns)
@@ -134,18 +129,17 @@ def _terms_of_texts(slots: np.ndarray):
     return find
 
 
-def _spans_and_hits(slots: np.ndarray):
-    """Identifiers of each text, and the words whose hash slot holds a disclosing term."""
-    wanted = set(slots.tolist())
+def _spans_and_hits(wanted: Broadcast):
+    """Identifiers of each text, and the words that may be disclosing terms."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, bool] = {}
+        bits, known = wanted.value, {}
 
         def hit(word: str) -> bool:
             if word not in known:
                 if len(known) > 500_000:
                     known.clear()
-                known[word] = xxhash.xxh64_intdigest(word.lower().encode(), HASH_SEED) % SLOTS in wanted
+                known[word] = marked(bits, word.lower())
             return known[word]
 
         row = TaskContext.get().partitionId() << 40
@@ -154,7 +148,7 @@ def _spans_and_hits(slots: np.ndarray):
             for text in batch["text"]:
                 spans = identifiers(text)
                 base.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
-                words = _TERM.finditer(text) if wanted and any(map(hit, set(_TERM.findall(text)))) else ()
+                words = _TERM.finditer(text) if any(map(hit, set(_TERM.findall(text)))) else ()
                 hits.append([{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in words if hit(m[0])])
             rows = range(row, row := row + len(batch))
             yield pd.DataFrame({"row": rows, "doc_id": batch["doc_id"].to_numpy(), "base": base, "hits": hits})
@@ -162,11 +156,6 @@ def _spans_and_hits(slots: np.ndarray):
     return find
 
 
-def _slots(values: DataFrame, name: str) -> np.ndarray:
-    # Spark's hash is signed; the remainder of the unsigned one is the same for a power of two.
-    return values.select(F.pmod(F.xxhash64(name), F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
-
-
 def chance(together: np.ndarray, with_term: np.ndarray, with_identifier: np.ndarray, total: int) -> np.ndarray:
     """Upper bound on the natural logarithm of the probability that so many texts share both by chance.
 
@@ -179,22 +168,21 @@ def chance(together: np.ndarray, with_term: np.ndarray, with_identifier: np.ndar
     return np.where(share > expected, bound, 0.0)
 
 
-def disclosing_terms(texts: DataFrame) -> DataFrame:
+def disclosing_terms(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Terms that tell more than the allowed share of some identifier's information, and not by chance.
 
-    All counts are of whole, different texts.  An identifier in a single text is
-    left out: whatever stands there with it may do so by chance.
+    All counts are of whole, different texts.  Identifiers in fewer than
+    ``least_texts`` of them are left out.
     """
     texts = texts.select("text", F.xxhash64("text").alias("digest"))
     total = texts.select("digest").distinct().count()
     people = texts.mapInPandas(_identified, "digest long, people array<string>").dropDuplicates(["digest"])
     people = people.select(F.explode("people").alias("identifier")).groupBy("identifier").agg(F.count("*").alias("with_identifier"))
-    people = stored(people.where("with_identifier > 1"), "identifiers")
-    slots = _slots(people, "identifier")
-    if not len(slots):
+    people = stored(people.where(F.col("with_identifier") >= least_texts), "identifiers")
+    if people.isEmpty():
         return people.select(F.col("identifier").alias("term")).limit(0)
     schema = "term string, n long, people array<string>, terms array<string>"
-    read = stored(texts.dropDuplicates(["digest"]).mapInPandas(_terms_of_texts(slots), schema), "terms")
+    read = stored(texts.dropDuplicates(["digest"]).mapInPandas(_terms_of_texts(marks(people, "identifier")), schema), "terms")
     with_term = read.where("term is not null").groupBy("term").agg(F.sum("n").alias("with_term"))
     pairs = read.where("people is not null").select("terms", F.explode("people").alias("identifier")).select("identifier", F.explode("terms").alias("term"))
     pairs = stored(pairs.groupBy("identifier", "term").agg(F.count("*").alias("together")).join(people, "identifier"), "pairs")
@@ -211,7 +199,7 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     return rated.mapInPandas(significant, "term string").distinct()
 
 
-def private_spans(docs: DataFrame) -> DataFrame:
+def private_spans(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``doc_id, base, spans`` for every row: identifiers, and all spans to hide.
 
     Spans are structs of start, kind (a place in ``KINDS``) and end, in code
@@ -219,14 +207,16 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    terms = stored(disclosing_terms(texts), "disclosing-terms")
+    terms = stored(disclosing_terms(texts, least_texts), "disclosing-terms")
     schema = f"row long, doc_id long, base {_SPAN}, hits array<struct<term string, start int, end int>>"
-    read = stored(texts.mapInPandas(_spans_and_hits(_slots(terms, "term")), schema), "spans")
-    hits = read.where(F.size("hits") > 0).select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
-    term = F.struct(F.col("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("end"))
-    revealing = hits.join(terms, "term").groupBy("row").agg(F.collect_list(term).alias("terms"))
+    read = stored(texts.mapInPandas(_spans_and_hits(marks(terms, "term")), schema), "spans")
+    # Each text asks once for each of its words, and learns which of them are terms.
+    asked = read.where(F.size("hits") > 0).select("row", F.explode(F.array_distinct("hits.term")).alias("term"))
+    revealing = asked.join(terms, "term").groupBy("row").agg(F.collect_set("term").alias("terms"))
     joined = read.join(revealing, "row", "left")
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "terms")))
+    own = F.filter("hits", lambda h: F.array_contains("terms", h["term"]))
+    own = F.transform(own, lambda h: F.struct(h["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), h["end"].alias("end")))
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", own)))
     return joined.select("doc_id", "base", spans.alias("spans"))
 
 

@@ -6,7 +6,7 @@ how good that part is.  Both are posteriors of an empirical Bayes model: a host
 with few documents stays close to the mean of all hosts, a path with few
 documents close to its host.  How close is estimated from how much hosts, or
 paths, differ beyond chance.  A document's score combines its own evidence with
-the posterior of its path.
+the posterior of its path, from which its own evidence is left out.
 """
 
 from __future__ import annotations
@@ -75,7 +75,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.expr("quality = 1 and coalesce(toxic, 0) = 0")).cast("int").alias("good"))
     share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
-    rows = docs.select("doc_id", text_or_empty().alias("text")).join(known.where(F.rand(seed=1) < share), "doc_id")
+    # The sample is bounded, so it goes to the texts and no text has to move.
+    chosen = stored(known.where(F.rand(seed=1) < share), "labelled")
+    rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def features(batches):
         for batch in batches:
@@ -103,11 +105,11 @@ def evidence(weights: np.ndarray, text: Column) -> Column:
     return probability(text)
 
 
-def _shrunk(groups: DataFrame, parent: Column) -> DataFrame:
-    """Posterior means ``quality`` of groups with ``n, mean, spread``, drawn towards ``parent``.
+def prior_weight(groups: DataFrame, parent: Column) -> float:
+    """How many documents the prior counts for in the mean of a group with ``n, mean, spread``.
 
-    The prior's weight in documents is the variance within groups over the
-    variance between them, by the method of moments.
+    This is the variance within groups over the variance between them, by the
+    method of moments.
     """
     moments = groups.select("n", "spread", ((F.col("mean") - parent) ** 2).alias("apart")).agg(
         F.sum(F.col("spread") * F.col("n")).alias("within"), F.sum(F.col("apart") * F.col("n")).alias("between"), F.sum("n").alias("n"), F.count("*").alias("groups")
@@ -115,8 +117,12 @@ def _shrunk(groups: DataFrame, parent: Column) -> DataFrame:
     n = max(moments["n"] or 0, 1)
     within = (moments["within"] or 0) / n
     between = max((moments["between"] or 0) / n - within * moments["groups"] / n, 1e-9)
-    weight = F.lit(min(within / between, 1e9))
-    return groups.withColumn("quality", (F.col("n") * F.col("mean") + weight * parent) / (F.col("n") + weight))
+    return min(max(within / between, 1e-9), 1e9)
+
+
+def posterior(n: Column, total: Column, weight: float, parent: Column) -> Column:
+    """The mean of ``n`` documents whose evidence adds up to ``total``, drawn towards ``parent``."""
+    return (total + weight * parent) / (n + weight)
 
 
 def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
@@ -138,15 +144,25 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column)
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
         (F.sum(F.col("n") * (F.col("spread") + F.col("mean") ** 2)) / F.sum("n") - (F.sum(F.col("n") * F.col("mean")) / F.sum("n")) ** 2).alias("spread"),
     )
-    hosts = _shrunk(hosts, F.lit(overall)).select(F.col("host").alias("site"), F.col("quality").alias("host_quality"))
+    host_weight = prior_weight(hosts, F.lit(overall))
+    hosts = hosts.select(F.col("host").alias("site"), F.col("n").alias("host_n"), (F.col("n") * F.col("mean")).alias("host_total"))
+    hosts = hosts.withColumn("host_quality", posterior(F.col("host_n"), F.col("host_total"), host_weight, F.lit(overall)))
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("site"))).drop("site")
-    sites = _shrunk(paths, F.col("host_quality")).select(F.col("host").alias("site"), F.col("path").alias("part"), "host_quality", F.col("quality").alias("path_quality"))
+    path_weight = prior_weight(paths, F.col("host_quality"))
+    total = F.col("n") * F.col("mean")
+    sites = paths.select(F.col("host").alias("site"), F.col("path").alias("part"), "n", total.alias("total"), "host_n", "host_total", "host_quality")
+    sites = sites.withColumn("path_quality", posterior(F.col("n"), F.col("total"), path_weight, F.col("host_quality")))
+    joined = read.join(sites, F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("part")))
 
     def odds(p: Column) -> Column:
         return F.log(p / (1 - p))
 
-    score = 1 / (1 + F.exp(-(odds(F.col("evidence")) + odds(F.col("path_quality")) - odds(F.lit(overall)))))
-    joined = read.join(sites, F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("part")))
+    # What the other documents of the site say.
+    own = F.col("evidence")
+    host_others = posterior(F.col("host_n") - 1, F.col("host_total") - own, host_weight, F.lit(overall))
+    others = posterior(F.col("n") - 1, F.col("total") - own, path_weight, host_others)
+    others = F.least(F.greatest(others, F.lit(CERTAINTY)), F.lit(1 - CERTAINTY))
+    score = 1 / (1 + F.exp(-(odds(own) + odds(others) - odds(F.lit(overall)))))
     return joined.select("doc_id", "evidence", "host_quality", "path_quality", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -178,6 +179,44 @@ def test_identifiers_by_pattern():
     ]
 
 
+def _plain_identifiers(text):
+    """The same patterns as regular expressions, without any shortcut."""
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+(?:\.[0-9]+){3}", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        (r"[0-9](?:[ -]?[0-9])+", lambda t: 14 <= len(d := re.sub("[^0-9]", "", t)) <= 19 and privacy.passes_luhn(d)),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 10 <= len(re.sub("[^0-9]", "", t)) <= 15),
+    ]
+    return sorted((m.start(), k, m.end()) for k, (pattern, passes) in enumerate(kinds) for m in re.finditer(pattern, text) if passes(m[0]))
+
+
+def test_identifiers_agree_with_the_patterns():
+    # Made-up texts from the characters of identifiers.
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["1", "25", "4111 1111 1111 1111", ".", "@", "a", "b-c", " ", "+1", "(", ")", "-", "é"], k=rng.randint(0, 14)))
+        assert privacy.identifiers(text) == _plain_identifiers(text), text
+
+
+def test_a_million_digits_take_no_time():
+    start = time.process_time()
+    assert privacy.identifiers("7" * 1_000_000 + "." * 1000) == []
+    assert time.process_time() - start < 5
+
+
+def test_columns_and_texts_of_private_rows(spark, tmp_path):
+    # Made-up people.
+    rows = ["mail zo@example.com", None, "call +1 555 010 9999 now or 10.0.0.1"]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = privacy.private_rows(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r[1:5]) for r in found] == [(1, 0, 0, 0), (0, 0, 0, 0), (0, 1, 0, 1)]
+    spans = ["email:5:19", "", "phone:5:20,ip:28:36"]
+    assert [r.spans for r in found] == spans and [r.base_sha256 for r in found] == [hashlib.sha256(s.encode()).hexdigest() for s in spans]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    hidden = docs.join(privacy.private_spans(docs), "doc_id").select("doc_id", privacy.sanitised(F.col("text"), F.col("spans"))).collect()
+    assert dict(map(tuple, hidden)) == {0: "mail [email]", 1: None, 2: "call [phone] now or [ip]"}
+
+
 def test_a_term_that_reveals_an_identifier_is_hidden_everywhere(spark, none):
     # Made-up people: the nickname stands with one address only, the other words stand everywhere.
     rows = [(i, f"note {'xyzuvw'[i]}{'q' * i} from Zorbel at zorbel@example.com today") for i in range(6)]
@@ -224,8 +263,42 @@ def test_scores(docs, none, texts):
     assert scoring.text_scores(none, F.lit(False)).count() == 0
 
 
-def test_site_quality_shrinks_small_sites(spark, docs, none):
+def _site_quality(rows):
+    """The rating of ``(host, path, evidence)`` rows, group by group."""
+
+    def weight(groups):
+        # groups: of each, its documents' evidence and the mean it is drawn towards.
+        n = sum(len(e) for e, _ in groups)
+        within = sum(sum((x - np.mean(e)) ** 2 for x in e) for e, _ in groups) / n
+        between = sum(len(e) * (np.mean(e) - parent) ** 2 for e, parent in groups) / n
+        return within / max(between - within * len(groups) / n, 1e-9)
+
+    overall = np.mean([e for _, _, e in rows])
+    hosts = {h: [e for g, _, e in rows if g == h] for h, _, _ in rows}
+    paths = {(h, p): [e for *site, e in rows if site == [h, p]] for h, p, _ in rows}
+    a = weight([(e, overall) for e in hosts.values()])
+    quality = {h: (sum(e) + a * overall) / (len(e) + a) for h, e in hosts.items()}
+    b = weight([(e, quality[h]) for (h, _), e in paths.items()])
+    out = []
+    for h, p, e in rows:
+        host = (sum(hosts[h]) - e + a * overall) / (len(hosts[h]) - 1 + a)
+        path = (sum(paths[h, p]) - e + b * host) / (len(paths[h, p]) - 1 + b)
+        odds = e / (1 - e) * path / (1 - path) * (1 - overall) / overall
+        out.append((quality[h], (sum(paths[h, p]) + b * quality[h]) / (len(paths[h, p]) + b), odds / (1 + odds)))
+    return out
+
+
+def test_site_quality_shrinks_small_sites(spark, docs, none, monkeypatch):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(24)], "doc_id long, quality int, toxic int")
     found = site_quality.site_quality(docs, labels, F.col("source"), F.col("lang")).toPandas()
     assert len(found) == docs.count() and found["score"].between(0, 1).all()
     assert site_quality.site_quality(none, labels, F.col("source"), F.col("lang")).count() == 0
+    # Texts that say themselves how good they are: one good site, one bad, and a lone document.
+    monkeypatch.setattr(site_quality, "evidence", lambda weights, text: text.cast("double"))
+    rng = random.Random(6)
+    rows = [("good", rng.choice("pq"), round(rng.uniform(0.6, 0.9), 3)) for _ in range(40)]
+    rows += [("bad", None, round(rng.uniform(0.1, 0.4), 3)) for _ in range(30)] + [(None, "p", 0.95)]
+    df = spark.createDataFrame([(i, str(e), h, p) for i, (h, p, e) in enumerate(rows)], "doc_id long, text string, host string, path string")
+    found = site_quality.site_quality(df, labels, F.col("host"), F.col("path")).orderBy("doc_id").select("host_quality", "path_quality", "score").toPandas()
+    assert np.allclose(found.to_numpy(), _site_quality(rows))
+    assert found["host_quality"].iloc[-1] < 0.95
