@@ -4,8 +4,10 @@ Strings of a fixed length are dealt out by their minimiser, the smallest hash
 among their parts, so equal strings meet wherever they stand.  Neighbouring
 strings mostly share their minimiser and travel as one segment.  Two passes keep
 most segments from travelling.  Whole copies of a text go by their digest, so only
-the smallest document of each text is looked into; and minimisers are counted
-alone, so segments whose minimiser only one document has stay where they are.
+the smallest document of each text is looked into.  And a repeated string holds its
+minimiser with half of the other bytes on one side at least, so segments stay where
+they are if no other document has their minimiser with the same bytes before or
+behind it.
 Segments with one minimiser are joined and their suffixes sorted; equal strings
 then lie next to each other, and each keeps the smallest document that holds it.
 
@@ -32,9 +34,10 @@ send_with_tasks(__name__)
 LENGTH = 50
 # Bytes of the parts whose hashes are compared; three machine words.
 PART = 24
-# Minimisers of several documents are marked in this many bits.  The size is
-# fixed, so the bits can go to every task; if minimisers fall on the same bit,
-# more segments travel than need to, and the result stays the same.
+# Minimisers that several documents have are marked, with the bytes before or behind
+# them, in this many bits.  The size is fixed, so the bits can go to every task; if
+# two fall on the same bit, more segments travel than need to, and the result stays
+# the same.
 MARK_BITS = 27
 # Each of these parts of the bits is made on its own.
 BUCKET_BITS = 12
@@ -43,8 +46,8 @@ _SEGMENT = "minimiser long, doc_id long, digest long, start long, segment binary
 _SPAN = "doc_id long, digest long, start long, stop long"
 
 
-def suffix_array(text: bytes) -> list[int]:
-    """Starts of all suffixes of ``text`` in order."""
+def suffix_array(text: bytes, depth: int | None = None) -> list[int]:
+    """Starts of all suffixes of ``text`` in order, or in the order of their first ``depth`` bytes."""
     n = len(text)
     # From the end, each suffix takes in the Lyndon words behind it that are greater.
     after = list(range(1, n + 1))
@@ -55,7 +58,8 @@ def suffix_array(text: bytes) -> list[int]:
             end = after[end]
         after[i] = end
         followers[end].append(i)
-    prefixes = [text[i : after[i]] for i in range(n)]
+    depth = depth or n
+    prefixes = [text[i : min(after[i], i + depth)] for i in range(n)]
     sizes: dict[bytes, int] = {}
     for prefix in prefixes:
         sizes[prefix] = sizes.get(prefix, 0) + 1
@@ -73,24 +77,43 @@ def suffix_array(text: bytes) -> list[int]:
     return order
 
 
-def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimisers of all strings of ``length`` bytes, as runs: value, first start, end of starts."""
+def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Minimisers of all strings of ``length`` bytes, as runs: value, first start, end of starts, and contexts.
+
+    A run has the strings that share one place of their minimiser.  Its two
+    contexts are hashes of the minimiser with the bytes before and with those
+    behind it; of any other run with an equal string, one context is the same.
+    Where neither can be told, both are 0.
+    """
     count = len(data) - length + 1
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros((0, 2), np.uint64),)
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     parts = len(data) - PART + 1
-    value = np.zeros(parts, np.uint64)
+    part = np.zeros(parts, np.uint64)
     for i in range(0, PART, 8):
-        value = (value ^ words[i : i + parts]) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(32)
-    width, reach = length - PART + 1, 1
+        part = (part ^ words[i : i + parts]) * np.uint64(0x9E3779B97F4A7C15)
+        part ^= part >> np.uint64(32)
+    width, reach, value = length - PART + 1, 1, part
     while 2 * reach <= width:
         value, reach = np.minimum(value[:-reach], value[reach:]), 2 * reach
     if reach < width:
         value = np.minimum(value[: reach - width], value[width - reach :])
-    starts = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
-    return value[starts].view(np.int64), starts, np.append(starts[1:], count)
+    new = np.append(True, value[1:] != value[:-1])
+    # One place serves as many strings as there are parts in each; longer runs repeat themselves.
+    first = np.flatnonzero(new)
+    new[first[np.cumsum(new) - 1] + (np.arange(count) - first[np.cumsum(new) - 1]) // width * width] = True
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], count)
+    # The minimiser's place in the run's last string, if all of its strings hold it.
+    place = end - 1 + np.argmin(part[(end - 1)[:, None] + np.arange(width)], axis=1)
+    side = width // 2
+    own = part[place]
+    context = np.stack([own * np.uint64(3) ^ part[np.maximum(place - side, 0)], own * np.uint64(5) ^ part[np.minimum(place + side, parts - 1)]], axis=1)
+    context *= np.uint64(0xD6E8FEB86659FD93)
+    context ^= context >> np.uint64(32)
+    context[place >= start + width] = 0
+    return value[start].view(np.int64), start, end, context
 
 
 def first_documents(owners: dict[bytes, int], length: int = LENGTH) -> dict[bytes, np.ndarray]:
@@ -103,7 +126,7 @@ def first_documents(owners: dict[bytes, int], length: int = LENGTH) -> dict[byte
     # Where each string stands; None where a segment ends within the length.
     home = [(segment, i) if i <= len(segment) - length else None for segment in owners for i in range(len(segment))]
     run, previous = [], None
-    for at in suffix_array(text):
+    for at in suffix_array(text, length):
         if home[at] is None:
             continue
         string = text[at : at + length]
@@ -122,16 +145,18 @@ def _share(found: dict[bytes, np.ndarray], run: list[tuple[bytes, int]]) -> None
             found[segment][i] = first
 
 
-def _minimisers(length: int):
-    """All minimisers of a task's documents, by bucket; one that two or more documents have comes twice."""
+def _contexts(length: int):
+    """The contexts of a task's documents, by bucket; one that two or more documents have comes twice."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [np.unique(segments(text.encode(), length)[0].view(np.uint64)) for batch in batches for text in batch["text"]]
+        found = [np.unique(segments(text.encode(), length)[3]) for batch in batches for text in batch["text"]]
         values, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
         values = np.repeat(values, np.minimum(counts, 2))
         bucket = values >> np.uint64(64 - BUCKET_BITS)
         starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(values) else []
-        yield pd.DataFrame({"bucket": bucket[starts].astype(np.int32) if len(values) else [], "found": [v.tobytes() for v in np.split(values, starts[1:])][: len(starts)]})
+        # The next 32 bits tell the contexts of a bucket apart well enough.
+        short = (values >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32)
+        yield pd.DataFrame({"bucket": bucket[starts].astype(np.int32) if len(values) else [], "found": [v.tobytes() for v in np.split(short, starts[1:])][: len(starts)]})
 
     return collect
 
@@ -140,9 +165,9 @@ def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bits of each bucket, from rows sorted by bucket."""
 
     def bits(found: list[bytes]) -> bytes:
-        values, counts = np.unique(np.frombuffer(b"".join(found), np.uint64), return_counts=True)
+        values, counts = np.unique(np.frombuffer(b"".join(found), np.uint32), return_counts=True)
         marks = np.zeros(1 << MARK_BITS - BUCKET_BITS, bool)
-        marks[(values[counts > 1] >> np.uint64(64 - MARK_BITS)) % np.uint64(len(marks))] = True
+        marks[values[counts > 1] >> np.uint32(32 - MARK_BITS + BUCKET_BITS)] = True
         return np.packbits(marks).tobytes()
 
     current, found = None, []
@@ -157,9 +182,9 @@ def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"bucket": [current], "bits": [bits(found)]})
 
 
-def shared_minimisers(texts: DataFrame, length: int) -> np.ndarray:
-    """Packed bits, set where a minimiser falls that more than one document has."""
-    found = texts.mapInPandas(_minimisers(length), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
+def shared_contexts(texts: DataFrame, length: int) -> np.ndarray:
+    """Packed bits, set where a context falls that more than one document has."""
+    found = texts.mapInPandas(_contexts(length), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
     marked = found.mapInPandas(_mark, "bucket int, bits binary").toPandas()
     bits = np.zeros((1 << BUCKET_BITS, 1 << MARK_BITS - BUCKET_BITS - 3), np.uint8)
     for bucket, part in zip(marked["bucket"], marked["bits"], strict=True):
@@ -169,9 +194,10 @@ def shared_minimisers(texts: DataFrame, length: int) -> np.ndarray:
 
 def _cut(length: int, shared):
     def travelling(data: bytes) -> Iterator[tuple[int, int, int]]:
-        minimiser, start, end = segments(data, length)
-        place = minimiser.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+        minimiser, start, end, context = segments(data, length)
+        place = context >> np.uint64(64 - MARK_BITS)
         marked = (shared.value[place >> np.uint64(3)] >> (7 - place % np.uint64(8)).astype(np.uint8) & 1).astype(bool)
+        marked = marked.any(axis=1) | ~context.any(axis=1)
         return zip(minimiser[marked].tolist(), start[marked].tolist(), end[marked].tolist(), strict=True)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -242,7 +268,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
     copies = whole_copies(texts)
     firsts = texts.join(copies, ["doc_id", "digest"], "left_anti")
-    shared = docs.sparkSession.sparkContext.broadcast(shared_minimisers(firsts, length))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_contexts(firsts, length))
     cut = firsts.mapInPandas(_cut(length, shared), _SEGMENT).repartition("minimiser").sortWithinPartitions("minimiser")
     spans = stored(cut.mapInPandas(_repeated(length), _SPAN), "repeats")
     spans = spans.union(copies.where(F.col("stop") >= length).select("doc_id", "digest", F.lit(0).cast("long"), "stop"))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -241,9 +242,10 @@ def test_suffix_array():
     for _ in range(500):
         text = bytes(rng.choices(b"ab\0c", k=rng.randint(0, 40)))
         assert repeats.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+        assert [text[i : i + 3] for i in repeats.suffix_array(text, 3)] == sorted(text[i : i + 3] for i in range(len(text)))
 
 
-def test_repeats_agree_with_brute_force(docs, none, texts):
+def _without_repeats(texts):
     first, expected = {}, {}
     for i, text in enumerate(t.encode() if t else b"" for t in texts):
         gone = bytearray(len(text))
@@ -251,10 +253,40 @@ def test_repeats_agree_with_brute_force(docs, none, texts):
             if first.setdefault(text[p : p + 50], i) < i:
                 gone[p : p + 50] = b"\1" * 50
         expected[i] = bytes(c for c, g in zip(text, gone, strict=True) if not g)
-    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == expected
+    return expected
+
+
+def test_repeats_agree_with_brute_force(docs, none, texts):
+    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == _without_repeats(texts)
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeats_in_texts_that_repeat_themselves(spark):
+    # Made-up texts: passages with short periods, shared at every offset and cut at every length.
+    rng = random.Random(9)
+    source = ["-" * 150, "ab" * 60, "=-~" * 50, "the cat sat on " * 9, "".join(rng.choices("abcdefgh ", k=400))]
+    texts = []
+    for _ in range(300):
+        parts = []
+        for _ in range(rng.randint(1, 3)):
+            whole = rng.choice(source)
+            at = rng.randint(0, len(whole) - 40)
+            parts += ["".join(rng.choices("xyz", k=rng.randint(0, 9))), whole[at : at + rng.randint(40, 110)]]
+        texts.append("".join(parts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == _without_repeats(texts)
+
+
+def test_long_runs_take_little_memory():
+    tracemalloc.start()
+    data = b"x" + b"-" * 100_000 + b"y"
+    _, start, end, _ = repeats.segments(data)
+    owners = {data[s : e + 49]: i for i, (s, e) in enumerate(zip(start, end, strict=True))}
+    repeats.first_documents(owners)
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
 def test_scores(docs, none, texts):
     found = {r.doc_id: r for r in scoring.text_scores(docs, F.col("doc_id") % 5 == 0).collect()}
     assert len(found) == len(texts)
