@@ -9,17 +9,24 @@ count in a phrase's own stripe shows whether a longer phrase takes its place.
 
 A stripe is cut into blocks by its next words, as many as there are shuffle
 partitions, so the busiest prefix is merged by the whole cluster.
+
+A phrase is no more frequent than the words and pairs in it.  A first pass
+therefore counts words and pairs by their hashes alone and marks the frequent
+ones; only what is made of them enters the stripes.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -43,6 +50,14 @@ _ID_BITS = 21
 WORDS_AT_ONCE = (1 << _ID_BITS) - 1
 PART = 1 << 20
 _ROWS = 100_000
+# Frequent words and pairs are marked in this many bits.  The size is fixed, so the
+# bits can go to every task; if hashes meet in a bit, rare phrases enter the stripes
+# and leave them again by their counts.
+MARK_BITS = 27
+_BUCKET_BITS = 12
+# Of 64 bits, a hash in its bucket takes the upper half and its count the lower.
+_HIGH = np.uint64(0xFFFFFFFF00000000)
+
 _STRIPE = "lang string, prefix string, block int, next array<string>, counts array<long>"
 
 
@@ -56,58 +71,51 @@ class _Numbers(dict):
         self[word] = number = len(self)
         return number
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each word; asked for once all words are in."""
+        return np.fromiter(map(xxhash.xxh64_intdigest, self), np.uint64, len(self))
+
+    @cached_property
+    def texts(self) -> pa.Array:
+        return pa.array([b"", *list(self)[1:]], pa.binary()).cast(pa.string())
 
-def _stripe_rows(lang: str, ids: np.ndarray, counted: int, words: pa.Array, block: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The stripes of one language's words; ``ids`` has 0 between pieces.
+
+class _Words:
+    """Words of one language as numbers, 0 between pieces, with what their numbers stand for.
 
     Phrases that end within the first ``counted`` words are left out.
     """
-    # Words of one block get neighbouring numbers, so sorted keys hold whole blocks.
-    by_block = np.argsort(block, kind="stable")
-    rank = np.empty_like(by_block)
-    rank[by_block] = np.arange(len(by_block))
-    inside = ids > 0
-    for length in range(1, LONGEST + 1):
-        places = len(ids) - length + 1
-        if places <= 0:
-            return
-        key, whole = np.zeros(places, np.int64), np.ones(places, bool)
+
+    def __init__(self, lang: str, ids: np.ndarray, counted: int, numbers: _Numbers) -> None:
+        self.lang, self.ids, self.counted, self.numbers = lang, ids, counted, numbers
+        self.inside = ids > 0
+
+    def whole(self, length: int) -> np.ndarray:
+        """Where phrases of so many words start."""
+        out = np.ones(max(0, len(self.ids) - length + 1), bool)
         for i in range(length):
-            word = ids[i : i + places]
-            key = key << _ID_BITS | (rank[word] if i == length - 1 else word)
-            whole &= inside[i : i + places]
-        whole[: max(0, counted - length + 1)] = False
-        key, counts = np.unique(key[whole], return_counts=True)
-        if length == 1:
-            # The phrase of no words occurs once for every word.
-            key, counts = np.append(key, rank[0]), np.append(counts, whole.sum())
-        following, prefix = by_block[key & (1 << _ID_BITS) - 1], key >> _ID_BITS
-        edge = (prefix[1:] != prefix[:-1]) | (block[following[1:]] != block[following[:-1]])
-        starts = np.flatnonzero(np.append(True, edge)) if len(key) else np.zeros(0, np.int64)
-        for at in range(0, len(starts), _ROWS):
-            first = starts[at : at + _ROWS]
-            end = starts[at + _ROWS] if at + _ROWS < len(starts) else len(key)
-            before = [words.take(pa.array(prefix[first] >> _ID_BITS * i & (1 << _ID_BITS) - 1)) for i in reversed(range(length - 1))]
-            offsets = pa.array(np.append(first, end) - first[0], pa.int32())
-            columns = [
-                pa.array([lang] * len(first), pa.string()),
-                pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(first), pa.string()),
-                pa.array(block[following[first]], pa.int32()),
-                pa.ListArray.from_arrays(offsets, words.take(pa.array(following[first[0] : end]))),
-                pa.ListArray.from_arrays(offsets, pa.array(counts[first[0] : end], pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "block", "next", "counts"])
-
-
-def _stripes(blocks: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out &= self.inside[i : i + len(out)]
+        out[: max(0, self.counted - length + 1)] = False
+        return out
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the single word and of the pair that start at each place."""
+        word = (self.numbers.hashes ^ np.uint64(xxhash.xxh64_intdigest(self.lang.encode()))) * np.uint64(0xFF51AFD7ED558CCD)
+        word = (word ^ word >> np.uint64(32))[self.ids]
+        pair = (word[:-1] ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) + word[1:]
+        return word, (pair ^ pair >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _numbered(handed_out):
+    """Read texts as numbered words, and hand them out before there are too many."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, found, size, carried = _Numbers(), {}, 0, {}
 
-        def handed_out() -> Iterator[pa.RecordBatch]:
-            words = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
-            block = np.fromiter((zlib.crc32(w) % blocks for w in numbers), np.int64, len(numbers))
+        def full() -> Iterator[pa.RecordBatch]:
             for lang, ids in found.items():
-                yield from _stripe_rows(lang, np.concatenate(ids), carried.get(lang, 0), words, block)
+                yield from handed_out(_Words(lang, np.concatenate(ids), carried.get(lang, 0), numbers))
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
@@ -118,13 +126,117 @@ def _stripes(blocks: int):
                     before = min(at, LONGEST - 1)
                     part = words[at - before : at + PART]
                     if before or size + len(part) > WORDS_AT_ONCE:
-                        yield from handed_out()
+                        yield from full()
                         numbers, found, size, carried = _Numbers(), {}, 0, {lang: before}
                     found.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, part), np.int64, len(part)))
                     size += len(part)
-        yield from handed_out()
+        yield from full()
 
-    return count
+    return read
+
+
+def _hash_counts(words: _Words) -> Iterator[pa.RecordBatch]:
+    """Counts of words and pairs by hash, dealt into buckets."""
+    values, counts = np.unique(np.concatenate([h[words.whole(i)] for i, h in enumerate(words.hashes(), 1)]), return_counts=True)
+    bucket = values >> np.uint64(64 - _BUCKET_BITS)
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(values) else np.zeros(0, np.int64)
+    # The next 32 bits tell the hashes of a bucket apart well enough.
+    rows = values << np.uint64(_BUCKET_BITS) & _HIGH | counts.astype(np.uint64)
+    found = [part.tobytes() for part in np.split(rows, starts[1:])][: len(starts)]
+    yield pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), pa.array(found, pa.binary())], ["bucket", "found"])
+
+
+def _frequent(least: int):
+    """The bits of each bucket, from rows sorted by bucket; counts are added up as they come."""
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, parts, size = None, [], 0
+
+        def added() -> np.ndarray:
+            rows = np.sort(np.concatenate(parts))
+            value = rows & _HIGH
+            start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+            # Sums stop at the largest count that fits.
+            return value[start] | np.minimum(np.add.reduceat(rows & ~_HIGH, start), ~_HIGH)
+
+        def marked() -> pd.DataFrame:
+            rows = added()
+            bits = np.zeros(1 << MARK_BITS - _BUCKET_BITS, bool)
+            bits[rows[rows & ~_HIGH >= least] >> np.uint64(64 - MARK_BITS + _BUCKET_BITS)] = True
+            return pd.DataFrame({"bucket": [current], "bits": [np.packbits(bits).tobytes()]})
+
+        for batch in batches:
+            for bucket, found in zip(batch["bucket"], batch["found"], strict=True):
+                if bucket != current:
+                    if parts:
+                        yield marked()
+                    current, parts, size = bucket, [], 0
+                parts.append(np.frombuffer(found, np.uint64))
+                size += len(parts[-1])
+                if size > 2 * len(parts[0]) + PART:
+                    parts = [added()]
+                    size = len(parts[0])
+        if parts:
+            yield marked()
+
+    return mark
+
+
+def frequent_marks(texts: DataFrame, least: int) -> Broadcast:
+    """Packed bits, set where the hash of a word or pair falls that occurs ``least`` times or more."""
+    counts = texts.mapInArrow(_numbered(_hash_counts), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
+    found = counts.mapInPandas(_frequent(least), "bucket int, bits binary").toPandas()
+    bits = np.zeros((1 << _BUCKET_BITS, 1 << MARK_BITS - _BUCKET_BITS - 3), np.uint8)
+    for bucket, part in zip(found["bucket"], found["bits"], strict=True):
+        bits[bucket] = np.frombuffer(part, np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _stripes(blocks: int, marks: Broadcast):
+    """The stripes of a task's texts, of frequent words and pairs only."""
+
+    def marked(hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - MARK_BITS)
+        return (marks.value[place >> np.uint64(3)] >> (7 - place % np.uint64(8)).astype(np.uint8) & 1).astype(bool)
+
+    def rows(words: _Words) -> Iterator[pa.RecordBatch]:
+        single, pair = map(marked, words.hashes())
+        frequent = {1: single, 2: pair, 3: pair[:-1] & pair[1:]}
+        text = words.numbers.texts
+        # Words of one block get neighbouring numbers, so sorted keys hold whole blocks.
+        block = (words.numbers.hashes % np.uint64(blocks)).astype(np.int64)
+        by_block = np.argsort(block, kind="stable")
+        rank = np.empty_like(by_block)
+        rank[by_block] = np.arange(len(by_block))
+        for length in range(1, LONGEST + 1):
+            whole = words.whole(length)
+            start = np.flatnonzero(whole & frequent[length][: len(whole)])
+            key = np.zeros(len(start), np.int64)
+            for i in range(length):
+                word = words.ids[start + i]
+                key = key << _ID_BITS | (rank[word] if i == length - 1 else word)
+            key, counts = np.unique(key, return_counts=True)
+            if length == 1:
+                # The phrase of no words occurs once for every word.
+                key, counts = np.append(key, rank[0]), np.append(counts, whole.sum())
+            following, prefix = by_block[key & (1 << _ID_BITS) - 1], key >> _ID_BITS
+            edge = (prefix[1:] != prefix[:-1]) | (block[following[1:]] != block[following[:-1]])
+            starts = np.flatnonzero(np.append(True, edge)) if len(key) else np.zeros(0, np.int64)
+            for at in range(0, len(starts), _ROWS):
+                first = starts[at : at + _ROWS]
+                end = starts[at + _ROWS] if at + _ROWS < len(starts) else len(key)
+                before = [text.take(pa.array(prefix[first] >> _ID_BITS * i & (1 << _ID_BITS) - 1)) for i in reversed(range(length - 1))]
+                offsets = pa.array(np.append(first, end) - first[0], pa.int32())
+                columns = [
+                    pa.array([words.lang] * len(first), pa.string()),
+                    pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(first), pa.string()),
+                    pa.array(block[following[first]], pa.int32()),
+                    pa.ListArray.from_arrays(offsets, text.take(pa.array(following[first[0] : end]))),
+                    pa.ListArray.from_arrays(offsets, pa.array(counts[first[0] : end], pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "block", "next", "counts"])
+
+    return _numbered(rows)
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
@@ -134,7 +246,8 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     number of all words.  ``texts`` has ``lang`` and ``text`` without nulls.
     """
     blocks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stripes = texts.select("lang", "text").mapInArrow(_stripes(blocks), _STRIPE).repartition("lang", "prefix", "block")
+    texts = texts.select("lang", "text")
+    stripes = texts.mapInArrow(_stripes(blocks, frequent_marks(texts, least)), _STRIPE).repartition("lang", "prefix", "block")
     entries = stripes.select("lang", "prefix", "block", F.inline(F.arrays_zip("next", "counts")))
     merged = entries.groupBy("lang", "prefix", "block", "next").agg(F.sum("counts").alias("f"))
     return merged.where(F.col("f") >= least).select("lang", "prefix", "next", "f")

@@ -31,6 +31,15 @@ LIMIT = 512
 KNOWN_PIECES = 1 << 20
 KNOWN_LENGTH = 64
 
+# Marks of one byte, each a token of its own behind a letter.
+_MARKS = tuple(".,;:!?)")
+# Byte-level vocabularies write each byte as a character: visible Latin-1
+# characters stand for themselves, the other bytes follow from code point 256.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+# Below this character, every version of Unicode has the same letters.
+LETTERS_END = "\u0220"
+
 # All white space of Unicode and the separators that some libraries add to it.
 _SPACE = r"\t-\r\x1c-\x20\x85\xa0  -     　"
 # White space in a row is taken together, so a space with more beside it is no place to cut.
@@ -50,6 +59,32 @@ def frequent_words(tokenizer: Tokenizer) -> dict[str, int]:
     return dict(zip(words, (len(e) for e in tokenizer.encode_batch(words, add_special_tokens=False)), strict=True))
 
 
+class PieceCounts(dict):
+    """Token counts of pieces: those given at first, others as they are asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int]) -> None:
+        super().__init__(frequent)
+        self.tokenizer = tokenizer
+        self.frequent = frequent
+
+    def __missing__(self, piece: str) -> int:
+        word = piece.removeprefix(" ")
+        if piece[-1:] in _MARKS and piece[-2:-1].isalpha():
+            # Punctuation after a letter is a token of its own.
+            count = self[piece[:-1]] + 1
+        elif word.isalpha() and max(word) < LETTERS_END:
+            # Letters alone are one pre-token, which goes straight to the model.
+            count = len(self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)))
+        else:
+            count = len(self.tokenizer.encode(piece, add_special_tokens=False))
+        if len(piece) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_PIECES:
+                self.clear()
+                self.update(self.frequent)
+            self[piece] = count
+        return count
+
+
 class TokenCounter:
     """Counts tokens as the tokenizer gives them: no template, truncation or padding."""
 
@@ -57,29 +92,14 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.frequent = frequent
-        self.known: dict[str, int] = dict(frequent)
+        self.known = PieceCounts(self.tokenizer, frequent)
         # A special string ends the text before it, wherever it stands.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _encoded(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def count(self, text: str) -> int:
         if any(s in text for s in self.special):
-            return self._encoded([text])[0]
-        parts = pieces(text)
-        try:
-            return sum(map(self.known.__getitem__, parts))
-        except KeyError:
-            pass
-        if len(self.known) > KNOWN_PIECES:
-            self.known = dict(self.frequent)
-        new = list(set(parts) - self.known.keys())
-        found = dict(zip(new, self._encoded(new), strict=True))
-        total = sum(found[p] if p in found else self.known[p] for p in parts)
-        self.known.update((p, n) for p, n in found.items() if len(p) <= KNOWN_LENGTH)
-        return total
+            return len(self.tokenizer.encode(text, add_special_tokens=False))
+        return sum(map(self.known.__getitem__, pieces(text)))
 
 
 def default_tokenizer() -> str:
