@@ -27,6 +27,10 @@ DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
+# Event times of vehicles: every field padded, up to six fraction digits, in UTC.
+UTC_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)(?:Z|\+00:00|\+00:00Z)\z"
+
+
 def _part(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(text, pattern, group).cast("int")
 
@@ -44,6 +48,13 @@ def instant(text: Column, tz: str | Column = "UTC") -> Column:
     return F.when(m & (y >= 1) & _clock_ok(h, mi, s), ts)
 
 
+def utc_instant(text: Column) -> Column:
+    """ISO date-time text marked as UTC (``Z``, ``+00:00`` or both) as a TIMESTAMP, null if invalid."""
+    y, mo, d, h, mi = (_part(text, UTC_PATTERN, i) for i in range(1, 6))
+    s = F.regexp_extract(text, UTC_PATTERN, 6).cast("decimal(8,6)")
+    return F.when(text.rlike(UTC_PATTERN), F.when((y >= 1) & _clock_ok(h, mi, F.floor(s)), F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))))
+
+
 def epoch_millis(text: Column, tz: str | Column = "UTC") -> Column:
     """Date-time text read as wall time in ``tz``, as milliseconds since the epoch."""
     return F.unix_millis(instant(text, tz))

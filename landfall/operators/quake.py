@@ -30,6 +30,11 @@ def _first_fail(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
+def _with_coordinates(df: DataFrame, read) -> DataFrame:
+    """Add the parsed coordinates, each text parsed once in a projection of its own."""
+    return df.withColumns({f"_d_{n}": decimals.parse_decimal(read(n)) for n in ("Latitude", "Longitude")})
+
+
 def _finish(df: DataFrame, typed: dict[str, Column], failed: dict[str, Column], carried: list[str]) -> DataFrame:
     staged = df.select(
         *carried,
@@ -52,12 +57,12 @@ def typed_for_avro(df: DataFrame, tz: str = "UTC") -> DataFrame:
         "Date": timetext.calendar_date(c["Date"]),
         "Hour": timetext.time_millis(c["Hour"]),
         "Location": c["Location"],
-        "Latitude": decimals.round_half_even(c["Latitude"], 5, 3),
-        "Longitude": decimals.round_half_even(c["Longitude"], 6, 3),
+        "Latitude": decimals.half_even(F.col("_d_Latitude"), 5, 3),
+        "Longitude": decimals.half_even(F.col("_d_Longitude"), 6, 3),
     }
     failed = {n: F.col(f"_t_{n}").isNull() for n in QUAKE_COLUMNS}
     carried = [n for n in df.columns if n not in QUAKE_COLUMNS]
-    return _finish(df, typed, failed, carried)
+    return _finish(_with_coordinates(df, F.col), typed, failed, carried)
 
 
 def typed_for_parquet(df: DataFrame, rounding: str = "exact") -> DataFrame:
@@ -68,7 +73,7 @@ def typed_for_parquet(df: DataFrame, rounding: str = "exact") -> DataFrame:
     """
     if rounding not in ("exact", "half_even"):
         raise ValueError("rounding must be 'exact' or 'half_even'")
-    to_dec = decimals.exact_decimal if rounding == "exact" else decimals.round_half_even
+    to_dec = decimals.unrounded if rounding == "exact" else decimals.half_even
     c = {n: null_if_missing(F.col(n)) for n in QUAKE_COLUMNS}
     typed = {
         "UTC_Date": timetext.wall_time(c["UTC_Date"]),
@@ -77,15 +82,15 @@ def typed_for_parquet(df: DataFrame, rounding: str = "exact") -> DataFrame:
         "Date": timetext.calendar_date(c["Date"]),
         "Hour": timetext.time_millis(c["Hour"]),
         "Location": c["Location"],
-        "Latitude": to_dec(c["Latitude"], 5, 3),
-        "Longitude": to_dec(c["Longitude"], 6, 3),
+        "Latitude": to_dec(F.col("_d_Latitude"), 5, 3),
+        "Longitude": to_dec(F.col("_d_Longitude"), 6, 3),
     }
     failed = {
         n: (F.lit(False) if n in TEXT_COLUMNS else null_if_missing(F.col(f"_in_{n}")).isNotNull() & F.col(f"_t_{n}").isNull())
         for n in QUAKE_COLUMNS
     }
     carried = [n for n in df.columns if n not in QUAKE_COLUMNS]
-    return _finish(df, typed, failed, carried)
+    return _finish(_with_coordinates(df, lambda n: null_if_missing(F.col(n))), typed, failed, carried)
 
 
 def distinct_cells(df: DataFrame, column: str) -> DataFrame:

@@ -22,7 +22,7 @@ from landfall.functions.cells import sample_bucket
 from landfall.operators import audit as audit_ops
 from landfall.operators import quake as quake_ops
 from landfall.operators.rows import rows_where
-from landfall.schemas.declared import EARTHQUAKE_AVRO, EARTHQUAKE_PARQUET
+from landfall.schemas.declared import EARTHQUAKE_AVRO, EARTHQUAKE_PARQUET, Field, Schema
 from landfall.sinks import files
 from landfall.sources import csv, datasets, text
 
@@ -39,10 +39,13 @@ class Conversion:
     rejects: str
 
 
-def scan_csv(spark: SparkSession, path: str, carry: tuple[str, ...] = (), layout: csv.Layout = csv.Layout()) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, carry: tuple[str, ...] = (), layout: csv.Layout = csv.Layout(), names: list[str] | None = None
+) -> DataFrame:
     """The earthquake CSV with every cell a string; ``carry`` names extra columns
-    (such as a row number) read along with the declared ones."""
-    df = csv.read_strings(spark, path, [*carry, *QUAKE_COLUMNS], layout)
+    (such as a row number) read along with the declared ones, and ``names`` is
+    the header if it is known already."""
+    df = csv.read_strings(spark, path, [*carry, *QUAKE_COLUMNS], layout, names)
     if "row_no" in carry:
         df = df.withColumn("row_no", F.col("row_no").cast("bigint"))
     return df
@@ -113,13 +116,42 @@ def read_converted_parquet(spark: SparkSession, path: str) -> DataFrame:
     return datasets.read_parquet(spark, path, EARTHQUAKE_PARQUET.spark_type(parquet=True))
 
 
+def load_folder(
+    spark: SparkSession, path: str, output: str, codec: str = "deflate", tz: str = "UTC", key: str | None = None, layout: csv.Layout = csv.Layout(multiline=True)
+) -> Conversion:
+    """Load earthquake CSV files whose headers differ into one typed Avro dataset.
+
+    ``path`` is a folder or glob.  Columns are matched by exact header name, so
+    their order, other columns and other files never change a value.  An empty
+    cell is empty text.  ``key`` names a whole-number column that the records
+    keep.  Records that don't type are set aside with their file.  A file whose
+    header lacks a declared column fails the load before anything is written.
+    """
+    carry = [key] if key else []
+    cells = csv.verbatim(csv.read_folder(spark, path, [*carry, *QUAKE_COLUMNS], layout), QUAKE_COLUMNS)
+    typed = quake_ops.typed_for_avro(cells.withColumns({k: F.col(k).try_cast("bigint") for k in carry}), tz)
+    if key:
+        typed = typed.withColumn("failed_column", F.when(F.col(key).isNull(), key).otherwise(F.col("failed_column")))
+    schema = Schema(EARTHQUAKE_AVRO.name, tuple(Field(k, "long") for k in carry) + EARTHQUAKE_AVRO.fields)
+    rejects = output.rstrip("/") + "_rejects"
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The first write fills the cache, so that no row is typed twice.
+        files.write_avro(rows_where(typed, F.col("failed_column").isNull(), schema.names()), output, schema, codec)
+        rejected = rows_where(typed, F.col("failed_column").isNotNull(), ["file_name", *carry, "failed_column"])
+        rejected.withColumnRenamed("failed_column", "column").write.parquet(rejects)
+    finally:
+        typed.unpersist()
+    return Conversion(output, rejects)
+
+
 AVRO_CODECS = ("null", "deflate", "snappy")
 PARQUET_CODECS = ("NONE", "SNAPPY", "GZIP", "LZ4")
 
 
-def _convert_all_codecs(spark: SparkSession, pct: int, path: str, fmt: str, folder: str, tz: str, layout: csv.Layout) -> list[tuple]:
+def _convert_all_codecs(spark: SparkSession, pct: int, path: str, names: list[str], fmt: str, folder: str, tz: str, layout: csv.Layout) -> list[tuple]:
     """Type one input for one format once, then write it under each codec."""
-    scanned = scan_csv(spark, path, layout=layout)
+    scanned = scan_csv(spark, path, layout=layout, names=names)
     typed = quake_ops.typed_for_avro(scanned, tz) if fmt == "avro" else quake_ops.typed_for_parquet(scanned, "half_even")
     kept = rows_where(typed, F.col("failed_column").isNull(), QUAKE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     out_rows = []
@@ -151,9 +183,10 @@ def codec_matrix(
     path``.
     """
     session.prepare(spark)
-    units = [(pct, path, fmt) for pct, path in inputs.items() for fmt in ("avro", "parquet")]
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        done = [pool.submit(_convert_all_codecs, spark, pct, path, fmt, folder, tz, layout) for pct, path, fmt in units]
+        headers = pool.map(lambda path: csv.header(spark, path), inputs.values())
+        units = [(pct, path, names, fmt) for (pct, path), names in zip(inputs.items(), headers, strict=True) for fmt in ("avro", "parquet")]
+        done = [pool.submit(_convert_all_codecs, spark, *unit, folder, tz, layout) for unit in units]
         planned = [row for job in done for row in job.result()]
     outputs = spark.createDataFrame(
         planned, "sample_pct int, format string, codec string, rows bigint, input_file string, path string"

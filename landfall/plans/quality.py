@@ -89,6 +89,35 @@ def unknown_key_rows(spark: SparkSession, tables: str) -> DataFrame:
     return fan.unionByName(vehicle)
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Per ``source`` and ``file_name``: its ``lines``, and its ``repeats`` of an earlier line of the source.
+
+    Lines are in order of ``landed_at``, then file, line number and id.  Every text
+    has one first line, so a file's repeats are its lines without the first ones
+    among them.  A line that was sent many times is one row per task before any
+    row moves.
+    """
+    place = F.struct("landed_at", "file_name", "line_no", "line_id")
+    first = lines.groupBy("source", F.sha2("value", 256).alias("digest")).agg(F.min(place)["file_name"].alias("file_name"))
+    counts = lines.groupBy("source", "file_name").agg(F.count("*").alias("lines"), F.lit(0).cast("long").alias("first"))
+    counts = counts.unionByName(first.groupBy("source", "file_name").agg(F.lit(0).cast("long").alias("lines"), F.count("*").alias("first")))
+    both = counts.groupBy("source", "file_name").agg(F.sum("lines").alias("lines"), F.sum("first").alias("first"))
+    return both.select("source", "file_name", "lines", (F.col("lines") - F.col("first")).alias("repeats"))
+
+
+REPEATED_LINES_SQL = """
+WITH l AS (SELECT 'fan' AS source, * FROM fan_lines UNION ALL SELECT 'vehicle', * FROM vehicle_lines)
+SELECT source, file_name, count(*) AS lines, count(*) FILTER (n > 1) AS repeats
+FROM (SELECT *, row_number() OVER (PARTITION BY source, value ORDER BY landed_at, file_name, line_no, line_id) AS n FROM l) GROUP BY ALL
+"""
+
+
+def repeated_line_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines of each landed fan and vehicle file were sent before."""
+    fan = fan_plans.fan_lines(spark, tables).withColumn("source", F.lit("fan"))
+    return repeated_lines(fan.unionByName(vehicle_plans.vehicle_lines(spark, tables).withColumn("source", F.lit("vehicle"))))
+
+
 def reject_summary(
     fan_rejects: DataFrame,
     vehicle_rejects: DataFrame,

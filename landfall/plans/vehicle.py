@@ -148,6 +148,69 @@ def run_split(
     return SplitRun(telemetry, implements, rejects, outbox, topics)
 
 
+@dataclass(frozen=True)
+class FileLoad:
+    """Outputs of one load of whole files; ``files`` tells what became of each file."""
+
+    telemetry: str
+    implements: str
+    rejects: str
+    files: str
+
+
+def load_whole_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    root: str,
+    run_time: dt.datetime | None = None,
+    outbox: str | None = None,
+    kafka_options: dict[str, str] | None = None,
+    topics: tuple[str, str] = (TELEMETRY_TOPIC, IMPLEMENT_TOPIC),
+) -> FileLoad:
+    """Load each landed file into both outputs as a whole, or refuse it.
+
+    One line that a branch can't type refuses its file: none of its lines reach an
+    output, and the bad ones are set aside with their branch and reason.  Files
+    are announced once telemetry, implements and the list of files are complete.
+    """
+    session.prepare(spark)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    telemetry, implements = split_folders(root, run_time)
+    stamp = telemetry.rpartition("_")[2]
+    run = FileLoad(telemetry, implements, f"{root.rstrip('/')}/rejects/files_{stamp}", f"{root.rstrip('/')}/files/{stamp}")
+    failures = {"parse": (~F.col("is_object"), F.lit("json"))} | {
+        b: (F.col("is_object") & F.col(f"{b}_fail").isNotNull(), F.col(f"{b}_fail")) for b in ("telemetry", "implement")
+    }
+    failed = F.array_compact(F.array(*[F.when(bad, F.struct(F.lit(b).alias("branch"), reason.alias("reason"))) for b, (bad, reason) in failures.items()]))
+    typed = vops.typed_lines(lines.select(*LINE_COLUMNS)).withColumn("failed", failed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = F.size("failed") > 0
+        files_ = typed.groupBy("file_name").agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("implement_present")).alias("implements"),
+            F.count_if(bad).alias("bad_lines"),
+            F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
+        )
+        loaded = F.col("bad_lines") == 0
+        counts = [F.when(loaded, F.col(c)).otherwise(0).alias(n) for c, n in (("lines", "telemetry_records"), ("implements", "implement_records"))]
+        files_.select("file_name", "lines", loaded.alias("loaded"), *counts, "bad_lines", "first_bad_line").write.parquet(run.files)
+        whole = typed.join(spark.read.parquet(run.files).where("loaded").select("file_name"), "file_name", "left_semi")
+        rejected = typed.select(*LINE_COLUMNS, F.inline("failed"))
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [
+                pool.submit(files.write_avro, telemetry_records(whole), telemetry, VEHICLE_TELEMETRY, "snappy"),
+                pool.submit(files.write_parquet, implement_records(whole), implements, "NONE"),
+                pool.submit(rejected.write.parquet, run.rejects),
+            ]
+            for job in jobs:
+                job.result()
+    finally:
+        typed.unpersist()
+    if outbox or kafka_options:
+        announce(spark, telemetry, implements, run_time, outbox, kafka_options, topics)
+    return run
+
+
 def split_report(spark: SparkSession, run: SplitRun) -> DataFrame:
     """Per branch: format, codec, records written, non-empty files and events published."""
     parts = []
@@ -306,6 +369,13 @@ def split_rows(spark: SparkSession, tables: str) -> DataFrame:
     return split_report(spark, _split(spark, tables))
 
 
+def whole_file_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the landed files whole or not at all, and tell what became of each."""
+    root = session.fresh_dir(spark, "vehicle_files")
+    run = load_whole_files(spark, vehicle_lines(spark, tables), root, outbox=f"{root}/outbox")
+    return spark.read.parquet(run.files)
+
+
 def split_reject_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Run the split and read its reject side table back."""
     run = _split(spark, tables)
@@ -605,3 +675,13 @@ SELECT line_id, file_name, line_no, value, 'implement' FROM ({_OBJECT_LINES})
 WHERE coalesce(json_type(value, '$.Implement'), 'NULL') <> 'NULL'
   AND line_id NOT IN (SELECT line_id FROM ({IMPLEMENT_ROWS_SQL}))
 """
+
+# Expected fate (DuckDB) of each landed file when one bad line refuses it.
+WHOLE_FILES_SQL = f"""
+WITH bad AS (SELECT DISTINCT line_id FROM ({VEHICLE_REJECTS_SQL})), f AS (
+    SELECT file_name, count(*) AS lines, count(i.line_id) AS implements, count(b.line_id) AS bad_lines, min(line_no) FILTER (b.line_id IS NOT NULL) AS first_bad_line
+    FROM vehicle_lines l LEFT JOIN bad b USING (line_id) LEFT JOIN (SELECT line_id FROM ({IMPLEMENT_ROWS_SQL})) i USING (line_id) GROUP BY file_name
+)
+SELECT file_name, lines, bad_lines = 0 AS loaded, CASE WHEN bad_lines = 0 THEN lines ELSE 0 END AS telemetry_records,
+       CASE WHEN bad_lines = 0 THEN implements ELSE 0 END AS implement_records, bad_lines, first_bad_line FROM f
+"""
