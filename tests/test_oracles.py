@@ -1,6 +1,6 @@
 import pytest
 
-from landfall.plans import fan, quake, quality, vehicle
+from landfall.plans import audience, fan, faults, quake, quality, usage, vehicle
 from oracle import assert_same_rows
 
 CASES = [
@@ -25,6 +25,11 @@ CASES = [
     (fan.parse_enrich_rows, fan.PARSE_ENRICH_SQL),
     (quality.unknown_key_rows, quality.UNKNOWN_KEYS_SQL),
     (quality.epoch_millis_texts, quality.EPOCH_MILLIS_TEXTS_SQL),
+    (quality.repeated_line_rows, quality.REPEATED_LINES_SQL),
+    (audience.race_engagement_rows, audience.RACE_ENGAGEMENT_SQL),
+    (vehicle.whole_file_rows, vehicle.WHOLE_FILES_SQL),
+    (usage.daily_usage_rows, usage.DAILY_USAGE_SQL),
+    (faults.fault_episode_rows, faults.FAULT_EPISODES_SQL),
 ]
 
 
