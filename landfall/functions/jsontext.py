@@ -7,8 +7,8 @@ keeping its last value.  Spark's variant parser checks the grammar but stops
 after the first value, so trailing text is detected separately: with string
 literals masked, the brackets of a container must close exactly once, at the
 last non-blank character.  Non-finite numbers, which a variant cannot hold,
-are rewritten to their names as strings before parsing and flagged, so typed
-access can still read them as numbers.
+are rewritten before parsing to strings that begin with a digest of the line.  No
+string of the line itself does, so typed access tells the two apart.
 
 Everything here is a built-in Spark expression: no Python runs per row.
 """
@@ -33,8 +33,8 @@ class Parsed:
 
     ``value`` is the variant (null when the text is not valid JSON), ``kind``
     the kind of the top value (object, array, string, number, boolean, null;
-    null when invalid) and ``non_finite`` whether bare NaN or Infinity tokens
-    were rewritten to strings.
+    null when invalid) and ``non_finite`` what stands before the names of bare NaN
+    and Infinity tokens that were rewritten to strings; null if there were none.
     """
 
     value: str
@@ -77,7 +77,10 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
     out = df.withColumn(d, F.try_parse_json(t))
     out = out.withColumns(
         {
-            rw: F.when(F.col(d).isNull() & t.rlike("NaN|Infinity"), F.regexp_replace(t, _NON_FINITE_TOKEN, '$1"$2"')),
+            rw: F.when(
+                F.col(d).isNull() & t.rlike("NaN|Infinity"),
+                F.regexp_replace(t, F.lit(_NON_FINITE_TOKEN), F.concat(F.lit('$1"'), F.md5(t), F.lit('$2"'))),
+            ),
             first: F.regexp_extract(t, r"^[ \t\n\r]*(.)", 1),
         }
     )
@@ -105,7 +108,7 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
                 .when(fc == "n", "null")
                 .otherwise("number"),
             ),
-            names.non_finite: F.when(F.col(valid), F.col(nf)),
+            names.non_finite: F.when(F.col(valid) & F.col(nf), F.md5(t)),
         }
     ).drop(cand, nf, first, valid)
     return out, names
@@ -162,20 +165,20 @@ def member(v: str, *keys: str) -> str:
     return at(v, *keys).get("variant")
 
 
-_NON_FINITE_TEXTS = ", ".join(sql_string(f'"{n}"') for n in NON_FINITE_NAMES)
+# Length of the digest before the name of a rewritten number.
+_DIGEST = 32
 
 
 def kind_of_text(t: str, non_finite: str | None = None) -> str:
     """SQL for the kind of a value from its JSON text ``t`` (SQL): absent (null
     text), null, string, number, boolean, object or array.  With
-    ``non_finite`` (a flag column), strings that stand for rewritten NaN or
-    Infinity tokens count as numbers."""
+    ``non_finite`` (its column), strings that stand for rewritten NaN or Infinity
+    tokens count as numbers."""
     string_kind = "'string'"
     if non_finite is not None:
-        string_kind = (
-            f"CASE WHEN coalesce({ident(non_finite)}, false) AND {t} IN ({_NON_FINITE_TEXTS}) "
-            "THEN 'number' ELSE 'string' END"
-        )
+        nf = ident(non_finite)
+        texts = ", ".join(f"""concat('"', {nf}, '{n}"')""" for n in NON_FINITE_NAMES)
+        string_kind = f"CASE WHEN {nf} IS NOT NULL AND {t} IN ({texts}) THEN 'number' ELSE 'string' END"
     return (
         f"CASE WHEN {t} IS NULL THEN 'absent' WHEN {t} = 'null' THEN 'null' "
         f"WHEN startswith({t}, '\"') THEN {string_kind} "
@@ -244,10 +247,10 @@ def _string_value(loc: Loc, text: str | None) -> str:
 
 def _double_value(loc: Loc, text: str | None) -> str:
     """SQL for a JSON number's double, from its canonical text when known (a
-    rewritten non-finite number is a quoted name)."""
-    if not text:
-        return loc.get("double")
-    return f"CASE WHEN startswith({text}, '\"') THEN try_cast(substring({text}, 2, length({text}) - 2) AS DOUBLE) ELSE try_cast({text} AS DOUBLE) END"
+    rewritten non-finite number is a quoted name behind a digest)."""
+    t = _text(loc, text)
+    name = f"try_cast(substring({t}, {_DIGEST + 2}, length({t}) - {_DIGEST + 2}) AS DOUBLE)"
+    return f"CASE WHEN startswith({t}, '\"') THEN {name} ELSE {f'try_cast({text} AS DOUBLE)' if text else loc.get('double')} END"
 
 
 def as_string(sub: str | Loc, kind: str, text: str | None = None) -> Typed:

@@ -31,9 +31,13 @@ class Conformed:
         return [F.col(c).alias(name) for name, c in self.columns]
 
 
-def _typed_scalar(f: Field, sub: J.Loc, kind: str, text: str) -> J.Typed:
+def _typed_scalar(f: Field, sub: J.Loc, kind: str, text: str, non_finite: str) -> J.Typed:
     if f.type == "map<float>":
-        m = sub.get("map<string,double>")
+        x = J.Loc("x")
+        each = J.as_double(x, J.kind_of_text(x.text(), non_finite)).value_sql
+        # Lines with a bare NaN or Infinity are rare; only they are read value by value.
+        rewritten = f"transform_values({sub.get('map<string,variant>')}, (k, x) -> {each})"
+        m = f"(CASE WHEN {J.ident(non_finite)} IS NULL THEN {sub.get('map<string,double>')} ELSE {rewritten} END)"
         return J.Typed(f"CASE WHEN {kind} = 'object' THEN transform_values({m}, (k, x) -> CAST(x AS FLOAT)) END", kind)
     if f.logical == "timestamp-millis":
         t = J.as_integer_literal(sub, kind, J.INT64, text)
@@ -100,7 +104,7 @@ def conform_fields(
             value = F.when(ok_kind, F.struct(*inner.select_fields()))
             is_bad = F.expr(f"NOT ({k} IN ('absent', 'null', 'object'))") | (ok_kind & F.col(inner.first_bad).isNotNull())
         else:
-            typed = _typed_scalar(f, locs[f.name], k, J.ident(sub[f.name]))
+            typed = _typed_scalar(f, locs[f.name], k, J.ident(sub[f.name]), non_finite)
             value, is_bad = typed.value, typed.bad
         values[val[f.name]] = value.cast(f.spark_type())
         values[bad[f.name]] = is_bad

@@ -179,11 +179,11 @@ def _final(name: str, how: str) -> str:
     return r
 
 
-def _wear_map() -> tuple[str, str]:
+def _wear_map(non_finite: str) -> tuple[str, str]:
     """SQL of the wear map (values as floats, {} when absent) and of its error flag."""
     m = _loc("dd_wear").get("map<string,variant>")
     x = J.Loc("x")
-    x_float = J.to_float32(J.as_float_like(x, J.kind_of_text(x.text()), allow_bool=True)).value_sql
+    x_float = J.to_float32(J.as_float_like(x, J.kind_of_text(x.text(), non_finite), allow_bool=True)).value_sql
     converted = f"transform_values({m}, (k, x) -> {x_float})"
     value = f"CASE WHEN {_k('dd_wear')} = 'object' THEN {converted} ELSE CAST(map() AS MAP<STRING, FLOAT>) END"
     bad = _or(_group_bad("dd_wear"), f"exists(map_values(_r_wear), y -> y IS NULL)")
@@ -213,7 +213,7 @@ def _falsy_diagnostics() -> str:
     return _or(
         _absent("dd"),
         f"(NOT ({known}) AND {_loc('dd').text()} IN ('{{}}', '[]', '\"\"', 'false'))",
-        f"({_k('dd')} = 'number' AND {_loc('dd').get('double')} = 0)",
+        f"({_k('dd')} = 'number' AND {J.as_double(_loc('dd'), _k('dd')).value_sql} = 0)",
     )
 
 
@@ -235,7 +235,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     kinds.update({f"_k_{g}": _group_kind(g, parsed.non_finite) for g in GROUPS})
     df = df.withColumns({n: F.expr(e) for n, e in kinds.items()})
     # 4. first typing step of each leaf, and the wear map.
-    wear_value, wear_bad = _wear_map()
+    wear_value, wear_bad = _wear_map(parsed.non_finite)
     raw = {f"_r_{name}": _raw(path, how) for name, (path, how) in _LEAVES.items()}
     raw["_r_wear"] = wear_value
     raw["_diag_null"] = _falsy_diagnostics()

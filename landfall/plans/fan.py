@@ -9,6 +9,7 @@ line twice.  Kept plus rejected lines equal the input lines.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -106,9 +107,14 @@ def load_and_announce(
     tz: str = "UTC",
 ) -> FanRun:
     """Daily run: reload all lines into the Avro output, replacing it, then publish
-    one completion event.  The event is sent only after the write commits; a
-    failed load raises and sends nothing, and a rerun leaves the same output."""
-    run = run_etl(spark, lines, output, tz=tz, mode="overwrite")
+    one completion event.  The new output is written beside the old one and takes
+    its place when it is complete, so a failed load raises, sends nothing and
+    leaves the old output as it was.  A rerun leaves the same output."""
+    output = output.rstrip("/")
+    run = FanRun(output, output + "_rejects")
+    loaded = run_etl(spark, lines, f"{output}.loading-{uuid.uuid4().hex[:12]}", tz=tz)
+    files.put_in_place(spark, loaded.rejects, run.rejects)
+    files.put_in_place(spark, loaded.output, run.output)
     msg = completion_messages(spark, output, run_time or dt.datetime.now(dt.timezone.utc), topic)
     messages.publish(msg, outbox, kafka_options)
     return run

@@ -7,8 +7,9 @@ task; nothing is funnelled into a single file.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.schemas.declared import Schema
 from landfall.session import AVRO_FORMAT
@@ -56,6 +57,24 @@ def write_parquet(df: DataFrame, path: str, codec: str = "NONE", mode: str = "er
     return path
 
 
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Move a complete output to ``target``.
+
+    What was there before is kept beside it, as ``<target>.replaced-<id>``, for its
+    owner to remove.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    storage = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    aside = path(f"{target}.replaced-{uuid.uuid4().hex[:12]}")
+    replaced = storage.exists(path(target))
+    if replaced and not storage.rename(path(target), aside):
+        raise OSError(f"{target} can't be moved aside")
+    if not storage.rename(path(written), path(target)):
+        if replaced:
+            storage.rename(aside, path(target))
+        raise OSError(f"{written} can't be moved to {target}")
+
+
 def write_jsonl(df: DataFrame, path: str) -> str:
     """Export ``df`` as UTF-8 JSON lines, replacing what the target held, with
     null fields written as JSON null rather than left out."""

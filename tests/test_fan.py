@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import brute
 from landfall import session
 from landfall.plans import fan, quality
+from landfall.sources import datasets
 
 
 def _lines(folder):
@@ -146,3 +147,30 @@ def test_schema_violations_are_set_aside(spark):
     assert [r.line_id for r in kept] == [0]
     aside = {(r.line_id, r.field, r.reason) for r in spark.read.parquet(folder).collect()}
     assert aside == {(i, "EngagementMetric_secondswatched", "schema") for i in (1, 2)}
+
+
+def _fan_line(**more):
+    """A made-up fan record that types."""
+    record = {"FanID": "F1", "RaceID": "R1", "Timestamp": "2024-05-02 10:11:12", "ViewerLocationCountry": "Chile", "DeviceType": "tv"}
+    return json.dumps({**record, "EngagementMetric_secondswatched": 5, "PredictionClicked": True, "MerchandisingClicked": False, **more})
+
+
+def test_text_that_reads_nan_stays_text_beside_a_number_that_does(spark, tmp_path):
+    # Made-up lines: NaN and Infinity once as text and once as numbers.
+    lines = [_fan_line(FanID="NaN", Comment=float("nan")), _fan_line(RaceID="Infinity", Comment=[float("inf"), "NaN"]), _fan_line(FanID=float("nan"))]
+    df = spark.createDataFrame([(i, "f", i, v) for i, v in enumerate(lines)], "line_id long, file_name string, line_no int, value string")
+    run = fan.run_etl(spark, df, str(tmp_path / "fan.avro"))
+    assert {(r.FanID, r.RaceID) for r in datasets.read_avro(spark, run.output).collect()} == {("NaN", "R1"), ("F1", "Infinity")}
+    assert [(r.line_id, r.reason) for r in spark.read.parquet(run.rejects).collect()] == [(2, "schema")]
+
+
+def test_a_failed_load_leaves_the_old_output(spark, tmp_path):
+    output, outbox = str(tmp_path / "fan.avro"), str(tmp_path / "outbox")
+    schema = "line_id long, file_name string, line_no int, value string"
+    fan.load_and_announce(spark, spark.createDataFrame([(1, "f", 1, _fan_line())], schema), output, outbox)
+    failing = spark.range(2).select("id", F.lit("f"), F.lit(1), F.when(F.col("id") == 1, F.raise_error(F.lit("made up")).cast("string")).otherwise(_fan_line(FanID="F2"))).toDF("line_id", "file_name", "line_no", "value")
+    with pytest.raises(Exception, match="made up"):
+        fan.load_and_announce(spark, failing, output, outbox)
+    assert [r.FanID for r in datasets.read_avro(spark, output).collect()] == ["F1"] and spark.read.parquet(outbox).count() == 1
+    fan.load_and_announce(spark, spark.createDataFrame([(1, "f", 1, _fan_line(FanID="F3")), (2, "f", 2, "{bad")], schema), output, outbox)
+    assert [r.FanID for r in datasets.read_avro(spark, output).collect()] == ["F3"] and spark.read.parquet(f"{output}_rejects").count() == 1
