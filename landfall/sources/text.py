@@ -38,15 +38,13 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     within its split.  A file of any size keeps its parallelism.  The offsets
     table has one row per input split; Spark broadcasts it while it is small.
     """
-    raw = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            "value",
-        )
-    )
+    raw = spark.read.text(paths)
+    return numbered(raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"), "value"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, value`` for lines scanned with the start of their file's block."""
+    raw = lines.withColumn("row_id", F.monotonically_increasing_id())
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("lines")
     )

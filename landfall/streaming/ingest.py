@@ -2,17 +2,21 @@
 
 Files are read as a stream of text lines; each line is typed alone, exactly as
 in the batch jobs (no state, no watermark), so late lines and late files are
-handled like any other.  Each output has its own checkpoint and an
-exactly-once file sink, so a stopped stream restarts where it left off and a
-restart never writes a record twice.  Runs use ``availableNow``: the stream
-consumes what has landed, then stops.
+handled like any other.  A micro-batch is read and typed once and feeds all
+outputs.  Each of them is divided by the batch's number (``batch=<n>``): a batch
+that runs again after a stop replaces its own part, so no record is written
+twice.  Runs use ``availableNow``: the stream consumes what has landed, then
+stops.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,8 @@ from landfall.operators import fan as fan_ops
 from landfall.operators import vehicle as vops
 from landfall.plans import vehicle as vplans
 from landfall.schemas.declared import FAN_ENGAGEMENT, VEHICLE_TELEMETRY
-from landfall.session import AVRO_FORMAT
+from landfall.sinks import files
+from landfall.sources import text
 
 
 @dataclass(frozen=True)
@@ -52,49 +57,32 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """A stream of the lines of files landing under ``landing`` (a folder or glob),
-    oldest file first: ``file_name, value``.  Micro-batches take at most
+    oldest file first: ``file_name, block_start, value``.  Micro-batches take at most
     ``max_files_per_trigger`` files, so a large backlog is consumed in bounded
     steps, each committed before the next.  A file counts as new however old its
     modification time is, so backfilled files are never passed over."""
     reader = spark.readStream.format("text").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), "value")
-
-
-def _run(queries) -> None:
-    try:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-
-
-def _avro_sink(df: DataFrame, path: str, checkpoint: str, schema_json: str, codec: str):
-    return (
-        df.writeStream.format(AVRO_FORMAT)
-        .option("avroSchema", schema_json)
-        .option("compression", codec)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def _parquet_sink(df: DataFrame, path: str, checkpoint: str, codec: str = "none"):
-    return (
-        df.writeStream.format("parquet")
-        .option("compression", codec)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"), "value")
+
+
+def _write_batches(lines: DataFrame, typed_lines: Callable[[DataFrame], DataFrame], outputs: list[Callable[[DataFrame, str], object]], checkpoint: str) -> None:
+    """Type each micro-batch once and hand it to every output with its part's name, until the stream is drained."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        typed = typed_lines(text.numbered(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        part = f"batch={number}"
+        try:
+            # The first output fills the cache, so that no line is parsed twice.
+            outputs[0](typed, part)
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                for job in [pool.submit(output, typed, part) for output in outputs[1:]]:
+                    job.result()
+        finally:
+            typed.unpersist()
+
+    lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def vehicle_split_stream(
@@ -107,17 +95,15 @@ def vehicle_split_stream(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
     """Run the telemetry split over the files landed so far, then announce the
-    committed files.  One streaming query per output, each with its own
-    checkpoint; re-announcing a file already announced is allowed (consumers
-    deduplicate on ``file_path``)."""
+    committed files.  Re-announcing a file already announced is allowed
+    (consumers deduplicate on ``file_path``)."""
     session.prepare(spark)
-    typed = vops.typed_lines(landed_lines(spark, landing, max_files_per_trigger))
-    queries = [
-        _avro_sink(vplans.telemetry_records(typed), outputs.telemetry, outputs.checkpoint("telemetry"), VEHICLE_TELEMETRY.avro_json(), "snappy"),
-        _parquet_sink(vplans.implement_records(typed), outputs.implements, outputs.checkpoint("implement")),
-        _parquet_sink(vplans.reject_rows(typed), outputs.rejects, outputs.checkpoint("rejects")),
+    branches = [
+        lambda typed, part: files.write_avro(vplans.telemetry_records(typed), f"{outputs.telemetry}/{part}", VEHICLE_TELEMETRY, "snappy", "overwrite"),
+        lambda typed, part: files.write_parquet(vplans.implement_records(typed), f"{outputs.implements}/{part}", "NONE", "overwrite"),
+        lambda typed, part: files.write_parquet(vplans.reject_rows(typed), f"{outputs.rejects}/{part}", "SNAPPY", "overwrite"),
     ]
-    _run(queries)
+    _write_batches(landed_lines(spark, landing, max_files_per_trigger), vops.typed_lines, branches, outputs.checkpoint("lines"))
     if outbox or kafka_options:
         vplans.announce(spark, outputs.telemetry, outputs.implements, run_time or dt.datetime.now(dt.timezone.utc), outbox, kafka_options)
 
@@ -134,12 +120,11 @@ def fan_incremental(
     """Append the valid rows of newly landed fan files to the deflate Avro output and
     their set-aside lines to the reject side table; restartable from ``checkpoints``."""
     session.prepare(spark)
-    typed = fan_ops.typed_lines(landed_lines(spark, landing, max_files_per_trigger), tz)
-    queries = [
-        _avro_sink(fan_ops.kept(typed), output, f"{checkpoints}/records", FAN_ENGAGEMENT.avro_json(), "deflate"),
-        _parquet_sink(fan_ops.rejects(typed), rejects, f"{checkpoints}/rejects", "snappy"),
+    branches = [
+        lambda typed, part: files.write_avro(fan_ops.kept(typed), f"{output}/{part}", FAN_ENGAGEMENT, "deflate", "overwrite"),
+        lambda typed, part: files.write_parquet(fan_ops.rejects(typed), f"{rejects}/{part}", "SNAPPY", "overwrite"),
     ]
-    _run(queries)
+    _write_batches(landed_lines(spark, landing, max_files_per_trigger), lambda lines: fan_ops.typed_lines(lines, tz), branches, f"{checkpoints}/lines")
 
 
 def console_preview(df: DataFrame, rows: int = 20) -> None:
