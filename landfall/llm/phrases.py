@@ -10,9 +10,8 @@ count in a phrase's own stripe shows whether a longer phrase takes its place.
 A stripe is cut into blocks by its next words, as many as there are shuffle
 partitions, so the busiest prefix is merged by the whole cluster.
 
-A phrase is no more frequent than the words and pairs in it.  A first pass
-therefore counts words and pairs by their hashes alone and marks the frequent
-ones; only what is made of them enters the stripes.
+Most phrases of a text are rare.  A first pass therefore counts phrases by their
+hashes alone and marks the frequent ones; only these enter the stripes.
 """
 
 from __future__ import annotations
@@ -50,13 +49,13 @@ _ID_BITS = 21
 WORDS_AT_ONCE = (1 << _ID_BITS) - 1
 PART = 1 << 20
 _ROWS = 100_000
-# Frequent words and pairs are marked in this many bits.  The size is fixed, so the
-# bits can go to every task; if hashes meet in a bit, rare phrases enter the stripes
-# and leave them again by their counts.
+# Frequent phrases are marked in this many bits.  The size is fixed, so the bits can
+# go to every task; if hashes meet in a bit, rare phrases enter the stripes and leave
+# them again by their counts.
 MARK_BITS = 27
 _BUCKET_BITS = 12
-# Of 64 bits, a hash in its bucket takes the upper half and its count the lower.
-_HIGH = np.uint64(0xFFFFFFFF00000000)
+# Hashes of one bucket that are compared at once; a bucket with more is marked as a whole.
+_MOST_HASHES = 1 << 26
 
 _STRIPE = "lang string, prefix string, block int, next array<string>, counts array<long>"
 
@@ -99,12 +98,14 @@ class _Words:
         out[: max(0, self.counted - length + 1)] = False
         return out
 
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the single word and of the pair that start at each place."""
-        word = (self.numbers.hashes ^ np.uint64(xxhash.xxh64_intdigest(self.lang.encode()))) * np.uint64(0xFF51AFD7ED558CCD)
-        word = (word ^ word >> np.uint64(32))[self.ids]
-        pair = (word[:-1] ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) + word[1:]
-        return word, (pair ^ pair >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    def hashes(self) -> Iterator[np.ndarray]:
+        """For each length, the hashes of the phrases that start at each place."""
+        out = word = (self.numbers.hashes ^ np.uint64(xxhash.xxh64_intdigest(self.lang.encode())))[self.ids]
+        for length in range(1, LONGEST + 1):
+            if length > 1:
+                out = out[:-1] + word[length - 1 :]
+            out = (out ^ out >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            yield out ^ out >> np.uint64(32)
 
 
 def _numbered(handed_out):
@@ -135,34 +136,38 @@ def _numbered(handed_out):
     return read
 
 
-def _hash_counts(words: _Words) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs by hash, dealt into buckets."""
-    values, counts = np.unique(np.concatenate([h[words.whole(i)] for i, h in enumerate(words.hashes(), 1)]), return_counts=True)
-    bucket = values >> np.uint64(64 - _BUCKET_BITS)
-    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(values) else np.zeros(0, np.int64)
-    # The next 32 bits tell the hashes of a bucket apart well enough.
-    rows = values << np.uint64(_BUCKET_BITS) & _HIGH | counts.astype(np.uint64)
-    found = [part.tobytes() for part in np.split(rows, starts[1:])][: len(starts)]
-    yield pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), pa.array(found, pa.binary())], ["bucket", "found"])
+def _at_most(times: int, values: np.ndarray) -> np.ndarray:
+    """The values in order, each as often as it comes but no more than so many times."""
+    values = np.sort(values)
+    return values[np.append(np.ones(min(times, len(values)), bool), values[times:] != values[:-times])]
+
+
+def _hashed(least: int):
+    """Hashes of all phrases, dealt into buckets; one that comes more than ``least`` times needs no more."""
+
+    def phrases(words: _Words) -> Iterator[pa.RecordBatch]:
+        values = _at_most(least, np.concatenate([h[words.whole(i)] for i, h in enumerate(words.hashes(), 1)]))
+        edge = np.searchsorted(values, np.arange(1 << _BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS))
+        # The next 32 bits tell the hashes of a bucket apart well enough.
+        short = (values >> np.uint64(32 - _BUCKET_BITS)).astype(np.uint32)
+        found = [part.tobytes() for part in np.split(short, edge[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(edge), dtype=np.int32)), pa.array(found, pa.binary())], ["bucket", "found"])
+
+    return _numbered(phrases)
 
 
 def _frequent(least: int):
-    """The bits of each bucket, from rows sorted by bucket; counts are added up as they come."""
+    """The bits of each bucket, from rows sorted by bucket."""
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, parts, size = None, [], 0
-
-        def added() -> np.ndarray:
-            rows = np.sort(np.concatenate(parts))
-            value = rows & _HIGH
-            start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
-            # Sums stop at the largest count that fits.
-            return value[start] | np.minimum(np.add.reduceat(rows & ~_HIGH, start), ~_HIGH)
+        current, parts, size, full = None, [], 0, False
 
         def marked() -> pd.DataFrame:
-            rows = added()
+            values = np.sort(np.concatenate(parts))
             bits = np.zeros(1 << MARK_BITS - _BUCKET_BITS, bool)
-            bits[rows[rows & ~_HIGH >= least] >> np.uint64(64 - MARK_BITS + _BUCKET_BITS)] = True
+            often = values[least - 1 :] == values[: len(values) - least + 1]
+            bits[values[least - 1 :][often] >> np.uint32(32 - MARK_BITS + _BUCKET_BITS)] = True
+            bits |= full
             return pd.DataFrame({"bucket": [current], "bits": [np.packbits(bits).tobytes()]})
 
         for batch in batches:
@@ -170,12 +175,15 @@ def _frequent(least: int):
                 if bucket != current:
                     if parts:
                         yield marked()
-                    current, parts, size = bucket, [], 0
-                parts.append(np.frombuffer(found, np.uint64))
+                    current, parts, size, full = bucket, [], 0, False
+                if full:
+                    continue
+                parts.append(np.frombuffer(found, np.uint32))
                 size += len(parts[-1])
-                if size > 2 * len(parts[0]) + PART:
-                    parts = [added()]
+                if size > _MOST_HASHES:
+                    parts = [_at_most(least, np.concatenate(parts))]
                     size = len(parts[0])
+                    full = size > _MOST_HASHES // 2
         if parts:
             yield marked()
 
@@ -183,8 +191,8 @@ def _frequent(least: int):
 
 
 def frequent_marks(texts: DataFrame, least: int) -> Broadcast:
-    """Packed bits, set where the hash of a word or pair falls that occurs ``least`` times or more."""
-    counts = texts.mapInArrow(_numbered(_hash_counts), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
+    """Packed bits, set where the hash of a phrase falls that occurs ``least`` times or more."""
+    counts = texts.mapInArrow(_hashed(least), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
     found = counts.mapInPandas(_frequent(least), "bucket int, bits binary").toPandas()
     bits = np.zeros((1 << _BUCKET_BITS, 1 << MARK_BITS - _BUCKET_BITS - 3), np.uint8)
     for bucket, part in zip(found["bucket"], found["bits"], strict=True):
@@ -193,24 +201,22 @@ def frequent_marks(texts: DataFrame, least: int) -> Broadcast:
 
 
 def _stripes(blocks: int, marks: Broadcast):
-    """The stripes of a task's texts, of frequent words and pairs only."""
+    """The stripes of a task's texts, of frequent phrases only."""
 
     def marked(hashes: np.ndarray) -> np.ndarray:
         place = hashes >> np.uint64(64 - MARK_BITS)
         return (marks.value[place >> np.uint64(3)] >> (7 - place % np.uint64(8)).astype(np.uint8) & 1).astype(bool)
 
     def rows(words: _Words) -> Iterator[pa.RecordBatch]:
-        single, pair = map(marked, words.hashes())
-        frequent = {1: single, 2: pair, 3: pair[:-1] & pair[1:]}
         text = words.numbers.texts
         # Words of one block get neighbouring numbers, so sorted keys hold whole blocks.
         block = (words.numbers.hashes % np.uint64(blocks)).astype(np.int64)
         by_block = np.argsort(block, kind="stable")
         rank = np.empty_like(by_block)
         rank[by_block] = np.arange(len(by_block))
-        for length in range(1, LONGEST + 1):
+        for length, hashes in enumerate(words.hashes(), 1):
             whole = words.whole(length)
-            start = np.flatnonzero(whole & frequent[length][: len(whole)])
+            start = np.flatnonzero(whole & marked(hashes))
             key = np.zeros(len(start), np.int64)
             for i in range(length):
                 word = words.ids[start + i]
