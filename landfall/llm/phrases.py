@@ -7,8 +7,8 @@ often a phrase occurs is its last word's count in the stripe of the words
 before it, the empty prefix has the counts of single words, and the largest
 count in a phrase's own stripe shows whether a longer phrase takes its place.
 
-A stripe is cut into blocks by its next words, as many as there are shuffle
-partitions, so the busiest prefix is merged by the whole cluster.
+A stripe is cut into blocks by its next words, so a busy prefix is merged by many
+tasks, and the single words, which all share the empty prefix, by the whole cluster.
 
 Most phrases of a text are rare.  A first pass therefore counts phrases by their
 hashes alone and marks the frequent ones; only these enter the stripes.
@@ -57,6 +57,9 @@ _BUCKET_BITS = 12
 # Hashes of one bucket that are compared at once; a bucket with more is marked as a whole.
 _MOST_HASHES = 1 << 26
 
+# Blocks of a stripe whose prefix is not empty.  More of them make more and smaller rows.
+BLOCKS = 16
+
 _STRIPE = "lang string, prefix string, block int, next array<string>, counts array<long>"
 
 
@@ -209,14 +212,15 @@ def _stripes(blocks: int, marks: Broadcast):
 
     def rows(words: _Words) -> Iterator[pa.RecordBatch]:
         text = words.numbers.texts
-        # Words of one block get neighbouring numbers, so sorted keys hold whole blocks.
-        block = (words.numbers.hashes % np.uint64(blocks)).astype(np.int64)
-        by_block = np.argsort(block, kind="stable")
-        rank = np.empty_like(by_block)
-        rank[by_block] = np.arange(len(by_block))
         for length, hashes in enumerate(words.hashes(), 1):
             whole = words.whole(length)
             start = np.flatnonzero(whole & marked(hashes))
+            if length <= 2:
+                # Words of one block get neighbouring numbers, so sorted keys hold whole blocks.
+                block = (words.numbers.hashes % np.uint64(blocks if length == 1 else BLOCKS)).astype(np.int64)
+                by_block = np.argsort(block, kind="stable")
+                rank = np.empty_like(by_block)
+                rank[by_block] = np.arange(len(by_block))
             key = np.zeros(len(start), np.int64)
             for i in range(length):
                 word = words.ids[start + i]
