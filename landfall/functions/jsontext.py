@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 # consumes a run of string literals and other characters, then one token.
 _NON_FINITE_TOKEN = r'\G((?:"(?:[^"\\]++|\\.)*+"|-(?!Infinity)|[^"NI-])*+)(-?Infinity|NaN)'
 
-NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
-
 
 @dataclass(frozen=True)
 class Parsed:
@@ -108,7 +106,7 @@ def with_parsed(df: DataFrame, text: str = "value", prefix: str = "_json") -> tu
                 .when(fc == "n", "null")
                 .otherwise("number"),
             ),
-            names.non_finite: F.when(F.col(valid) & F.col(nf), F.md5(t)),
+            names.non_finite: F.when(F.col(valid) & F.col(nf), F.concat(F.lit('"'), F.md5(t))),
         }
     ).drop(cand, nf, first, valid)
     return out, names
@@ -176,9 +174,7 @@ def kind_of_text(t: str, non_finite: str | None = None) -> str:
     tokens count as numbers."""
     string_kind = "'string'"
     if non_finite is not None:
-        nf = ident(non_finite)
-        texts = ", ".join(f"""concat('"', {nf}, '{n}"')""" for n in NON_FINITE_NAMES)
-        string_kind = f"CASE WHEN {nf} IS NOT NULL AND {t} IN ({texts}) THEN 'number' ELSE 'string' END"
+        string_kind = f"CASE WHEN startswith({t}, {ident(non_finite)}) THEN 'number' ELSE 'string' END"
     return (
         f"CASE WHEN {t} IS NULL THEN 'absent' WHEN {t} = 'null' THEN 'null' "
         f"WHEN startswith({t}, '\"') THEN {string_kind} "
@@ -248,9 +244,10 @@ def _string_value(loc: Loc, text: str | None) -> str:
 def _double_value(loc: Loc, text: str | None) -> str:
     """SQL for a JSON number's double, from its canonical text when known (a
     rewritten non-finite number is a quoted name behind a digest)."""
-    t = _text(loc, text)
-    name = f"try_cast(substring({t}, {_DIGEST + 2}, length({t}) - {_DIGEST + 2}) AS DOUBLE)"
-    return f"CASE WHEN startswith({t}, '\"') THEN {name} ELSE {f'try_cast({text} AS DOUBLE)' if text else loc.get('double')} END"
+    if not text:
+        return f"coalesce({loc.get('double')}, try_cast(substring({loc.get('string')}, {_DIGEST + 1}) AS DOUBLE))"
+    name = f"try_cast(substring({text}, {_DIGEST + 2}, length({text}) - {_DIGEST + 2}) AS DOUBLE)"
+    return f"CASE WHEN startswith({text}, '\"') THEN {name} ELSE try_cast({text} AS DOUBLE) END"
 
 
 def as_string(sub: str | Loc, kind: str, text: str | None = None) -> Typed:
