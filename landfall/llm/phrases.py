@@ -9,6 +9,7 @@ count in a phrase's own stripe shows whether a longer phrase takes its place.
 
 A stripe is cut into blocks by its next words, so a busy prefix is merged by many
 tasks, and the single words, which all share the empty prefix, by the whole cluster.
+Blocks travel in compressed parcels, one for each place where they are merged.
 
 Most phrases of a text are rare.  A first pass therefore counts phrases by their
 hashes alone and marks the frequent ones; only these enter the stripes.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -59,8 +60,14 @@ _MOST_HASHES = 1 << 26
 
 # Blocks of a stripe whose prefix is not empty.  More of them make more and smaller rows.
 BLOCKS = 16
+# Parcels for each partition of the shuffle, so that chance deals them out evenly.
+PARCELS = 4
+# Stripes that are packed, and entries that are merged, at once.
+_PACKED_AT_ONCE = 1 << 20
+_MERGED_AT_ONCE = 1 << 21
 
-_STRIPE = "lang string, prefix string, block int, next array<string>, counts array<long>"
+_STRIPE = pa.schema({"lang": pa.string(), "prefix": pa.string(), "next": pa.list_(pa.string()), "counts": pa.list_(pa.int64())})
+_ENTRY = ["lang", "prefix", "next"]
 
 
 class _Numbers(dict):
@@ -145,6 +152,17 @@ def _at_most(times: int, values: np.ndarray) -> np.ndarray:
     return values[np.append(np.ones(min(times, len(values)), bool), values[times:] != values[:-times])]
 
 
+def _steps(values: np.ndarray) -> bytes:
+    """Sorted 32-bit values as compressed differences; their first bytes, which are mostly small, stand together."""
+    steps = np.diff(values, prepend=np.uint32(0)).astype(">u4")
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _from_steps(found: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(found, 4 * size, "zstd"), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(">u4").ravel(), dtype=np.uint32)
+
+
 def _hashed(least: int):
     """Hashes of all phrases, dealt into buckets; one that comes more than ``least`` times needs no more."""
 
@@ -153,8 +171,13 @@ def _hashed(least: int):
         edge = np.searchsorted(values, np.arange(1 << _BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS))
         # The next 32 bits tell the hashes of a bucket apart well enough.
         short = (values >> np.uint64(32 - _BUCKET_BITS)).astype(np.uint32)
-        found = [part.tobytes() for part in np.split(short, edge[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(edge), dtype=np.int32)), pa.array(found, pa.binary())], ["bucket", "found"])
+        parts = np.split(short, edge[1:])
+        columns = [
+            pa.array(np.arange(len(edge), dtype=np.int32)),
+            pa.array([len(part) for part in parts], pa.int64()),
+            pa.array([_steps(part) for part in parts], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "size", "found"])
 
     return _numbered(phrases)
 
@@ -174,14 +197,14 @@ def _frequent(least: int):
             return pd.DataFrame({"bucket": [current], "bits": [np.packbits(bits).tobytes()]})
 
         for batch in batches:
-            for bucket, found in zip(batch["bucket"], batch["found"], strict=True):
+            for bucket, count, found in zip(batch["bucket"], batch["size"], batch["found"], strict=True):
                 if bucket != current:
                     if parts:
                         yield marked()
                     current, parts, size, full = bucket, [], 0, False
                 if full:
                     continue
-                parts.append(np.frombuffer(found, np.uint32))
+                parts.append(_from_steps(found, count))
                 size += len(parts[-1])
                 if size > _MOST_HASHES:
                     parts = [_at_most(least, np.concatenate(parts))]
@@ -195,7 +218,7 @@ def _frequent(least: int):
 
 def frequent_marks(texts: DataFrame, least: int) -> Broadcast:
     """Packed bits, set where the hash of a phrase falls that occurs ``least`` times or more."""
-    counts = texts.mapInArrow(_hashed(least), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
+    counts = texts.mapInArrow(_hashed(least), "bucket int, size long, found binary").repartition("bucket").sortWithinPartitions("bucket")
     found = counts.mapInPandas(_frequent(least), "bucket int, bits binary").toPandas()
     bits = np.zeros((1 << _BUCKET_BITS, 1 << MARK_BITS - _BUCKET_BITS - 3), np.uint8)
     for bucket, part in zip(found["bucket"], found["bits"], strict=True):
@@ -203,7 +226,67 @@ def frequent_marks(texts: DataFrame, least: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
-def _stripes(blocks: int, marks: Broadcast):
+def _parcels(read, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stripes with one ``parcel`` number as a compressed value."""
+    held, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        stripes = pa.Table.from_batches(held)
+        parcel = stripes["parcel"].to_numpy()
+        order = np.argsort(parcel, kind="stable")
+        parcel = parcel[order]
+        stripes = stripes.select(_STRIPE.names).take(order).combine_chunks().to_batches()[0]
+        starts = np.flatnonzero(np.append(True, parcel[1:] != parcel[:-1]))
+        raw = [stripes.slice(a, b - a).serialize() for a, b in zip(starts, np.append(starts[1:], len(parcel)), strict=True)]
+        values = [pa.compress(r, "zstd", asbytes=True) for r in raw]
+        columns = [pa.array(parcel[starts], pa.int32()), pa.array([r.size for r in raw], pa.int64()), pa.array(values, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["parcel", "size", "stripes"])
+
+    for batch in read(batches):
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+        if size >= _PACKED_AT_ONCE:
+            yield packed()
+            held, size = [], 0
+    if held:
+        yield packed()
+
+
+def _merged(least: int):
+    """Stripes added up word by word, from parcels sorted by number; entries below ``least`` go."""
+
+    def added(parts: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(parts).group_by(_ENTRY).aggregate([("f", "sum")])
+        return total.select([*_ENTRY, "f_sum"]).rename_columns([*_ENTRY, "f"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, size = None, [], 0
+
+        def frequent() -> Iterator[pa.RecordBatch]:
+            total = added(parts)
+            yield from total.filter(pc.greater_equal(total["f"], least)).to_batches(max_chunksize=_ROWS)
+
+        for batch in batches:
+            for parcel, raw, stripes in zip(*(batch[c].to_pylist() for c in ("parcel", "size", "stripes")), strict=True):
+                if parcel != current:
+                    if parts:
+                        yield from frequent()
+                    current, parts, size = parcel, [], 0
+                found = pa.ipc.read_record_batch(pa.decompress(stripes, raw, "zstd"), _STRIPE)
+                stripe = pc.list_parent_indices(found["next"])
+                columns = [found["lang"].take(stripe), found["prefix"].take(stripe), found["next"].flatten(), found["counts"].flatten()]
+                parts.append(pa.table(columns, [*_ENTRY, "f"]))
+                size += len(stripe)
+                if size >= _MERGED_AT_ONCE:
+                    parts, size = [added(parts)], 0
+        if parts:
+            yield from frequent()
+
+    return merge
+
+
+def _stripes(blocks: int, parcels: int, marks: Broadcast):
     """The stripes of a task's texts, of frequent phrases only."""
 
     def marked(hashes: np.ndarray) -> np.ndarray:
@@ -237,16 +320,22 @@ def _stripes(blocks: int, marks: Broadcast):
                 end = starts[at + _ROWS] if at + _ROWS < len(starts) else len(key)
                 before = [text.take(pa.array(prefix[first] >> _ID_BITS * i & (1 << _ID_BITS) - 1)) for i in reversed(range(length - 1))]
                 offsets = pa.array(np.append(first, end) - first[0], pa.int32())
+                # A prefix's blocks go to neighbouring parcels.
+                home = np.zeros(len(first), np.uint64)
+                for i in range(length - 1):
+                    word = prefix[first] >> _ID_BITS * i & (1 << _ID_BITS) - 1
+                    home = (home ^ words.numbers.hashes[word]) * np.uint64(0x9E3779B97F4A7C15)
+                home = (home >> np.uint64(32)) + block[following[first]].astype(np.uint64)
                 columns = [
                     pa.array([words.lang] * len(first), pa.string()),
                     pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(first), pa.string()),
-                    pa.array(block[following[first]], pa.int32()),
                     pa.ListArray.from_arrays(offsets, text.take(pa.array(following[first[0] : end]))),
                     pa.ListArray.from_arrays(offsets, pa.array(counts[first[0] : end], pa.int64())),
+                    pa.array((home % np.uint64(parcels)).astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "block", "next", "counts"])
+                yield pa.RecordBatch.from_arrays(columns, [*_STRIPE.names, "parcel"])
 
-    return _numbered(rows)
+    return partial(_parcels, _numbered(rows))
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
@@ -255,12 +344,11 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     A phrase is its ``prefix`` and the word ``next``.  Both are empty for the
     number of all words.  ``texts`` has ``lang`` and ``text`` without nulls.
     """
-    blocks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select("lang", "text")
-    stripes = texts.mapInArrow(_stripes(blocks, frequent_marks(texts, least)), _STRIPE).repartition("lang", "prefix", "block")
-    entries = stripes.select("lang", "prefix", "block", F.inline(F.arrays_zip("next", "counts")))
-    merged = entries.groupBy("lang", "prefix", "block", "next").agg(F.sum("counts").alias("f"))
-    return merged.where(F.col("f") >= least).select("lang", "prefix", "next", "f")
+    stripes = _stripes(partitions, PARCELS * partitions, frequent_marks(texts, least))
+    parcels = texts.mapInArrow(stripes, "parcel int, size long, stripes binary").repartition("parcel").sortWithinPartitions("parcel")
+    return parcels.mapInArrow(_merged(least), "lang string, prefix string, next string, f long")
 
 
 def _spaced(*words: Column) -> Column:
