@@ -30,25 +30,31 @@ def _first_fail(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _with_coordinates(df: DataFrame, read) -> DataFrame:
-    """Add the parsed coordinates, each text parsed once in a projection of its own."""
-    return df.withColumns({f"_d_{n}": decimals.parse_decimal(read(n)) for n in ("Latitude", "Longitude")})
+def _carried(df: DataFrame) -> list[str]:
+    return [n for n in df.columns if n not in QUAKE_COLUMNS]
 
 
-def _finish(df: DataFrame, typed: dict[str, Column], failed: dict[str, Column], carried: list[str]) -> DataFrame:
-    staged = df.select(
-        *carried,
+def _with_typed(df: DataFrame, read, typed: dict[str, Column]) -> DataFrame:
+    """The carried columns, each cell as delivered (``_in_``) and typed (``_t_``).
+
+    The text of each coordinate is parsed once (``_d_``) in a projection of its own.
+    """
+    parsed = df.withColumns({f"_d_{n}": decimals.parse_decimal(read(n)) for n in ("Latitude", "Longitude")})
+    return parsed.select(
+        *_carried(df),
         *[F.col(c).alias(f"_in_{c}") for c in QUAKE_COLUMNS],
         *[v.alias(f"_t_{c}") for c, v in typed.items()],
     )
+
+
+def _finish(staged: DataFrame, failed: dict[str, Column], carried: list[str]) -> DataFrame:
     checks = [(c, failed[c]) for c in QUAKE_COLUMNS]
     staged = staged.withColumn("failed_column", _first_fail(checks))
     return staged.select(*carried, "failed_column", *[F.col(f"_t_{c}").alias(c) for c in QUAKE_COLUMNS])
 
 
-def typed_for_avro(df: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Cells typed for the Avro target; ``failed_column`` names the first column
-    that does not type (null when the row types)."""
+def _avro_cells(df: DataFrame, tz: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Cells typed for the Avro target, and which of them fail."""
     c = {n: F.col(n) for n in QUAKE_COLUMNS}
     typed = {
         "UTC_Date": timetext.instant(c["UTC_Date"], tz),
@@ -60,17 +66,12 @@ def typed_for_avro(df: DataFrame, tz: str = "UTC") -> DataFrame:
         "Latitude": decimals.half_even(F.col("_d_Latitude"), 5, 3),
         "Longitude": decimals.half_even(F.col("_d_Longitude"), 6, 3),
     }
-    failed = {n: F.col(f"_t_{n}").isNull() for n in QUAKE_COLUMNS}
-    carried = [n for n in df.columns if n not in QUAKE_COLUMNS]
-    return _finish(_with_coordinates(df, F.col), typed, failed, carried)
+    staged = _with_typed(df, F.col, typed)
+    return staged, {n: F.col(f"_t_{n}").isNull() for n in QUAKE_COLUMNS}
 
 
-def typed_for_parquet(df: DataFrame, rounding: str = "exact") -> DataFrame:
-    """Cells typed for the nullable Parquet target; ``failed_column`` as above.
-
-    ``rounding`` is ``exact`` (a coordinate needing rounding fails the row) or
-    ``half_even``.
-    """
+def _parquet_cells(df: DataFrame, rounding: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Cells typed for the Parquet target, and which of them fail."""
     if rounding not in ("exact", "half_even"):
         raise ValueError("rounding must be 'exact' or 'half_even'")
     to_dec = decimals.unrounded if rounding == "exact" else decimals.half_even
@@ -89,8 +90,32 @@ def typed_for_parquet(df: DataFrame, rounding: str = "exact") -> DataFrame:
         n: (F.lit(False) if n in TEXT_COLUMNS else null_if_missing(F.col(f"_in_{n}")).isNotNull() & F.col(f"_t_{n}").isNull())
         for n in QUAKE_COLUMNS
     }
-    carried = [n for n in df.columns if n not in QUAKE_COLUMNS]
-    return _finish(_with_coordinates(df, lambda n: null_if_missing(F.col(n))), typed, failed, carried)
+    return _with_typed(df, lambda n: null_if_missing(F.col(n)), typed), failed
+
+
+def typed_for_avro(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Cells typed for the Avro target; ``failed_column`` names the first column
+    that does not type (null when the row types)."""
+    return _finish(*_avro_cells(df, tz), _carried(df))
+
+
+def typed_for_parquet(df: DataFrame, rounding: str = "exact") -> DataFrame:
+    """Cells typed for the nullable Parquet target; ``failed_column`` as above.
+
+    ``rounding`` is ``exact`` (a coordinate needing rounding fails the row) or
+    ``half_even``.
+    """
+    return _finish(*_parquet_cells(df, rounding), _carried(df))
+
+
+def failing_cells(df: DataFrame, target: str, tz: str = "UTC", rounding: str = "exact") -> DataFrame:
+    """Every cell that keeps its row out of ``target`` (``avro`` or ``parquet``): the
+    carried columns, ``target``, ``column`` and the ``cell`` as delivered."""
+    if target not in ("avro", "parquet"):
+        raise ValueError("target must be 'avro' or 'parquet'")
+    staged, failed = _avro_cells(df, tz) if target == "avro" else _parquet_cells(df, rounding)
+    cells = [F.when(failed[c], F.struct(F.lit(c).alias("column"), F.col(f"_in_{c}").alias("cell"))) for c in QUAKE_COLUMNS]
+    return staged.select(*_carried(df), F.lit(target).alias("target"), F.inline(F.array_compact(F.array(*cells))))
 
 
 def distinct_cells(df: DataFrame, column: str) -> DataFrame:

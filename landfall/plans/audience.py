@@ -1,4 +1,4 @@
-"""The audience of races by viewer country, with lines that were sent again counted once."""
+"""The audience of races: by viewer country, and at its peak.  Lines that were sent again count once."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from pyspark.sql.window import Window
 
 from landfall import session
 from landfall.operators import fan as fan_ops
@@ -59,3 +60,58 @@ def race_engagement_rows(spark: SparkSession, tables: str) -> DataFrame:
     staged = session.fresh_dir(spark, "fan_records")
     fan_ops.kept(fan_ops.typed_lines(lines)).write.parquet(staged)
     return race_engagement(spark.read.parquet(staged))
+
+
+def peak_audience(records: DataFrame) -> DataFrame:
+    """``RaceID, peak_fans, peak_from, peak_until, seconds_watched`` of each race that was watched.
+
+    A record says that its fan watches from ``Timestamp_unix`` for so many seconds.
+    Of each record only the time that the fan's earlier ones leave open counts, so
+    the pieces of a fan never overlap.  A race then gains a fan where a piece begins
+    and loses one where it ends.  Both steps keep at most one row per second, of a
+    fan and of a race, however many records there are.
+    """
+    began = F.unix_seconds("Timestamp_unix")
+    watched = records.where(F.col("EngagementMetric_secondswatched") > 0).groupBy("RaceID", "FanID", began.alias("began"))
+    watched = watched.agg(F.max(began + F.col("EngagementMetric_secondswatched")).alias("ended"))
+    earlier = Window.partitionBy("RaceID", "FanID").orderBy("began").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = watched.withColumn("began", F.greatest("began", F.max("ended").over(earlier))).where("began < ended")
+    steps = F.array(*[F.struct(F.col(c).alias("at"), F.lit(n).cast("long").alias("step")) for c, n in (("began", 1), ("ended", -1))])
+    changes = pieces.select("RaceID", F.inline(steps)).groupBy("RaceID", "at").agg(F.sum("step").alias("step")).where("step <> 0")
+    race = Window.partitionBy("RaceID").orderBy("at")
+    levels = changes.withColumns({"fans": F.sum("step").over(race), "until": F.lead("at").over(race)})
+    peaks = levels.groupBy("RaceID").agg(
+        F.max("fans").alias("peak_fans"),
+        F.max_by(F.struct("at", "until"), F.struct("fans", -F.col("at"))).alias("peak"),
+        # Ends less beginnings give the time between them.
+        F.sum(-F.col("step") * F.col("at")).alias("seconds_watched"),
+    )
+    times = [F.timestamp_seconds(f"peak.{c}").alias(n) for c, n in (("at", "peak_from"), ("until", "peak_until"))]
+    return peaks.select("RaceID", "peak_fans", *times, "seconds_watched")
+
+
+# Expected peaks (DuckDB): the fans of a race counted anew at each moment at which one comes or goes.
+PEAK_AUDIENCE_SQL = f"""
+WITH w AS (
+    SELECT RaceID, FanID, epoch_ms(Timestamp_unix) // 1000 AS a, epoch_ms(Timestamp_unix) // 1000 + EngagementMetric_secondswatched AS b
+    FROM ({ETL_ROWS_SQL}) WHERE EngagementMetric_secondswatched > 0
+), moments AS (
+    SELECT RaceID, a AS t FROM w UNION SELECT RaceID, b FROM w
+), levels AS (
+    SELECT m.RaceID, m.t, count(DISTINCT w.FanID) AS fans, lead(m.t) OVER (PARTITION BY m.RaceID ORDER BY m.t) AS next
+    FROM moments m LEFT JOIN w ON w.RaceID = m.RaceID AND w.a <= m.t AND m.t < w.b GROUP BY m.RaceID, m.t
+), peaks AS (
+    SELECT *, max(fans) OVER (PARTITION BY RaceID) AS peak FROM levels
+), found AS (
+    SELECT RaceID, peak, min(t) FILTER (fans = peak) AS since, CAST(sum(fans * (next - t)) AS BIGINT) AS seconds_watched FROM peaks GROUP BY RaceID, peak
+)
+SELECT RaceID, peak AS peak_fans, make_timestamp(since * 1000000) AS peak_from,
+       make_timestamp((SELECT min(t) FROM levels l WHERE l.RaceID = f.RaceID AND l.t > since AND l.fans <> peak) * 1000000) AS peak_until, seconds_watched
+FROM found f
+"""
+
+
+def peak_audience_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The peak audience of every race in the landed fan lines."""
+    session.prepare(spark)
+    return peak_audience(fan_ops.kept(fan_ops.typed_lines(fan_lines(spark, tables))))

@@ -172,18 +172,23 @@ def conformed(lines: DataFrame, schema: Schema, rejects: str, tz: str = "UTC") -
     """Fan lines that get an epoch time, conformed to ``schema``.
 
     Lines that violate it are written to the folder ``rejects`` with their text,
-    the first field at fault and the reason ``schema``.
+    the first field at fault and the reason ``schema``.  Each line is parsed once;
+    both results come from one written table.
     """
-    session.prepare(lines.sparkSession)
+    spark = session.prepare(lines.sparkSession)
     df, parsed = J.with_parsed(lines.select("line_id", "value"))
     df = fan_ops.with_millis(df, parsed, tz)
     derived = {f.name: F.timestamp_millis(F.col("_millis")) for f in schema.fields if f.logical == "timestamp-millis"}
     df, typed = conform(df, parsed, schema, derived)
-    timed, bad = F.col("_millis").isNotNull(), F.col(typed.first_bad)
-    violations = rows_where(df, timed & bad.isNotNull(), ["line_id", "value", typed.first_bad])
-    violations.select("line_id", "value", bad.alias("field"), F.lit("schema").alias("reason")).write.parquet(rejects)
-    df = df.select("line_id", "_millis", typed.first_bad, *typed.select_fields())
-    return rows_where(df, timed & bad.isNull(), ["line_id", *schema.names()])
+    bad = F.col(typed.first_bad)
+    own = [F.col("line_id").alias("_line_id"), F.when(bad.isNotNull(), F.col("value")).alias("_value"), bad.alias("_bad")]
+    timed = df.select("_millis", *own, *typed.select_fields())
+    staged = session.fresh_dir(spark, "conformed_lines")
+    rows_where(timed, F.col("_millis").isNotNull(), [c for c in timed.columns if c != "_millis"]).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    violations = rows.where("_bad is not null").select(F.col("_line_id").alias("line_id"), F.col("_value").alias("value"), F.col("_bad").alias("field"))
+    violations.withColumn("reason", F.lit("schema")).write.parquet(rejects)
+    return rows.where("_bad is null").select(F.col("_line_id").alias("line_id"), *schema.names())
 
 
 def conformed_rows(spark: SparkSession, tables: str) -> DataFrame:

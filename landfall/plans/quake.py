@@ -210,6 +210,12 @@ def quake_rows(spark: SparkSession, tables: str) -> DataFrame:
     return text.spread(spark.read.parquet(f"{tables}/quake_rows.parquet"))
 
 
+def reject_detail_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cell that keeps an earthquake row out of the Avro or the Parquet output."""
+    rows = quake_rows(spark, tables).select("row_no", *QUAKE_COLUMNS)
+    return quake_ops.failing_cells(rows, "avro").unionByName(quake_ops.failing_cells(rows, "parquet"))
+
+
 def head_rows(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` earthquake rows with the smallest ``row_no``, unchanged, in order."""
     return audit_ops.head(quake_rows(spark, tables), ["row_no"], n)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import session
@@ -150,6 +150,37 @@ def reject_summary(
     )
 
 
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``: its ``lines``, those with an event time before the UTC day on
+    which they landed, those without a readable event time, and the earliest late day.
+
+    The event time is the top-level ``Timestamp`` of a JSON object, whatever its
+    other fields hold.
+    """
+    session.prepare(lines.sparkSession)
+    df, parsed = J.with_parsed(lines.select("file_name", "landed_at", "value"))
+    loc = J.at(parsed.value, "Timestamp")
+    text = J.as_string(loc, J.kind_of_text(loc.text(), parsed.non_finite)).value
+    df = df.select("file_name", "landed_at", F.when(parsed.k == "object", text).alias("text"))
+    df = df.select("file_name", _utc_day(F.col("landed_at")).alias("landed"), _utc_day(timetext.utc_instant(F.col("text"))).alias("day"))
+    late = F.col("day") < F.col("landed")
+    return df.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        F.count_if(F.col("day").isNull()).alias("untimed_lines"),
+        F.min(F.when(late, F.col("day"))).alias("oldest_late_day"),
+    )
+
+
+def _utc_day(ts: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
+def late_line_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines of each landed vehicle file came late."""
+    return late_lines(vehicle_plans.vehicle_lines(spark, tables))
+
+
 def epoch_millis_texts(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
     """Every distinct date-time text the jobs receive (fan ``Timestamp`` strings and
     earthquake ``UTC_Date`` cells) with its epoch milliseconds in ``tz``."""
@@ -200,3 +231,19 @@ SELECT text,
                                        '%Y-%m-%d %H:%M:%S')) END AS millis
 FROM p
 """
+
+# Expected late lines (DuckDB) of each landed vehicle file.
+LATE_LINES_SQL = r"""
+WITH texts AS (
+    SELECT file_name, CAST(landed_at AS DATE) AS landed,
+           CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.Timestamp') = 'VARCHAR' THEN value ->> '$.Timestamp' END END AS t
+    FROM vehicle_lines
+), days AS (
+    SELECT file_name, landed, CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00|\+00:00Z)')
+                                   THEN CAST(try_strptime(left(t, 19), '%Y-%m-%dT%H:%M:%S') AS DATE) END AS day
+    FROM texts
+)
+SELECT file_name, count(*) AS lines, count(*) FILTER (day < landed) AS late_lines, count(*) FILTER (day IS NULL) AS untimed_lines,
+       min(day) FILTER (day < landed) AS oldest_late_day
+FROM days GROUP BY file_name
+"""

@@ -255,20 +255,25 @@ def strict_parse(lines: DataFrame, rejects: str | None = None) -> DataFrame:
     """Lines that parse as strict JSON: kind of the top value and its sorted keys.
 
     The first line that does not parse fails the job, unless ``rejects`` names a
-    folder: malformed lines are then written there with their ``line_id``.
+    folder: malformed lines are then written there with their ``line_id``.  Each
+    line is parsed once; both results come from one written table.
     """
-    session.prepare(lines.sparkSession)
+    spark = session.prepare(lines.sparkSession)
     df, parsed = J.with_parsed(lines.select("line_id", "value"))
-    if rejects:
-        rows_where(df, parsed.k.isNull(), ["line_id", "value"]).write.parquet(rejects)
-    else:
+    if not rejects:
         df = df.withColumn(
             parsed.kind,
             F.coalesce(parsed.k, F.raise_error(F.concat(F.lit("malformed JSON line "), F.col("line_id").cast("string")))),
         )
     keys = F.when(parsed.k == "object", F.array_sort(F.map_keys(F.try_variant_get(parsed.v, "$", "map<string,variant>"))))
-    out = df.select("line_id", parsed.kind, keys.alias("top_keys"))
-    return rows_where(out.withColumnRenamed(parsed.kind, "kind"), F.col("kind").isNotNull(), ["line_id", "kind", "top_keys"])
+    out = df.select("line_id", parsed.k.alias("kind"), keys.alias("top_keys"), F.when(parsed.k.isNull(), F.col("value")).alias("value"))
+    if rejects:
+        staged = session.fresh_dir(spark, "parsed_lines")
+        out.write.parquet(staged)
+        out = spark.read.parquet(staged)
+        out.where("kind is null").select("line_id", "value").write.parquet(rejects)
+        return out.where("kind is not null").select("line_id", "kind", "top_keys")
+    return rows_where(out, F.col("kind").isNotNull(), ["line_id", "kind", "top_keys"])
 
 
 def strict_parse_rows(spark: SparkSession, tables: str) -> DataFrame:

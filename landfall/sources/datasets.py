@@ -234,28 +234,22 @@ def _avro_header(filesystem, p: str) -> bytes:
         size *= 4
 
 
-def _records_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        nonempty = []
-        for uri, size in zip(batch["file_path"], batch["file_bytes"]):
-            filesystem, p = _arrow_fs(uri)
-            if uri.endswith(".parquet"):
-                nonempty.append(pq.read_metadata(p, filesystem=filesystem).num_rows > 0)
-            else:
-                nonempty.append(int(size) > len(_avro_header(filesystem, p)))
-        yield pd.DataFrame({"file_path": batch["file_path"], "file_bytes": batch["file_bytes"], "nonempty": nonempty})
+# A file of this size holds records: headers and footers alone stay far below it.
+_SURELY_RECORDS = 1 << 20
 
 
 def nonempty_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The data files of a dataset that hold at least one record (``file_path,
-    file_bytes``), found from file headers and footers without reading records:
-    an Avro file holds records exactly when it is longer than its header, and a
-    Parquet footer states its row count."""
-    files = data_files(spark, path, extension)
-    checked = files.mapInPandas(_records_known, "file_path string, file_bytes bigint, nonempty boolean")
-    return checked.where(F.col("nonempty")).select("file_path", "file_bytes")
+    """The data files of a dataset that hold at least one record (``file_path, file_bytes``).
+
+    Only small files are opened, by Spark's own reader of their format, so that
+    the storage needs no other client or credentials.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}").option("recursiveFileLookup", "true").load(path)
+    listed = listed.select(F.col("path").alias("file_path"), F.col("length").alias("file_bytes"), F.col("_metadata.file_path").alias("uri"))
+    scanned = read_avro(spark, path) if extension == "avro" else read_parquet(spark, path)
+    filled = scanned.where(F.col("_metadata.file_size") < _SURELY_RECORDS).select(F.col("_metadata.file_path").alias("uri")).distinct()
+    large = listed.where(F.col("file_bytes") >= _SURELY_RECORDS)
+    return listed.where(F.col("file_bytes") < _SURELY_RECORDS).join(filled, "uri", "left_semi").unionByName(large).select("file_path", "file_bytes")
 
 
 session.send_with_tasks(__name__)

@@ -26,6 +26,8 @@ CASES = [
     (quality.unknown_key_rows, quality.UNKNOWN_KEYS_SQL),
     (quality.epoch_millis_texts, quality.EPOCH_MILLIS_TEXTS_SQL),
     (quality.repeated_line_rows, quality.REPEATED_LINES_SQL),
+    (quality.late_line_rows, quality.LATE_LINES_SQL),
+    (audience.peak_audience_rows, audience.PEAK_AUDIENCE_SQL),
     (audience.race_engagement_rows, audience.RACE_ENGAGEMENT_SQL),
     (vehicle.whole_file_rows, vehicle.WHOLE_FILES_SQL),
     (usage.daily_usage_rows, usage.DAILY_USAGE_SQL),
