@@ -7,7 +7,9 @@ most segments from travelling.  Whole copies of a text go by their digest, so on
 the smallest document of each text is looked into.  And a repeated string holds its
 minimiser with half of the other bytes on one side at least, so segments stay where
 they are if no other document has their minimiser with the same bytes before or
-behind it.
+behind it.  Of the equal segments that one task cuts, the one with the smallest
+document travels: the others are then known to repeat as a whole, so a passage that
+stands in a third of all documents is a few segments per task.
 Segments with one minimiser are joined and their suffixes sorted; equal strings
 then lie next to each other, and each keeps the smallest document that holds it.
 
@@ -42,7 +44,11 @@ MARK_BITS = 27
 # Each of these parts of the bits is made on its own.
 BUCKET_BITS = 12
 
-_SEGMENT = "minimiser long, doc_id long, digest long, start long, segment binary"
+# Different segments that a task remembers at a time.  With fewer, more of them travel.
+REMEMBERED = 200_000
+
+# Spans that are settled where they were cut have no segment.
+_SEGMENT = "minimiser long, doc_id long, digest long, start long, stop long, segment binary"
 _SPAN = "doc_id long, digest long, start long, stop long"
 
 
@@ -200,15 +206,37 @@ def _cut(length: int, shared):
         marked = marked.any(axis=1) | ~context.any(axis=1)
         return zip(minimiser[marked].tolist(), start[marked].tolist(), end[marked].tolist(), strict=True)
 
+    least: dict[bytes, int] = {}
+
+    def cut_text(doc_id: int, digest: int, data: bytes) -> Iterator[tuple]:
+        settled = None
+        for minimiser, start, end in travelling(data):
+            stop = end + length - 1
+            segment = data[start:stop]
+            if least.get(segment, doc_id) < doc_id:
+                if settled and start <= settled[1]:
+                    settled[1] = stop
+                    continue
+                if settled:
+                    yield digest, doc_id, digest, *settled, None
+                settled = [start, stop]
+            else:
+                least[segment] = doc_id
+                yield minimiser, doc_id, digest, start, stop, segment
+        if settled:
+            yield digest, doc_id, digest, *settled, None
+        if len(least) > REMEMBERED:
+            least.clear()
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least.clear()
         for batch in batches:
             for at in range(0, len(batch), 100):
                 rows = []
                 part = batch.iloc[at : at + 100]
                 for doc_id, digest, text in zip(part["doc_id"], part["digest"], part["text"], strict=True):
-                    data = text.encode()
-                    rows += [(m, doc_id, digest, s, data[s : e + length - 1]) for m, s, e in travelling(data)]
-                yield pd.DataFrame(rows, columns=["minimiser", "doc_id", "digest", "start", "segment"])
+                    rows += cut_text(doc_id, digest, text.encode())
+                yield pd.DataFrame(rows, columns=["minimiser", "doc_id", "digest", "start", "stop", "segment"])
 
     return cut
 
@@ -236,11 +264,14 @@ def _repeated(length: int):
         current, group = None, []
         for batch in batches:
             out = []
-            for minimiser, *row in zip(batch["minimiser"], batch["doc_id"], batch["digest"], batch["start"], batch["segment"], strict=True):
+            for minimiser, doc, digest, start, stop, segment in zip(*(batch[c] for c in ("minimiser", "doc_id", "digest", "start", "stop", "segment")), strict=True):
+                if segment is None:
+                    out.append((doc, digest, start, stop))
+                    continue
                 if minimiser != current:
                     out += spans(group)
                     current, group = minimiser, []
-                group.append(tuple(row))
+                group.append((doc, digest, start, segment))
             yield pd.DataFrame(out, columns=["doc_id", "digest", "start", "stop"])
         yield pd.DataFrame(list(spans(group)), columns=["doc_id", "digest", "start", "stop"])
 
