@@ -59,8 +59,9 @@ def suffix_array(text: bytes, depth: int | None = None) -> list[int]:
     after = list(range(1, n + 1))
     followers: list[list[int]] = [[] for _ in range(n + 1)]
     for i in range(n - 1, -1, -1):
-        end = i + 1
-        while end < n and text[i:end] < text[end : after[end]]:
+        end, first = i + 1, text[i]
+        # Mostly the first byte decides, and nothing is copied.
+        while end < n and first <= text[end] and (first < text[end] or text[i:end] < text[end : after[end]]):
             end = after[end]
         after[i] = end
         followers[end].append(i)
@@ -133,13 +134,16 @@ def first_documents(owners: dict[bytes, int], length: int = LENGTH) -> dict[byte
     home = [(segment, i) if i <= len(segment) - length else None for segment in owners for i in range(len(segment))]
     run, previous = [], None
     for at in suffix_array(text, length):
-        if home[at] is None:
+        place = home[at]
+        if place is None:
             continue
         string = text[at : at + length]
-        if string != previous:
+        if string == previous:
+            run.append(place)
+            continue
+        if len(run) > 1:
             _share(found, run)
-            run, previous = [], string
-        run.append(home[at])
+        run, previous = [place], string
     _share(found, run)
     return found
 
