@@ -21,7 +21,9 @@ so their order is known by then, and no names are assigned anew.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,12 +39,14 @@ LENGTH = 50
 # Bytes of the parts whose hashes are compared; three machine words.
 PART = 24
 # Minimisers that several documents have are marked, with the bytes before or behind
-# them, in this many bits.  The size is fixed, so the bits can go to every task; if
-# two fall on the same bit, more segments travel than need to, and the result stays
-# the same.
-MARK_BITS = 27
-# Each of these parts of the bits is made on its own.
+# them, by several bits each.  There are this many bits for each of them, so however
+# large the corpus, about one in a hundred of the others looks marked.  Such segments
+# travel without need, and the result stays the same.
+BITS_PER_MARK = 10
+# The bits are made and looked up in this many parts, each for one range of hashes.
 BUCKET_BITS = 12
+# One factor for each of a mark's bits.
+_SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 # Different segments that a task remembers at a time.  With fewer, more of them travel.
 REMEMBERED = 200_000
@@ -55,32 +59,32 @@ _SPAN = "doc_id long, digest long, start long, stop long"
 def suffix_array(text: bytes, depth: int | None = None) -> list[int]:
     """Starts of all suffixes of ``text`` in order, or in the order of their first ``depth`` bytes."""
     n = len(text)
+    depth = depth or n
     # From the end, each suffix takes in the Lyndon words behind it that are greater.
-    after = list(range(1, n + 1))
-    followers: list[list[int]] = [[] for _ in range(n + 1)]
+    after = [n] * (n + 1)
+    # The last suffix whose Lyndon prefix ends at each place, and for each suffix the next such one.
+    follower, other = [-1] * (n + 1), [-1] * n
     for i in range(n - 1, -1, -1):
         end, first = i + 1, text[i]
         # Mostly the first byte decides, and nothing is copied.
         while end < n and first <= text[end] and (first < text[end] or text[i:end] < text[end : after[end]]):
             end = after[end]
         after[i] = end
-        followers[end].append(i)
-    depth = depth or n
+        other[i], follower[end] = follower[end], i
     prefixes = [text[i : min(after[i], i + depth)] for i in range(n)]
-    sizes: dict[bytes, int] = {}
-    for prefix in prefixes:
-        sizes[prefix] = sizes.get(prefix, 0) + 1
+    sizes = Counter(prefixes)
     free, at = {}, 0
     for prefix in sorted(sizes):
         free[prefix], at = at, at + sizes[prefix]
     order = [0] * n
-    done = n  # the empty suffix comes before all others
-    for place in range(n + 1):
-        for i in followers[done]:
-            order[free[prefixes[i]]] = i
-            free[prefixes[i]] += 1
-        if place < n:
-            done = order[place]
+    # The empty suffix comes before all others; each place is filled before it is read.
+    for done in chain((n,), order):
+        i = follower[done]
+        while i >= 0:
+            prefix = prefixes[i]
+            place = free[prefix]
+            order[place], free[prefix] = i, place + 1
+            i = other[i]
     return order
 
 
@@ -106,11 +110,12 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
         value, reach = np.minimum(value[:-reach], value[reach:]), 2 * reach
     if reach < width:
         value = np.minimum(value[: reach - width], value[width - reach :])
-    new = np.append(True, value[1:] != value[:-1])
-    # One place serves as many strings as there are parts in each; longer runs repeat themselves.
-    first = np.flatnonzero(new)
-    new[first[np.cumsum(new) - 1] + (np.arange(count) - first[np.cumsum(new) - 1]) // width * width] = True
-    start = np.flatnonzero(new)
+    start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    size = np.diff(start, append=count)
+    if size.max() > width:
+        # One place serves as many strings as there are parts in each; longer runs repeat themselves.
+        pieces = -(-size // width)
+        start = np.repeat(start, pieces) + (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * width
     end = np.append(start[1:], count)
     # The minimiser's place in the run's last string, if all of its strings hold it.
     place = end - 1 + np.argmin(part[(end - 1)[:, None] + np.arange(width)], axis=1)
@@ -155,59 +160,95 @@ def _share(found: dict[bytes, np.ndarray], run: list[tuple[bytes, int]]) -> None
             found[segment][i] = first
 
 
+def _bucketed(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's bucket, and the next 32 bits, which tell those of a bucket apart well enough."""
+    return contexts >> np.uint64(64 - BUCKET_BITS), (contexts >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32)
+
+
+def mark_places(values: np.ndarray, factor: np.uint32, width: int) -> np.ndarray:
+    """The bit that stands for each value among the ``width`` bits of its bucket, one for each factor."""
+    return ((values * factor).astype(np.uint64) * np.uint64(width) >> np.uint64(32)).view(np.int64)
+
+
 def _contexts(length: int):
     """The contexts of a task's documents, by bucket; one that two or more documents have comes twice."""
 
+    def distinct(contexts: np.ndarray) -> np.ndarray:
+        contexts = np.sort(contexts, axis=None)
+        return contexts[np.append(True, contexts[1:] != contexts[:-1])[: len(contexts)]]
+
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [np.unique(segments(text.encode(), length)[3]) for batch in batches for text in batch["text"]]
+        found = [distinct(segments(text.encode(), length)[3]) for batch in batches for text in batch["text"]]
         values, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
         values = np.repeat(values, np.minimum(counts, 2))
-        bucket = values >> np.uint64(64 - BUCKET_BITS)
+        bucket, short = _bucketed(values)
         starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(values) else []
-        # The next 32 bits tell the contexts of a bucket apart well enough.
-        short = (values >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32)
         yield pd.DataFrame({"bucket": bucket[starts].astype(np.int32) if len(values) else [], "found": [v.tobytes() for v in np.split(short, starts[1:])][: len(starts)]})
 
     return collect
 
 
-def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bits of each bucket, from rows sorted by bucket."""
+def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The contexts of each bucket that come more than once, from rows sorted by bucket."""
 
-    def bits(found: list[bytes]) -> bytes:
+    def row(bucket: int, found: list[bytes]) -> pd.DataFrame:
         values, counts = np.unique(np.frombuffer(b"".join(found), np.uint32), return_counts=True)
-        marks = np.zeros(1 << MARK_BITS - BUCKET_BITS, bool)
-        marks[values[counts > 1] >> np.uint32(32 - MARK_BITS + BUCKET_BITS)] = True
-        return np.packbits(marks).tobytes()
+        values = values[counts > 1]
+        return pd.DataFrame({"bucket": [bucket], "size": [len(values)], "found": [values.tobytes()]})
 
     current, found = None, []
     for batch in batches:
         for bucket, values in zip(batch["bucket"], batch["found"], strict=True):
             if bucket != current:
                 if found:
-                    yield pd.DataFrame({"bucket": [current], "bits": [bits(found)]})
+                    yield row(current, found)
                 current, found = bucket, []
             found.append(values)
     if found:
-        yield pd.DataFrame({"bucket": [current], "bits": [bits(found)]})
+        yield row(current, found)
+
+
+def _marks(width: int):
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for bucket, found in zip(batch["bucket"], batch["found"], strict=True):
+                bits = np.zeros(width, bool)
+                for factor in _SPREAD:
+                    bits[mark_places(np.frombuffer(found, np.uint32), factor, width)] = True
+                yield pd.DataFrame({"bucket": [bucket], "bits": [np.packbits(bits).tobytes()]})
+
+    return mark
 
 
 def shared_contexts(texts: DataFrame, length: int) -> np.ndarray:
-    """Packed bits, set where a context falls that more than one document has."""
+    """Packed bits, a row for each bucket, that mark the contexts that more than one document has."""
     found = texts.mapInPandas(_contexts(length), "bucket int, found binary").repartition("bucket").sortWithinPartitions("bucket")
-    marked = found.mapInPandas(_mark, "bucket int, bits binary").toPandas()
-    bits = np.zeros((1 << BUCKET_BITS, 1 << MARK_BITS - BUCKET_BITS - 3), np.uint8)
-    for bucket, part in zip(marked["bucket"], marked["bits"], strict=True):
+    shared = stored(found.mapInPandas(_shared, "bucket int, size long, found binary"), "shared-contexts")
+    most = shared.agg(F.max("size")).first()[0] or 0
+    width = 8 * (most * BITS_PER_MARK // 8 + 1)
+    bits = np.zeros((1 << BUCKET_BITS, width // 8), np.uint8)
+    for bucket, part in shared.select("bucket", "found").mapInPandas(_marks(width), "bucket int, bits binary").toPandas().itertuples(index=False):
         bits[bucket] = np.frombuffer(part, np.uint8)
-    return bits.ravel()
+    return bits
+
+
+def is_marked(contexts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each context is marked; true for all that are shared, and by chance for a few others."""
+    bucket, short = _bucketed(contexts.ravel())
+    flat, row = bits.reshape(-1), bucket.view(np.int64) * bits.shape[1]
+    left = np.arange(len(short))
+    for factor in _SPREAD:
+        place = mark_places(short[left], factor, 8 * bits.shape[1])
+        left = left[(flat[row[left] + (place >> 3)] >> (7 - (place & 7)) & 1).astype(bool)]
+    found = np.zeros(len(short), bool)
+    found[left] = True
+    return found.reshape(contexts.shape)
 
 
 def _cut(length: int, shared):
     def travelling(data: bytes) -> Iterator[tuple[int, int, int]]:
         minimiser, start, end, context = segments(data, length)
-        place = context >> np.uint64(64 - MARK_BITS)
-        marked = (shared.value[place >> np.uint64(3)] >> (7 - place % np.uint64(8)).astype(np.uint8) & 1).astype(bool)
-        marked = marked.any(axis=1) | ~context.any(axis=1)
+        marked = is_marked(context, shared.value).any(axis=1) | ~context.any(axis=1)
         return zip(minimiser[marked].tolist(), start[marked].tolist(), end[marked].tolist(), strict=True)
 
     least: dict[bytes, int] = {}

@@ -245,6 +245,17 @@ def test_suffix_array():
         assert [text[i : i + 3] for i in repeats.suffix_array(text, 3)] == sorted(text[i : i + 3] for i in range(len(text)))
 
 
+def test_unshared_contexts_stay_unmarked_however_many_are_shared(spark, monkeypatch):
+    # One bucket's share of a corpus with hundreds of millions of repeated passages.
+    monkeypatch.setattr(repeats, "_contexts", lambda length: lambda batches: (b[["bucket", "found"]] for b in batches))
+    rng = np.random.default_rng(2)
+    contexts = rng.integers(0, 1 << 52, 200_000, np.uint64)
+    found = (contexts[:100_000] >> np.uint64(20)).astype(np.uint32).tobytes()
+    bits = repeats.shared_contexts(spark.createDataFrame([(0, found), (0, found)], "bucket int, found binary"), 50)
+    marked = repeats.is_marked(contexts, bits)
+    assert marked[:100_000].all() and marked[100_000:].mean() < 0.02
+
+
 def _without_repeats(texts):
     first, expected = {}, {}
     for i, text in enumerate(t.encode() if t else b"" for t in texts):
