@@ -35,15 +35,18 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Line numbers are 1-based within each file and computed without moving a
     file's lines into one task: each split counts its own lines, a per-split
     table turns the counts into offsets, and each line adds its position
-    within its split.  A file of any size keeps its parallelism.  The offsets
-    table has one row per input split; Spark broadcasts it while it is small.
+    within its split.  A file of any size keeps its parallelism.
     """
     raw = spark.read.text(paths)
     return numbered(raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"), "value"))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, value`` for lines scanned with the start of their file's block."""
+    """``file_name, line_no, value`` for lines scanned with the start of their file's block.
+
+    The table of offsets has one row per input split, so it goes to every task and
+    the lines stay where they were read.
+    """
     raw = lines.withColumn("row_id", F.monotonically_increasing_id())
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("lines")
@@ -58,7 +61,7 @@ def numbered(lines: DataFrame) -> DataFrame:
             )
         ).alias("before"),
     )
-    return raw.join(offsets, ["file_name", "block_start"]).select(
+    return raw.join(F.broadcast(offsets), ["file_name", "block_start"]).select(
         "file_name",
         (F.coalesce(F.col("before"), F.lit(0)) + F.col("row_id") - F.col("first_row") + 1).cast("int").alias("line_no"),
         "value",

@@ -26,6 +26,20 @@ def test_line_numbers_across_many_splits(spark):
     assert got == expected
 
 
+def test_numbering_leaves_lines_where_they_were_read(spark, tmp_path):
+    (tmp_path / "lines.jsonl").write_text("a\n\nb\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # With many files, Spark no longer takes the table of offsets for a small one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = text.text_lines(spark, str(tmp_path / "*.jsonl"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.line_no, r.value) for r in lines.collect()) == [(1, "a"), (2, ""), (3, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark):
     folder = tempfile.mkdtemp(prefix="run-csv-")
     # Made-up cells with separators, quotes, edge spaces, accents, empties and nulls.
