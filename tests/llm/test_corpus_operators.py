@@ -306,6 +306,20 @@ def test_scores(docs, none, texts):
     assert scoring.text_scores(none, F.lit(False)).count() == 0
 
 
+def test_scores_depend_on_the_words_before(spark):
+    # Made-up sentences of a few fixed phrases; every word is frequent, only their order tells texts apart.
+    rng = random.Random(3)
+    phrases = ["the grey house", "walks along a river", "stones sing at night", "nobody saw it"]
+    texts = [" ".join(rng.choices(phrases, k=12)) for _ in range(300)]
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[:30]]
+    rows = spark.createDataFrame(list(enumerate([*texts, *mixed])), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r for r in scoring.text_scores(rows, (F.col("doc_id") < 30) | (F.col("doc_id") >= 300)).collect()}
+    for i in range(30):
+        assert found[i].score > found[300 + i].score + 5
+        assert abs(found[i].base_score - found[300 + i].base_score) < 1e-9
+        assert found[i].score > found[i].base_score
+
+
 def _site_quality(rows):
     """The rating of ``(host, path, evidence)`` rows, group by group."""
 
